@@ -1,0 +1,16 @@
+import pytest
+
+from orderflow.plans import orders
+from tests.oracle import assert_same, load_sql
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_refresh_order_totals_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(orders.refresh_order_totals(spark, d), d, load_sql("plans/order_totals.sql"))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_price_order_lines_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(orders.price_order_lines(spark, d), d, load_sql("plans/priced_lines.sql"))
