@@ -39,8 +39,8 @@ def parse_shop_date(x: str | Column) -> Column:
     February 30th become null instead of failing the job.
     """
     s = c(x)
-    return (F.when(s.rlike(ISO_DATE), F.try_to_date(s, F.lit("y-M-d")))
-             .when(s.rlike(US_DATE), F.try_to_date(s, F.lit("M/d/y"))))
+    return (F.when(s.rlike(ISO_DATE), F.try_to_date(s, "y-M-d"))
+             .when(s.rlike(US_DATE), F.try_to_date(s, "M/d/y")))
 
 
 def parse_decimal(x: str | Column, precision: int, scale: int, pattern: str = PLAIN_NUMBER) -> Column:

@@ -1,11 +1,11 @@
 """Order lines, their prices and order totals.
 
-Line cleaning, pricing and totals run on data hash-partitioned by
-``order_id`` once: the de-duplication of lines, the per-order total and the
-join back to orders all reuse that single shuffle.  The catalog join is left
-to the planner, which broadcasts the catalog when its measured size allows
-and otherwise uses a sort-merge join (split by adaptive execution if one
-product is very hot).
+Lines are de-duplicated by grouping on (order_id, product_id), which spreads
+even a very large order over many tasks; the per-order totals are then
+partially aggregated before their shuffle, so only one partial sum per order
+and task moves.  The catalog join is left to the planner, which broadcasts
+the catalog when its measured size allows and otherwise uses a sort-merge
+join (split by adaptive execution if one product is very hot).
 """
 
 from __future__ import annotations
@@ -35,10 +35,9 @@ def clean_lines(items: DataFrame) -> DataFrame:
     Ids lose trailing spaces, exact repeated rows count once, and an
     (order_id, product_id) pair still held by two different rows is dropped.
     Returns order_id, product_id, quantity and the client-supplied price
-    (kept only for reference; pricing ignores it).  The result is
-    hash-partitioned by order_id.
+    (kept only for reference; pricing ignores it).
     """
-    t = trimmed_items(items).repartition("order_id")
+    t = trimmed_items(items)
     g = t.groupBy("order_id", "product_id").agg(
         (_all_equal("paid_price") & _all_equal("quantity")).alias("single"),
         F.first("quantity", ignorenulls=True).alias("quantity"),

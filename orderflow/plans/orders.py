@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import pricing
+from orderflow.operators import pricing, sales, stock, views
 from orderflow.plans.io import check_output_dir, write_table
 from orderflow.sources.tables import read_table
 
@@ -54,3 +54,125 @@ def run_refresh_order_totals(spark: SparkSession, tables_dir: str, out_dir: str)
     priced.unpersist()
     report.unpersist()
     return out
+
+
+def _priced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items, products = read_table(spark, tables_dir, "order_items"), read_table(spark, tables_dir, "products")
+    return pricing.price_lines(pricing.clean_lines(items), products)
+
+
+def _orders_with_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders = read_table(spark, tables_dir, "shop_orders")
+    totals = pricing.order_totals(orders, _priced(spark, tables_dir))
+    return sales.orders_with_totals(pricing.clean_orders(orders), totals)
+
+
+def items_by_order_status(spark: SparkSession, tables_dir: str, status: str = "in preparation") -> DataFrame:
+    """Trusted lines of the orders whose status is ``status``."""
+    lines = pricing.clean_lines(read_table(spark, tables_dir, "order_items"))
+    return views.items_by_order_status(lines, read_table(spark, tables_dir, "shop_orders"), status)
+
+
+def products_in_orders(spark: SparkSession, tables_dir: str, order_ids: list[str] | None = None) -> DataFrame:
+    """Catalog products on the lines of the given orders.
+
+    Without a list, the orders are those named by the batch of order
+    requests, which is what a service desk reviews before applying it.
+    """
+    if order_ids is None:
+        ids = read_table(spark, tables_dir, "order_requests").select(F.rtrim("order_id").alias("order_id"))
+    else:
+        ids = spark.createDataFrame([(o,) for o in order_ids], "order_id string")
+    return views.products_in_orders(read_table(spark, tables_dir, "products"),
+                                    read_table(spark, tables_dir, "order_items"), ids)
+
+
+def lookup_order_lines(spark: SparkSession, tables_dir: str, order_id: str | None = None,
+                       product_id: str | None = None) -> DataFrame:
+    """Stored lines for one (order_id, product_id), or, without arguments, for
+    every line named by an item request in the order request batch."""
+    if order_id is not None:
+        keys = spark.createDataFrame([(order_id, product_id)], "order_id string, product_id string")
+    else:
+        keys = (read_table(spark, tables_dir, "order_requests").filter(F.col("product_id").isNotNull())
+                .select(F.rtrim("order_id").alias("order_id"), F.rtrim("product_id").alias("product_id")))
+    return views.lookup_order_lines(read_table(spark, tables_dir, "order_items"), keys)
+
+
+def projected_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = pricing.clean_lines(read_table(spark, tables_dir, "order_items"))
+    return stock.projected_stock(lines, read_table(spark, tables_dir, "shop_orders"),
+                                 read_table(spark, tables_dir, "products"))
+
+
+def stock_shortfalls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.stock_shortfalls(projected_stock(spark, tables_dir))
+
+
+def stock_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = pricing.clean_lines(read_table(spark, tables_dir, "order_items"))
+    return stock.stock_exposure(lines, read_table(spark, tables_dir, "shop_orders"),
+                                read_table(spark, tables_dir, "products"))
+
+
+def restock_removed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New stock per product after every line named by a remove request is removed."""
+    lines = pricing.clean_lines(read_table(spark, tables_dir, "order_items"))
+    req = (read_table(spark, tables_dir, "order_requests").filter(F.col("action") == "remove_item")
+           .select(F.rtrim("order_id").alias("order_id"), F.rtrim("product_id").alias("product_id")).distinct())
+    removed = lines.join(req, ["order_id", "product_id"], "left_semi")
+    return stock.restock(read_table(spark, tables_dir, "products"), removed)
+
+
+def purge_empty_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, purged = stock.purge_empty_orders(read_table(spark, tables_dir, "shop_orders"),
+                                         read_table(spark, tables_dir, "order_items"))
+    return purged.select("order_id", "user_id", "status")
+
+
+def run_purge_empty_orders(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Writes shop_orders without empty orders, and the purged orders."""
+    check_output_dir(out_dir, tables_dir)
+    kept, purged = stock.purge_empty_orders(read_table(spark, tables_dir, "shop_orders"),
+                                            read_table(spark, tables_dir, "order_items"))
+    return {"shop_orders": write_table(kept, out_dir, "shop_orders"),
+            "purged_orders": write_table(purged, out_dir, "purged_orders")}
+
+
+def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.customer_order_summary(_orders_with_totals(spark, tables_dir))
+
+
+def _shipped_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.orders_with_status(read_table(spark, tables_dir, "shop_orders"), "shipped")
+
+
+def product_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.product_sales(_priced(spark, tables_dir), _shipped_ids(spark, tables_dir))
+
+
+def daily_order_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.daily_order_revenue(_orders_with_totals(spark, tables_dir))
+
+
+def total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.total_mismatches(_orders_with_totals(spark, tables_dir))
+
+
+def top_products_by_units(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return sales.top_by_units(product_sales_summary(spark, tables_dir), k)
+
+
+def approx_order_total_quantiles(spark: SparkSession, tables_dir: str,
+                                 probabilities: tuple[float, ...] = (0.5, 0.9, 0.99),
+                                 accuracy: int = 10_000) -> DataFrame:
+    """Median, 90th and 99th percentile of recomputed order totals.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per task, so the
+    result is an actual total whose rank is within N/accuracy of the target.
+    """
+    totals = refresh_order_totals(spark, tables_dir).filter(F.col("total_amount").isNotNull())
+    q = totals.agg(F.percentile_approx("total_amount", list(probabilities), accuracy).alias("q"))
+    ps = F.array(*[F.lit(float(p)) for p in probabilities])
+    return (q.select(F.explode(F.arrays_zip(ps.alias("p"), F.col("q").alias("total_amount"))).alias("z"))
+             .select(F.col("z.p").alias("p"), F.col("z.total_amount").cast("decimal(10,2)").alias("total_amount")))

@@ -68,3 +68,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = new_run_dir(spark, "lineage")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def ensure_utc(spark: SparkSession) -> None:
+    """Jobs on timestamps assume a UTC session: wall-clock conversions and
+    UTC dates rely on it."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
