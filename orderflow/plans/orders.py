@@ -127,7 +127,7 @@ def restock_removed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purge_empty_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, purged = stock.purge_empty_orders(read_table(spark, tables_dir, "shop_orders"),
                                          read_table(spark, tables_dir, "order_items"))
-    return purged.select("order_id", "user_id", "status")
+    return purged.select("order_id", "user_id", "status").distinct()
 
 
 def run_purge_empty_orders(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
