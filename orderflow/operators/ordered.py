@@ -64,3 +64,37 @@ def next_in_order(df: DataFrame, partition_col: str, order_cols: list[str], buck
     return (out.withColumns({prefix + c: F.when(F.col("_is_last"), F.col(f"_following.{c}"))
                                          .otherwise(F.col(prefix + c)) for c in carry})
                .drop("_bucket", "_is_last", "_following"))
+
+
+def prefix_sum_before(df: DataFrame, partition_col: str, order_col: str, values: dict[str, str],
+                      bucket: Column) -> DataFrame:
+    """For each ``out: value`` in ``values`` adds ``out`` = sum of ``value`` over
+    rows of the same partition with a smaller ``order_col`` (0 when none).
+
+    ``bucket`` must be non-decreasing in ``order_col`` (for example
+    ``floor(order_col / width)``).  Running sums are computed per
+    (partition, bucket), and the totals of earlier buckets come from a
+    per-(partition, bucket) table, so a hot partition is spread over its
+    buckets instead of landing in one task.
+    """
+    b = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(partition_col, "_bucket").orderBy(order_col) \
+                   .rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumns({f"_in_{o}": F.coalesce(F.sum(v).over(within), F.lit(0)) for o, v in values.items()})
+    totals = b.groupBy(partition_col, "_bucket").agg(*[F.sum(v).alias(f"_sum_{o}") for o, v in values.items()])
+    earlier = Window.partitionBy(partition_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(partition_col, "_bucket",
+                           *[F.coalesce(F.sum(f"_sum_{o}").over(earlier), F.lit(0)).alias(f"_before_{o}")
+                             for o in values])
+    out = b.join(totals, [partition_col, "_bucket"], "left")
+    out = out.withColumns({o: F.col(f"_in_{o}") + F.col(f"_before_{o}") for o in values})
+    return out.drop("_bucket", *[f"_in_{o}" for o in values], *[f"_before_{o}" for o in values])
+
+
+def previous_in_order(df: DataFrame, partition_col: str, order_col: str, carry: list[str], width: int,
+                      prefix: str = "prev_") -> DataFrame:
+    """Adds ``prefix + c``: the values of the previous row of the same partition
+    in ``order_col`` (an integral column) order, bucketed by ``width``."""
+    d = df.withColumn("_rev", -F.col(order_col))
+    out = next_in_order(d, partition_col, ["_rev"], F.floor(F.col("_rev") / F.lit(width)), carry, prefix)
+    return out.drop("_rev")
