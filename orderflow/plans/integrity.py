@@ -84,3 +84,29 @@ def key_change_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
                   F.lit("card_id").alias("key_column")),
     ]
     return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def ingest_shop_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table: rows read, collapsed as repeats, quarantined and written."""
+    from orderflow.sources.ingest import ingest_report
+    return ingest_report(spark, tables_dir)
+
+
+def run_ingest_shop_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Writes the cleaned typed tables, the quarantine and the per-table report.
+
+    Each table's classification is checkpointed once and feeds all three outputs.
+    """
+    from orderflow.session import cut_lineage
+    from orderflow.sources import ingest
+
+    check_output_dir(out_dir, tables_dir)
+    out, stats, quarantine = {}, [], []
+    for t in ingest.KEYS:
+        c = cut_lineage(ingest.classify(t, read_table(spark, tables_dir, t)))
+        out[t] = write_table(c.filter(F.col("reason").isNull()).drop("_copies", "reason"), out_dir, t)
+        stats.append(ingest.ingest_stats(t, c))
+        quarantine.append(ingest.quarantine_rows(t, c))
+    out["quarantine"] = write_table(reduce(DataFrame.unionByName, quarantine), out_dir, "quarantine", ["table_name"])
+    out["report"] = write_table(reduce(DataFrame.unionByName, stats), out_dir, "ingest_report")
+    return out
