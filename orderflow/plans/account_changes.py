@@ -40,32 +40,60 @@ def delete_own_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
                                read_table(spark, tables_dir, "shop_orders"))["results"]
 
 
-def run_apply_account_requests(spark: SparkSession, tables_dir: str, out_dir: str, key: bytes) -> dict[str, str]:
-    """Applies profile edits, then card additions, edits and deletions, and
-    writes customers and cards (passwords and new card numbers encrypted)
-    plus the rejected requests.  Stored numbers of the raw tables are
-    encrypted here too, so nothing is written in clear."""
-    check_output_dir(out_dir, tables_dir)
-    k = _key(spark, key)
-    req = cut_lineage(read_table(spark, tables_dir, "account_requests").dropDuplicates(["request_id"]))
-    customers = read_table(spark, tables_dir, "customers")
-    cards = read_table(spark, tables_dir, "cards")
-    orders = read_table(spark, tables_dir, "shop_orders")
-    stored_customers = encrypt_columns(customers, ["password"], k)
-    prof = ac.update_own_profile(req, stored_customers, k)
+def apply_account_batch(requests: DataFrame, customers: DataFrame, cards: DataFrame, orders: DataFrame,
+                        key: bytes) -> dict[str, DataFrame]:
+    """Applies profile edits, then card additions, edits and deletions, each
+    step seeing the tables left by the previous one.  ``customers`` and
+    ``cards`` hold ciphertext in their protected columns; newly supplied
+    passwords and numbers are encrypted under ``key``.  Returns customers,
+    cards and the outcome (request_id, action, applied, reason)."""
+    k = check_key(key)
+    req = cut_lineage(requests.dropDuplicates(["request_id"]))
+    prof = ac.update_own_profile(req, customers, k)
     new_customers = cut_lineage(prof["customers"])
-    stored_cards = cut_lineage(encrypt_columns(cards, ["card_number"], k))
-    added = ac.insert_own_cards(req, customers, stored_cards, k)
+    added = ac.insert_own_cards(req, new_customers, cards, k)
     c1 = cut_lineage(added["cards"])
     edited = ac.update_own_cards(req, c1)
     c2 = cut_lineage(edited["cards"])
     deleted = ac.delete_own_cards(req, c2, orders)
-    outcome = (prof["results"].select("request_id", "applied", "reason")
-               .unionByName(added["results"].select("request_id", "applied", "reason"))
-               .unionByName(edited["results"].select("request_id", "applied", "reason"))
-               .unionByName(deleted["results"].select("request_id", "applied", "reason")))
-    rejected = req.drop("password", "card_number").join(
-        outcome.filter(~F.col("applied")).select("request_id", "reason"), "request_id")
-    return {"customers": write_table(new_customers, out_dir, "customers"),
-            "cards": write_table(deleted["cards"], out_dir, "cards"),
+    outcome = None
+    for res, kind in [(prof, "update_profile"), (added, "add_card"), (edited, "update_card"),
+                      (deleted, "delete_card")]:
+        o = res["results"].select("request_id", F.lit(kind).alias("action"), "applied", "reason")
+        outcome = o if outcome is None else outcome.unionByName(o)
+    unknown_kind = (req.join(outcome.select("request_id"), "request_id", "left_anti")
+                       .select("request_id", "action", F.lit(False).alias("applied"),
+                               F.lit("unknown_action").alias("reason")))
+    return {"customers": new_customers, "cards": deleted["cards"], "outcome": outcome.unionByName(unknown_kind)}
+
+
+def _stored(spark: SparkSession, tables_dir: str, k: bytes) -> tuple[DataFrame, DataFrame]:
+    """The raw customers and cards tables as they are stored: protected columns encrypted."""
+    customers = encrypt_columns(read_table(spark, tables_dir, "customers"), ["password"], k)
+    cards = encrypt_columns(read_table(spark, tables_dir, "cards"), ["card_number"], k)
+    return cut_lineage(customers), cut_lineage(cards)
+
+
+def apply_account_requests(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """The outcome of applying the whole self-service request batch: one row per request."""
+    k = _key(spark, key)
+    customers, cards = _stored(spark, tables_dir, k)
+    res = apply_account_batch(read_table(spark, tables_dir, "account_requests"), customers, cards,
+                              read_table(spark, tables_dir, "shop_orders"), k)
+    return res["outcome"]
+
+
+def run_apply_account_requests(spark: SparkSession, tables_dir: str, out_dir: str, key: bytes) -> dict[str, str]:
+    """Applies the self-service batch and writes customers and cards (protected
+    columns encrypted, nothing in clear), the outcome and the rejected requests."""
+    check_output_dir(out_dir, tables_dir)
+    k = _key(spark, key)
+    customers, cards = _stored(spark, tables_dir, k)
+    req = read_table(spark, tables_dir, "account_requests")
+    res = apply_account_batch(req, customers, cards, read_table(spark, tables_dir, "shop_orders"), k)
+    rejected = req.dropDuplicates(["request_id"]).drop("password", "card_number").join(
+        res["outcome"].filter(~F.col("applied")).select("request_id", "reason"), "request_id")
+    return {"customers": write_table(res["customers"], out_dir, "customers"),
+            "cards": write_table(res["cards"], out_dir, "cards"),
+            "outcome": write_table(res["outcome"], out_dir, "request_outcome"),
             "rejected": write_table(rejected, out_dir, "rejected_requests")}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -58,13 +59,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Uses ``checkpoint()`` (written to the shared checkpoint folder, so it
     survives executor loss) when the context has a checkpoint folder, and
-    otherwise writes Parquet into :func:`work_dir` and reads it back.
+    otherwise writes Parquet into :func:`work_dir` and reads it back.  The
+    data is persisted while the checkpoint is written: without that, Spark
+    computes the plan once to count it and again to write the files.
     """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None and spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     if spark.sparkContext.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
     path = new_run_dir(spark, "lineage")
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -9,13 +9,11 @@ static tables joined to the (small) stream of charging requests.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderflow.functions.cleaning import ORDER_STATUSES, id_key, norm_status
 from orderflow.operators import order_changes as oc
@@ -27,23 +25,29 @@ CHARGING_SCHEMA = "request_id long, order_id string"
 STATE_SCHEMA = "status string, last_request_id long"
 
 
-def _walk(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    order_id = key[0]
-    reqs = pd.concat(list(batches), ignore_index=True).drop_duplicates("request_id").sort_values("request_id")
-    if state.exists:
-        status, last = state.get
-    else:
-        status, last = reqs["cur_status"].iloc[0], -1
-    charged = []
-    for rid, new in zip(reqs["request_id"], reqs["new_status"]):
-        if rid <= last:
-            continue
-        if new == "shipped" and status != "shipped":
-            charged.append(rid)
-        status, last = new, rid
-    state.update((status, int(last)))
-    if charged:
-        yield pd.DataFrame({"request_id": charged, "order_id": order_id})
+def _status_walker():
+    """The per-order state function, built as a closure so it is shipped to
+    executors by value (workers need pandas, not this package)."""
+
+    def walk(key, batches, state):
+        order_id = key[0]
+        reqs = pd.concat(list(batches), ignore_index=True).drop_duplicates("request_id").sort_values("request_id")
+        if state.exists:
+            status, last = state.get
+        else:
+            status, last = reqs["cur_status"].iloc[0], -1
+        charged = []
+        for rid, new in zip(reqs["request_id"], reqs["new_status"]):
+            if rid <= last:
+                continue
+            if new == "shipped" and status != "shipped":
+                charged.append(rid)
+            status, last = new, rid
+        state.update((status, int(last)))
+        if charged:
+            yield pd.DataFrame({"request_id": charged, "order_id": order_id})
+
+    return walk
 
 
 def charging_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def charging_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
                  .filter(F.col("new_status").isin(*ORDER_STATUSES))
                  .join(st, "order_id", "inner"))
     return r.groupBy("order_id").applyInPandasWithState(
-        _walk, CHARGING_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _status_walker(), CHARGING_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def start_charges(spark: SparkSession, tables_dir: str, sink: str, checkpoint: str,

@@ -36,6 +36,9 @@ def start_capture(spark: SparkSession, tables_dir: str, sink: str, checkpoint: s
                   trigger: str | None = "1 second", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Starts the capture; ``trigger=None`` processes what is available and stops."""
     df = captured_events(read_stream(spark, tables_dir, "audit_events", max_files_per_trigger))
+    # one writer per date and micro-batch: a batch spanning many dates would
+    # otherwise leave a small file per date in every task
+    df = df.repartition("event_date")
     w = (df.writeStream.format("parquet").outputMode("append").partitionBy("event_date")
            .option("path", sink).option("checkpointLocation", checkpoint))
     return with_trigger(w, trigger).start()

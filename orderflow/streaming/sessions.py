@@ -12,13 +12,11 @@ latest per start_event_id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderflow.streaming.common import read_stream, run_to_completion, with_trigger
 
@@ -29,44 +27,49 @@ STATE_SCHEMA = "ids array<long>, times array<long>, actions array<string>"
 LOGIN, LOGOUT = "LGIS", "LGO"
 
 
-def _pair(login: str, ev: pd.DataFrame) -> pd.DataFrame:
-    nxt_action = ev["action_id"].shift(-1)
-    ends = nxt_action == LOGOUT
-    starts = ev["action_id"] == LOGIN
-    out = pd.DataFrame({
-        "login": login,
-        "start_event_id": ev["event_id"],
-        "session_start": pd.to_datetime(ev["t"], unit="us"),
-        "end_event_id": ev["event_id"].shift(-1).where(ends),
-        "session_end": pd.to_datetime(ev["t"].shift(-1).where(ends), unit="us"),
-    })[starts.values]
-    out["end_event_id"] = out["end_event_id"].astype("Int64")
-    return out
-
-
-def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    login = key[0]
-    parts = [b[["event_id", "t", "action_id"]] for b in batches]
-    if state.exists:
-        ids, times, actions = state.get
-        parts.append(pd.DataFrame({"event_id": list(ids), "t": list(times), "action_id": list(actions)}))
-    ev = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["event_id", "t", "action_id"])
-    ev = ev.drop_duplicates("event_id").sort_values(["t", "event_id"], kind="mergesort").reset_index(drop=True)
-    if state.hasTimedOut and len(ev) == 0:
-        state.remove()
-        return
-    out = _pair(login, ev)
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    before = ev.index[ev["t"] < wm_us]
-    keep_from = before[-1] if len(before) else 0
-    kept = ev.iloc[keep_from:]
-    if len(kept) == 1 and kept["action_id"].iloc[0] == LOGOUT and kept["t"].iloc[0] < wm_us:
-        state.remove()
-    else:
-        state.update((kept["event_id"].tolist(), kept["t"].tolist(), kept["action_id"].tolist()))
-        state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), int(kept["t"].max() // 1000)) + 1)
-    if not state.hasTimedOut and len(out):
-        yield out
+def _session_updater():
+    """The per-login state function.  Built as a closure so it is shipped to
+    executors by value: workers need pandas, not a copy of this package."""
+    login_code, logout_code = LOGIN, LOGOUT
+
+    def pair(login, ev):
+        nxt_action = ev["action_id"].shift(-1)
+        ends = nxt_action == logout_code
+        starts = ev["action_id"] == login_code
+        out = pd.DataFrame({
+            "login": login,
+            "start_event_id": ev["event_id"],
+            "session_start": pd.to_datetime(ev["t"], unit="us"),
+            "end_event_id": ev["event_id"].shift(-1).where(ends),
+            "session_end": pd.to_datetime(ev["t"].shift(-1).where(ends), unit="us"),
+        })[starts.values]
+        out["end_event_id"] = out["end_event_id"].astype("Int64")
+        return out
+
+    def update(key, batches, state):
+        login = key[0]
+        parts = [b[["event_id", "t", "action_id"]] for b in batches]
+        if state.exists:
+            ids, times, actions = state.get
+            parts.append(pd.DataFrame({"event_id": list(ids), "t": list(times), "action_id": list(actions)}))
+        if not parts:
+            state.remove()
+            return
+        ev = pd.concat(parts, ignore_index=True).drop_duplicates("event_id")
+        ev = ev.sort_values(["t", "event_id"], kind="mergesort").reset_index(drop=True)
+        out = pair(login, ev)
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        before = ev.index[ev["t"] < wm_us]
+        kept = ev.iloc[before[-1] if len(before) else 0:]
+        if len(kept) == 1 and kept["action_id"].iloc[0] == logout_code and kept["t"].iloc[0] < wm_us:
+            state.remove()
+        else:
+            state.update((kept["event_id"].tolist(), kept["t"].tolist(), kept["action_id"].tolist()))
+            state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), int(kept["t"].max() // 1000)) + 1)
+        if not state.hasTimedOut and len(out):
+            yield out
+
+    return update
 
 
 def session_updates(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -76,7 +79,7 @@ def session_updates(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> Data
                .select(F.col("server_principal_name").alias("login"), "event_id", "event_time",
                        F.unix_micros("event_time").alias("t"), "action_id"))
     return e.groupBy("login").applyInPandasWithState(
-        _update_sessions, SESSION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+        _session_updater(), SESSION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
 
 
 def start_sessions(spark: SparkSession, tables_dir: str, sink: str, checkpoint: str,
