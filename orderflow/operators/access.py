@@ -98,3 +98,37 @@ def read_access(members: DataFrame, effective: DataFrame, tables: dict[str, Data
     rows = F.coalesce("shared_rows", "own_rows", F.lit(0)).cast("long")
     return j.select("principal", "object_name", readable.alias("readable"),
                     F.when(readable, rows).alias("visible_rows"))
+
+
+class AccessDenied(PermissionError):
+    """Raised when a principal may not read the object it asked for."""
+
+
+def read_as(tables: dict[str, DataFrame], effective: DataFrame, principal: str, object_name: str) -> DataFrame:
+    """The table or view ``principal`` may read under ``object_name``, or raises.
+
+    A view grant holds even where its base table is denied.  The single
+    permission lookup is a tiny aggregate; the returned data stays lazy.
+    ``tables`` holds customers, cards (clear numbers), products, shop_orders
+    and order_items.
+    """
+    from orderflow.operators import views
+
+    if principal != SUPERUSER:
+        ok = (effective.filter((F.col("principal") == principal) & (F.col("object_name") == object_name)
+                               & (F.col("action") == "SELECT"))
+                       .agg(F.bool_and("allowed").alias("ok")).first())
+        if ok is None or not ok["ok"]:
+            raise AccessDenied(f"{principal} may not read {object_name}")
+    shaped = {
+        "own_customer": lambda: views.own_customer(tables["customers"], principal),
+        "own_cards": lambda: views.own_cards_masked(tables["cards"], principal),
+        "catalog": lambda: views.product_catalog(tables["products"]),
+        "fulfil_orders": lambda: views.fulfilment_orders(tables["shop_orders"]),
+        "fulfil_items": lambda: views.fulfilment_items(tables["order_items"]),
+    }
+    if object_name in shaped:
+        return shaped[object_name]()
+    if object_name in tables:
+        return tables[object_name]
+    raise KeyError(object_name)

@@ -105,3 +105,34 @@ def test_small_writers(spark, sf001, scratch):
     assert spark.read.parquet(placed["products"]).count() == spark.read.parquet(f"{sf001}/products.parquet").count()
     purged = orders.run_purge_empty_orders(spark, sf001, f"{scratch}/e")
     assert spark.read.parquet(purged["purged_orders"]).count() > 0
+
+
+def test_read_as_honours_view_grants_over_table_denies(spark, sf001):
+    from orderflow.operators.access import AccessDenied, read_as
+    from orderflow.sources.tables import read_table
+
+    tables = {t: read_table(spark, sf001, t) for t in ("customers", "cards", "products", "shop_orders", "order_items")}
+    eff = access.effective_permissions(spark, sf001)
+    shopper = (spark.read.parquet(f"{sf001}/role_members.parquet")
+               .filter(F.lower(F.rtrim("role")) == "shopper").select(F.rtrim("principal").alias("p")).first().p)
+    catalog = read_as(tables, eff, shopper, "catalog")
+    assert "cost_price" not in catalog.columns
+    assert read_as(tables, eff, shopper, "own_customer").count() <= 1
+    with pytest.raises(AccessDenied):
+        read_as(tables, eff, shopper, "products")
+
+
+def test_owner_edits_skip_the_status_guard(spark, sf001):
+    from orderflow.operators import order_changes as oc
+    from orderflow.operators import pricing
+    from orderflow.sources.tables import read_table
+
+    req = read_table(spark, sf001, "order_requests")
+    orders = read_table(spark, sf001, "shop_orders")
+    lines = pricing.clean_lines(read_table(spark, sf001, "order_items"))
+    products = read_table(spark, sf001, "products")
+    guarded = oc.update_item_quantities(req, orders, lines, products)["results"]
+    direct = oc.update_item_quantities(req, orders, lines, products, require_status=None)["results"]
+    assert guarded.filter(F.col("reason") == "wrong_status").count() > 0
+    assert direct.filter(F.col("reason") == "wrong_status").count() == 0
+    assert direct.filter("applied").count() >= guarded.filter("applied").count()
