@@ -41,7 +41,11 @@ def read_log_files(spark: SparkSession, path_glob: str, schema) -> DataFrame:
 
 
 def first_copies(events: DataFrame) -> DataFrame:
-    """One row per event_id: the copy with the smallest (audit_file, audit_file_offset)."""
+    """One row per event_id: the copy with the smallest (audit_file, audit_file_offset).
+
+    Every column of ``events`` is carried through the aggregation, so callers
+    select the columns they need first (the scan is then pruned to them).
+    """
     cols = [c for c in events.columns if c not in ("event_id",)]
     order = F.struct("audit_file", "audit_file_offset")
     g = events.groupBy("event_id").agg(F.min_by(F.struct(*cols), order).alias("_r"))
@@ -79,16 +83,18 @@ def permission_change_report(events: DataFrame, zone: str) -> DataFrame:
 
 
 def login_activity_report(events: DataFrame, zone: str) -> DataFrame:
-    e = first_copies(with_actions(events, SESSION_ACTIONS))
+    e = first_copies(with_actions(events, SESSION_ACTIONS).select(
+        "event_id", "event_time", "action_id", "succeeded", "server_principal_name", "statement",
+        "audit_file_offset", "audit_file"))
     return newest_first(e.select("event_id", "event_time", local_time(F.col("event_time"), zone).alias("actual_time"),
                                  "action_id", "succeeded", "server_principal_name", "statement",
                                  "audit_file_offset", "audit_file"))
 
 
 def failed_logins(events: DataFrame, login: str) -> DataFrame:
-    e = events.filter((F.col("action_id") == FAILED_LOGIN) & (F.col("server_principal_name") == F.lit(login)))
-    return newest_first(first_copies(e).select("event_id", "event_time", "client_ip", "audit_file",
-                                               "audit_file_offset"))
+    e = (events.filter((F.col("action_id") == FAILED_LOGIN) & (F.col("server_principal_name") == F.lit(login)))
+               .select("event_id", "event_time", "client_ip", "audit_file", "audit_file_offset"))
+    return newest_first(first_copies(e))
 
 
 def session_events(events: DataFrame, login: str | None = None) -> DataFrame:

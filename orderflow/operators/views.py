@@ -17,7 +17,12 @@ from orderflow.operators.pricing import trimmed_items
 
 
 def _principal_filter(x: Column, principal: str | Column) -> Column:
-    return id_key(x) == (F.lit(principal) if isinstance(principal, str) else principal)
+    """``rtrim(x) == principal``.  For a literal principal a ``startswith`` test
+    (implied by the equality) is added, which the Parquet scan can use to skip
+    row groups; the trimmed comparison alone cannot be pushed down."""
+    if isinstance(principal, str):
+        return x.startswith(principal) & (id_key(x) == F.lit(principal))
+    return id_key(x) == principal
 
 
 def own_customer(customers: DataFrame, principal: str | Column) -> DataFrame:
