@@ -1,96 +1,106 @@
 """Login sessions maintained continuously from the security log stream.
 
-Per login, the state holds the login and logout records that could still be
-re-paired: every record at or after the watermark, plus the last one before
-it (a future record can only land after the watermark, so earlier pairings
-are final).  A login whose last record is an unanswered login keeps that one
-record, so a logout arriving much later still closes the session.  Sessions
-are emitted in update mode (a session first appears open and is re-emitted
-when its end arrives); the sink keeps every version and readers take the
-latest per start_event_id.
+Each micro-batch joins the new login and logout records to the carried
+state and re-pairs them with the same bucketed "next record per login" step
+as the batch report, entirely in Spark SQL (no per-login Python), so a login
+that writes a third of the log is still split over many tasks.
+
+The state per login holds only the records whose pairing could still
+change: every record at or after the watermark (the largest event time seen,
+minus the allowed lateness), plus the last record before it, since a future
+record can only land after the watermark.  A login whose last old record is
+a logout needs none.  Records later than the lateness are ignored.
+
+Sessions are emitted in update style: every session touched by a batch is
+written with the batch id, and readers take the latest version per
+start_event_id.  State, sessions and a commit marker are written per batch;
+a replayed batch that committed is skipped, a half-written one is redone.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from orderflow.operators.security_log import LOGIN, LOGOUT, pair_sessions
 from orderflow.streaming.common import read_stream, run_to_completion, with_trigger
 
-DEFAULT_LATENESS = "4 days"
-SESSION_SCHEMA = ("login string, start_event_id long, session_start timestamp, end_event_id long, "
-                  "session_end timestamp")
-STATE_SCHEMA = "ids array<long>, times array<long>, actions array<string>"
-LOGIN, LOGOUT = "LGIS", "LGO"
-
-
-def _session_updater():
-    """The per-login state function.  Built as a closure so it is shipped to
-    executors by value: workers need pandas, not a copy of this package."""
-    login_code, logout_code = LOGIN, LOGOUT
-
-    def pair(login, ev):
-        nxt_action = ev["action_id"].shift(-1)
-        ends = nxt_action == logout_code
-        starts = ev["action_id"] == login_code
-        out = pd.DataFrame({
-            "login": login,
-            "start_event_id": ev["event_id"],
-            "session_start": pd.to_datetime(ev["t"], unit="us"),
-            "end_event_id": ev["event_id"].shift(-1).where(ends),
-            "session_end": pd.to_datetime(ev["t"].shift(-1).where(ends), unit="us"),
-        })[starts.values]
-        out["end_event_id"] = out["end_event_id"].astype("Int64")
-        return out
-
-    def update(key, batches, state):
-        login = key[0]
-        parts = [b[["event_id", "t", "action_id"]] for b in batches]
-        if state.exists:
-            ids, times, actions = state.get
-            parts.append(pd.DataFrame({"event_id": list(ids), "t": list(times), "action_id": list(actions)}))
-        if not parts:
-            state.remove()
-            return
-        ev = pd.concat(parts, ignore_index=True).drop_duplicates("event_id")
-        ev = ev.sort_values(["t", "event_id"], kind="mergesort").reset_index(drop=True)
-        out = pair(login, ev)
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        before = ev.index[ev["t"] < wm_us]
-        kept = ev.iloc[before[-1] if len(before) else 0:]
-        if len(kept) == 1 and kept["action_id"].iloc[0] == logout_code and kept["t"].iloc[0] < wm_us:
-            state.remove()
-        else:
-            state.update((kept["event_id"].tolist(), kept["t"].tolist(), kept["action_id"].tolist()))
-            state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), int(kept["t"].max() // 1000)) + 1)
-        if not state.hasTimedOut and len(out):
-            yield out
+DEFAULT_LATENESS = dt.timedelta(days=4)
+EVENT_COLUMNS = ("login", "event_id", "event_time", "action_id")
+
+
+def _committed(spark: SparkSession, state_dir: str) -> list[int]:
+    try:
+        return sorted(r.batch_id for r in spark.read.parquet(f"{state_dir}/commits").select("batch_id").collect())
+    except Exception:
+        return []
 
-    return update
 
+class SessionState:
+    """Carried records and the event-time high mark as of the last committed batch."""
 
-def session_updates(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    e = (stream.filter(F.col("action_id").isin(LOGIN, LOGOUT))
-               .withWatermark("event_time", lateness)
-               .dropDuplicatesWithinWatermark(["event_id"])
-               .select(F.col("server_principal_name").alias("login"), "event_id", "event_time",
-                       F.unix_micros("event_time").alias("t"), "action_id"))
-    return e.groupBy("login").applyInPandasWithState(
-        _session_updater(), SESSION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    def __init__(self, spark: SparkSession, state_dir: str, sink: str, lateness: dt.timedelta = DEFAULT_LATENESS):
+        self.spark, self.state_dir, self.sink, self.lateness = spark, state_dir, sink, lateness
+
+    def _previous(self, batch_id: int) -> tuple[DataFrame, dt.datetime | None]:
+        done = [b for b in _committed(self.spark, self.state_dir) if b < batch_id]
+        if not done:
+            return self.spark.createDataFrame(
+                [], "login string, event_id long, event_time timestamp, action_id string"), None
+        last = done[-1]
+        high = (self.spark.read.parquet(f"{self.state_dir}/commits").filter(F.col("batch_id") == last)
+                .first().high_mark)
+        return self.spark.read.parquet(f"{self.state_dir}/records/batch_id={last}"), high
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id in _committed(self.spark, self.state_dir):
+            return
+        carried, high = self._previous(batch_id)
+        watermark = (high - self.lateness) if high is not None else None
+        new = (batch.filter(F.col("action_id").isin(LOGIN, LOGOUT))
+                    .select(F.col("server_principal_name").alias("login"), "event_id", "event_time", "action_id"))
+        if watermark is not None:
+            new = new.filter(F.col("event_time") >= F.lit(watermark))
+        records = carried.unionByName(new).dropDuplicates(["event_id"]).persist()
+        try:
+            touched_logins = new.select("login").distinct()
+            affected = records.join(touched_logins, "login", "left_semi")
+            sessions = pair_sessions(affected)
+            sessions.withColumn("batch_id", F.lit(batch_id)) \
+                    .write.mode("overwrite").parquet(f"{self.sink}/batch_id={batch_id}")
+            seen = records.agg(F.max("event_time")).first()[0]
+            high_now = max([t for t in (high, seen) if t is not None], default=None)
+            self._write_state(records, high_now, batch_id)
+        finally:
+            records.unpersist()
+
+    def _write_state(self, records: DataFrame, high: dt.datetime | None, batch_id: int) -> None:
+        d = self.state_dir
+        if high is None:
+            keep = records
+        else:
+            wm = F.lit(high - self.lateness)
+            recent = records.filter(F.col("event_time") >= wm)
+            last_old = (records.filter(F.col("event_time") < wm).groupBy("login")
+                        .agg(F.max_by(F.struct(*EVENT_COLUMNS[1:]), F.struct("event_time", "event_id")).alias("r"))
+                        .select("login", "r.*")
+                        .filter(F.col("action_id") == LOGIN))
+            keep = recent.unionByName(last_old)
+        keep.write.mode("overwrite").parquet(f"{d}/records/batch_id={batch_id}")
+        self.spark.createDataFrame([(batch_id, high)], "batch_id long, high_mark timestamp") \
+            .write.mode("append").parquet(f"{d}/commits")
 
 
 def start_sessions(spark: SparkSession, tables_dir: str, sink: str, checkpoint: str,
-                   trigger: str | None = "1 second", lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                   trigger: str | None = "1 second", lateness: dt.timedelta = DEFAULT_LATENESS,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Appends each micro-batch's session versions (tagged with the batch id) to ``sink``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-              .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
-
-    w = (session_updates(read_stream(spark, tables_dir, "audit_events", max_files_per_trigger), lateness)
-         .writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
+    state = SessionState(spark, f"{checkpoint}/session_state", sink, lateness)
+    stream = read_stream(spark, tables_dir, "audit_events", max_files_per_trigger)
+    w = stream.writeStream.foreachBatch(lambda df, bid: state.apply(df, bid)).option("checkpointLocation", checkpoint)
     return with_trigger(w, trigger).start()
 
 
