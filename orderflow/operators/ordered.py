@@ -67,7 +67,7 @@ def next_in_order(df: DataFrame, partition_col: str, order_cols: list[str], buck
 
 
 def prefix_sum_before(df: DataFrame, partition_col: str, order_col: str, values: dict[str, str],
-                      bucket: Column) -> DataFrame:
+                      bucket: Column, single_pass: bool = False) -> DataFrame:
     """For each ``out: value`` in ``values`` adds ``out`` = sum of ``value`` over
     rows of the same partition with a smaller ``order_col`` (0 when none).
 
@@ -76,7 +76,14 @@ def prefix_sum_before(df: DataFrame, partition_col: str, order_col: str, values:
     (partition, bucket), and the totals of earlier buckets come from a
     per-(partition, bucket) table, so a hot partition is spread over its
     buckets instead of landing in one task.
+
+    ``single_pass=True`` uses one window per partition instead; callers pass
+    it only when they have measured the input to be small enough for any
+    one partition to fit a task.
     """
+    if single_pass:
+        w = Window.partitionBy(partition_col).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumns({o: F.coalesce(F.sum(v).over(w), F.lit(0)) for o, v in values.items()})
     b = df.withColumn("_bucket", bucket)
     within = Window.partitionBy(partition_col, "_bucket").orderBy(order_col) \
                    .rowsBetween(Window.unboundedPreceding, -1)
