@@ -118,11 +118,21 @@ def orphans(child: DataFrame, table: str, ref: str, parent: DataFrame, parent_ke
                      row_key(table).alias("row_key")).distinct())
 
 
+def line_orphans(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Both references of every order line checked in one pass over the lines."""
+    o = orders.select(id_key("order_id").alias("order_id")).distinct().withColumn("_o", F.lit(True))
+    p = products.select(id_key("product_id").alias("product_id")).distinct().withColumn("_p", F.lit(True))
+    t = items.select(id_key("order_id").alias("order_id"), id_key("product_id").alias("product_id"))
+    j = t.join(o, "order_id", "left").join(p, "product_id", "left")
+    rules = [F.when(F.col("order_id").isNotNull() & F.col("_o").isNull(), F.lit("fk:order_id")),
+             F.when(F.col("product_id").isNotNull() & F.col("_p").isNull(), F.lit("fk:product_id"))]
+    return _violations(j, "order_items", rules)
+
+
 def orphan_references(customers: DataFrame, cards: DataFrame, orders: DataFrame, items: DataFrame,
                       products: DataFrame) -> DataFrame:
     return (orphans(cards, "cards", "owner_id", customers, "user_id")
-            .unionByName(orphans(items, "order_items", "order_id", orders, "order_id"))
-            .unionByName(orphans(items, "order_items", "product_id", products, "product_id")))
+            .unionByName(line_orphans(items, orders, products)))
 
 
 def foreign_card_orders(orders: DataFrame, cards: DataFrame) -> DataFrame:

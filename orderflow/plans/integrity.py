@@ -59,8 +59,21 @@ def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_integrity_report(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Writes the violation table, partitioned by table name.
+
+    Each input is read from its files once: the five tables are cached
+    (memory, spilling to disk) for the run, since every table feeds
+    several rules.
+    """
+    from pyspark import StorageLevel
+
     check_output_dir(out_dir, tables_dir)
-    return write_table(integrity_report(spark, tables_dir), out_dir, "violations", ["table_name"])
+    tables = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in _tables(spark, tables_dir).items()}
+    try:
+        return write_table(integrity.integrity_report(tables), out_dir, "violations", ["table_name"])
+    finally:
+        for df in tables.values():
+            df.unpersist()
 
 
 def margin_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
