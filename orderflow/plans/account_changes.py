@@ -83,13 +83,17 @@ def apply_account_requests(spark: SparkSession, tables_dir: str, key: bytes | No
     return res["outcome"]
 
 
-def run_apply_account_requests(spark: SparkSession, tables_dir: str, out_dir: str, key: bytes) -> dict[str, str]:
+def run_apply_account_requests(spark: SparkSession, tables_dir: str, out_dir: str, key: bytes,
+                               kinds: tuple[str, ...] | None = None) -> dict[str, str]:
     """Applies the self-service batch and writes customers and cards (protected
-    columns encrypted, nothing in clear), the outcome and the rejected requests."""
+    columns encrypted, nothing in clear), the outcome and the rejected requests.
+    ``kinds`` restricts the batch to some actions (``("add_card",)``, ...)."""
     check_output_dir(out_dir, tables_dir)
     k = _key(spark, key)
     customers, cards = _stored(spark, tables_dir, k)
     req = read_table(spark, tables_dir, "account_requests")
+    if kinds is not None:
+        req = req.filter(F.col("action").isin(*kinds))
     res = apply_account_batch(req, customers, cards, read_table(spark, tables_dir, "shop_orders"), k)
     rejected = req.dropDuplicates(["request_id"]).drop("password", "card_number").join(
         res["outcome"].filter(~F.col("applied")).select("request_id", "reason"), "request_id")

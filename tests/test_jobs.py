@@ -136,3 +136,27 @@ def test_owner_edits_skip_the_status_guard(spark, sf001):
     assert guarded.filter(F.col("reason") == "wrong_status").count() > 0
     assert direct.filter(F.col("reason") == "wrong_status").count() == 0
     assert direct.filter("applied").count() >= guarded.filter("applied").count()
+
+
+def test_single_kind_batches_touch_only_their_kind(spark, sf001, scratch):
+    out = order_changes.run_apply_order_requests(spark, sf001, f"{scratch}/o", kinds=("add_item",))
+    outcome = spark.read.parquet(out["outcome"])
+    assert {r.action for r in outcome.select("action").distinct().collect()} == {"add_item"}
+    key = one_off_key()
+    out = catalog_changes.run_apply_product_requests(spark, sf001, f"{scratch}/p", key, kinds=("delete",))
+    audit = spark.read.parquet(out["audit"])
+    assert {r.instruction_type for r in audit.select("instruction_type").distinct().collect()} <= {"DELETE"}
+    catalog_changes.append_audit(audit, f"{scratch}/history")
+    catalog_changes.append_audit(audit, f"{scratch}/history")
+    assert spark.read.parquet(f"{scratch}/history").count() == 2 * audit.count()
+
+
+def test_fixed_offset_and_region_zones(spark):
+    import datetime as dt
+    from orderflow.operators.security_log import localize_event_time
+    ev = spark.createDataFrame([(1, dt.datetime(2026, 7, 1, 12, 0)), (2, dt.datetime(2026, 1, 1, 12, 0))],
+                               "event_id long, event_time timestamp")
+    fixed = {r.event_id: r.actual_time for r in localize_event_time(ev, "+02:00").collect()}
+    assert fixed == {1: dt.datetime(2026, 7, 1, 14, 0), 2: dt.datetime(2026, 1, 1, 14, 0)}
+    region = {r.event_id: r.actual_time for r in localize_event_time(ev, "Europe/Berlin").collect()}
+    assert region == {1: dt.datetime(2026, 7, 1, 14, 0), 2: dt.datetime(2026, 1, 1, 13, 0)}
