@@ -114,10 +114,12 @@ def update_own_cards(requests: DataFrame, cards: DataFrame) -> dict:
     new_cards = c.select("card_id", "card_number",
                          F.when(F.col("_set_h"), F.col("_h")).otherwise(F.col("holder_name")).alias("holder_name"),
                          "expire_date", "cvc_code",
-                         F.when(F.col("_set_b"), F.col("_b")).otherwise(F.col("billing_address")).alias("billing_address"),
+                         F.when(F.col("_set_b"), F.col("_b")).otherwise(F.col("billing_address"))
+                          .alias("billing_address"),
                          "owner_id")
     after = (new_cards.join(upd.select("card_id", "owner_id"), ["card_id", "owner_id"], "left_semi")
-             .groupBy("card_id", "owner_id").agg(F.min("holder_name").alias("a_h"), F.min("billing_address").alias("a_b")))
+             .groupBy("card_id", "owner_id")
+             .agg(F.min("holder_name").alias("a_h"), F.min("billing_address").alias("a_b")))
     res = (r.join(after.withColumnRenamed("owner_id", "principal"), ["card_id", "principal"], "left")
             .select("request_id", "applied", "reason", F.when(F.col("applied"), F.col("a_h")).alias("holder_name"),
                     F.when(F.col("applied"), F.col("a_b")).alias("billing_address")))

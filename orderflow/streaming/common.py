@@ -1,4 +1,4 @@
-"""Stream sources and the driver for finite runs."""
+"""Stream sources, heartbeats and the runner for finite replays."""
 
 from __future__ import annotations
 

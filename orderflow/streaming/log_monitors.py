@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.streaming.common import heartbeats, not_heartbeat, read_stream, run_finite_with_flush, with_heartbeats, with_trigger
+from orderflow.streaming.common import (heartbeats, not_heartbeat, read_stream, run_finite_with_flush,
+                                        with_heartbeats, with_trigger)
 
 DEFAULT_LATENESS = "4 days"
 
@@ -61,13 +62,15 @@ def _beats(spark: SparkSession, heartbeat_dir: str | None) -> DataFrame | None:
 def start_hourly_counts(spark: SparkSession, tables_dir: str, sink: str, checkpoint: str,
                         trigger: str | None = "1 minute", lateness: str = DEFAULT_LATENESS,
                         heartbeat_dir: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    df = hourly_counts(read_stream(spark, tables_dir, "audit_events", max_files_per_trigger), lateness, _beats(spark, heartbeat_dir))
+    df = hourly_counts(read_stream(spark, tables_dir, "audit_events", max_files_per_trigger), lateness,
+                       _beats(spark, heartbeat_dir))
     return _start(df, sink, checkpoint, trigger)
 
 
 def start_failed_login_bursts(spark: SparkSession, tables_dir: str, sink: str, checkpoint: str,
                               trigger: str | None = "1 minute", threshold: int = 5,
-                              lateness: str = DEFAULT_LATENESS, heartbeat_dir: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              lateness: str = DEFAULT_LATENESS, heartbeat_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     df = failed_login_bursts(read_stream(spark, tables_dir, "audit_events", max_files_per_trigger), threshold, lateness,
                              _beats(spark, heartbeat_dir))
     return _start(df, sink, checkpoint, trigger)

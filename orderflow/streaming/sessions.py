@@ -109,7 +109,8 @@ def current_sessions(spark: SparkSession, sink: str) -> DataFrame:
     v = spark.read.parquet(sink)
     latest = v.groupBy("start_event_id").agg(F.max_by(F.struct("login", "session_start", "end_event_id",
                                                                "session_end"), "batch_id").alias("s"))
-    return latest.select(F.col("s.login").alias("login"), "start_event_id", F.col("s.session_start").alias("session_start"),
+    return latest.select(F.col("s.login").alias("login"), "start_event_id",
+                         F.col("s.session_start").alias("session_start"),
                          F.col("s.end_event_id").alias("end_event_id"), F.col("s.session_end").alias("session_end"))
 
 

@@ -8,7 +8,6 @@ import decimal
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from orderflow.operators import pricing
 from orderflow.operators.admission import admit_orders
