@@ -17,9 +17,7 @@ SUPERUSER = "dbo"
 
 def effective_permissions(members: DataFrame, rules: DataFrame) -> DataFrame:
     """principal, object_name, action (upper case), allowed."""
-    m = members.select(F.rtrim("principal").alias("principal"), F.lower(F.rtrim("role")).alias("role")).distinct()
-    r = rules.select(F.lower(F.rtrim("role")).alias("role"), "object_name",
-                     F.upper(F.trim("action")).alias("action"), F.upper(F.trim("effect")).alias("effect")).distinct()
+    m, r = _normalised(members, rules)
     return (m.join(F.broadcast(r), "role")
              .groupBy("principal", "object_name", "action")
              .agg((F.bool_or(F.col("effect") == "GRANT") & ~F.bool_or(F.col("effect") == "DENY")).alias("allowed")))
@@ -56,13 +54,36 @@ def needed_rights(requests: DataFrame, source_table: str) -> DataFrame:
             .distinct())
 
 
-def authorize(requests: DataFrame, effective: DataFrame) -> DataFrame:
-    """Marks each request allowed or refused; no matching right means refused."""
-    e = effective.select("principal", "object_name", F.col("action").alias("needed_action"), "allowed")
-    j = requests.join(e, ["principal", "object_name", "needed_action"], "left")
+def _normalised(members: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    m = members.select(F.rtrim("principal").alias("principal"), F.lower(F.rtrim("role")).alias("role")).distinct()
+    r = rules.select(F.lower(F.rtrim("role")).alias("role"), "object_name",
+                     F.upper(F.trim("action")).alias("action"), F.upper(F.trim("effect")).alias("effect")).distinct()
+    return m, r
+
+
+def authorize(requests: DataFrame, members: DataFrame, rules: DataFrame) -> DataFrame:
+    """Marks each request allowed or refused; no matching right means refused.
+
+    Rights are resolved for the requests at hand only (requests -> the
+    caller's roles -> the broadcast rule table), so screening a batch never
+    expands the rights of every customer.  Equivalent to a lookup in
+    :func:`effective_permissions`.
+    """
+    m, r = _normalised(members, rules)
+    req = requests.select("source_table", "request_id", "principal", "object_name", "needed_action")
+    rr = r.select(F.col("role"), F.col("object_name").alias("_rule_object"), F.col("action").alias("_rule_action"),
+                  "effect")
+    rights = (req.join(m, "principal")
+                 .join(F.broadcast(rr), "role")
+                 .filter((F.col("object_name") == F.col("_rule_object"))
+                         & (F.col("needed_action") == F.col("_rule_action")))
+                 .groupBy("source_table", "request_id")
+                 .agg((F.bool_or(F.col("effect") == "GRANT") & ~F.bool_or(F.col("effect") == "DENY"))
+                      .alias("granted")))
+    j = req.join(rights, ["source_table", "request_id"], "left")
     return j.select("source_table", "request_id", "principal", "object_name",
                     F.col("needed_action").alias("action"),
-                    (F.coalesce("allowed", F.lit(False)) | (F.col("principal") == SUPERUSER)).alias("allowed"))
+                    (F.coalesce("granted", F.lit(False)) | (F.col("principal") == SUPERUSER)).alias("allowed"))
 
 
 READABLE_OBJECTS = ("customers", "cards", "products", "shop_orders", "order_items",

@@ -25,10 +25,9 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     window per bucket, and the maximum of all earlier buckets comes from a
     per-bucket table with one row per bucket.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    n = stats.select("n").scalar()
+    stats = df.agg(F.struct(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                            F.count(F.lit(1)).alias("n")).alias("s")).scalar()
+    lo, hi, n = stats.getField("lo"), stats.getField("hi"), stats.getField("n")
     buckets = F.greatest(F.lit(1), F.ceil(n / F.lit(rows_per_bucket)))
     width = F.greatest(F.lit(1), F.ceil((hi - lo + F.lit(1)) / buckets))
     b = df.withColumn("_bucket", F.floor((F.col(order_col) - lo) / width))

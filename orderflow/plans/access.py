@@ -27,7 +27,8 @@ def run_effective_permissions(spark: SparkSession, tables_dir: str, out_dir: str
 def authorize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     reqs = reduce(DataFrame.unionByName,
                   [access.needed_rights(read_table(spark, tables_dir, t), t) for t in REQUEST_TABLES])
-    return access.authorize(reqs, effective_permissions(spark, tables_dir))
+    return access.authorize(reqs, read_table(spark, tables_dir, "role_members"),
+                            read_table(spark, tables_dir, "access_rules"))
 
 
 def read_as(spark: SparkSession, tables_dir: str) -> DataFrame:
