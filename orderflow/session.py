@@ -13,21 +13,38 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # checkpoint files of DataFrames that are gone are removed by the context cleaner
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# Settings for large clusters (tens of terabytes per job).  Shuffles start
+# wide and adaptive execution merges partitions to about 256 MB by size, so
+# the same jobs fit small and large inputs; skewed partitions above 1 GB are
+# split; files are read in 256 MB splits.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
 }
 
 
 def build_session(app_name: str = "orderflow", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
     """Return a session with the settings every job here relies on.
 
     Times are UTC throughout, and adaptive execution is on so that joins
     against small tables become broadcasts only after their real size is
     known, and skewed shuffle partitions are split at run time.
+    ``cluster=True`` adds :data:`CLUSTER_CONF`; ``conf`` overrides both.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}
+    for k, v in settings.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
