@@ -176,3 +176,16 @@ def approx_order_total_quantiles(spark: SparkSession, tables_dir: str,
     ps = F.array(*[F.lit(float(p)) for p in probabilities])
     return (q.select(F.explode(F.arrays_zip(ps.alias("p"), F.col("q").alias("total_amount"))).alias("z"))
              .select(F.col("z.p").alias("p"), F.col("z.total_amount").cast("decimal(10,2)").alias("total_amount")))
+
+
+def card_expiry_report(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Cards that will fail when their open orders ship: expired, unreadable or
+    missing expiry.  Without ``as_of`` the shop's latest order date is the day
+    of reference (a scalar subquery; nothing is collected)."""
+    from orderflow.functions.cleaning import parse_shop_date
+    from orderflow.operators.cards import card_expiry_report as report
+
+    orders = read_table(spark, tables_dir, "shop_orders")
+    day = (F.lit(as_of).cast("date") if as_of is not None
+           else orders.select(F.max(parse_shop_date("order_date"))).scalar())
+    return report(read_table(spark, tables_dir, "cards"), orders, day)
