@@ -14,6 +14,7 @@ REQUEST_TABLES = ("order_requests", "product_requests", "account_requests")
 
 
 def effective_permissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each principal's effective right per object and action, where any deny beats any grant."""
     return access.effective_permissions(read_table(spark, tables_dir, "role_members"),
                                         read_table(spark, tables_dir, "access_rules"))
 
@@ -25,6 +26,7 @@ def run_effective_permissions(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def authorize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change request marked allowed or refused by its caller's rights on the object it uses."""
     reqs = reduce(DataFrame.unionByName,
                   [access.needed_rights(read_table(spark, tables_dir, t), t) for t in REQUEST_TABLES])
     return access.authorize(reqs, read_table(spark, tables_dir, "role_members"),
@@ -32,6 +34,7 @@ def authorize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_as(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every principal and readable object: may it read it, and how many rows it would see."""
     tables = {t: read_table(spark, tables_dir, t)
               for t in ("customers", "cards", "products", "shop_orders", "order_items")}
     return access.read_access(read_table(spark, tables_dir, "role_members"),

@@ -19,22 +19,26 @@ def _key(spark: SparkSession, key: bytes | None) -> bytes:
 
 
 def update_own_profile(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Customers' edits of the six non-key fields of their own profile."""
     return ac.update_own_profile(read_table(spark, tables_dir, "account_requests"),
                                  read_table(spark, tables_dir, "customers"), _key(spark, key))["results"]
 
 
 def insert_own_cards(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Cards added by customers, always owned by the caller."""
     return ac.insert_own_cards(read_table(spark, tables_dir, "account_requests"),
                                read_table(spark, tables_dir, "customers"),
                                read_table(spark, tables_dir, "cards"), _key(spark, key))["results"]
 
 
 def update_own_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holder name and billing address changed on the caller's own cards; other fields ignored."""
     return ac.update_own_cards(read_table(spark, tables_dir, "account_requests"),
                                read_table(spark, tables_dir, "cards"))["results"]
 
 
 def delete_own_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The caller's cards deleted unless an order was paid with them."""
     return ac.delete_own_cards(read_table(spark, tables_dir, "account_requests"),
                                read_table(spark, tables_dir, "cards"),
                                read_table(spark, tables_dir, "shop_orders"))["results"]

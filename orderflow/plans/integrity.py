@@ -24,37 +24,45 @@ def _per_table(spark, tables_dir, fn) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys held by more than one distinct row, in each shop table."""
     return _per_table(spark, tables_dir, integrity.duplicate_keys)
 
 
 def missing_required_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows missing a value the schema requires."""
     return _per_table(spark, tables_dir, integrity.missing_required_values)
 
 
 def type_bound_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text values longer than their declared fifty characters."""
     return _per_table(spark, tables_dir, integrity.type_bound_violations)
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card owners, line orders and line products pointing at no existing parent."""
     t = _tables(spark, tables_dir)
     return integrity.orphan_references(t["customers"], t["cards"], t["shop_orders"], t["order_items"],
                                        t["products"])
 
 
 def foreign_card_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders paid with a card that does not belong to the buyer."""
     return integrity.foreign_card_orders(read_table(spark, tables_dir, "shop_orders"),
                                          read_table(spark, tables_dir, "cards"))
 
 
 def discount_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose discount is not strictly between zero and one."""
     return integrity.discount_out_of_range(read_table(spark, tables_dir, "products"))
 
 
 def invalid_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose status is outside the four allowed values."""
     return integrity.invalid_order_status(read_table(spark, tables_dir, "shop_orders"))
 
 
 def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every integrity rule over the five shop tables: one row per distinct violation."""
     return integrity.integrity_report(_tables(spark, tables_dir))
 
 

@@ -100,16 +100,19 @@ def lookup_order_lines(spark: SparkSession, tables_dir: str, order_id: str | Non
 
 
 def projected_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line of a placed order with the product's stock and what would remain if that order alone were placed."""
     lines = pricing.clean_lines(read_table(spark, tables_dir, "order_items"))
     return stock.projected_stock(lines, read_table(spark, tables_dir, "shop_orders"),
                                  read_table(spark, tables_dir, "products"))
 
 
 def stock_shortfalls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Placed orders with at least one line asking for more than the product's whole stock."""
     return stock.stock_shortfalls(projected_stock(spark, tables_dir))
 
 
 def stock_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product on placed orders: stock, total demand, open orders, and whether stock covers the demand."""
     lines = pricing.clean_lines(read_table(spark, tables_dir, "order_items"))
     return stock.stock_exposure(lines, read_table(spark, tables_dir, "shop_orders"),
                                 read_table(spark, tables_dir, "products"))
@@ -125,6 +128,7 @@ def restock_removed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purge_empty_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders no line names any more (they are purged by the writing job), with buyer and status."""
     _, purged = stock.purge_empty_orders(read_table(spark, tables_dir, "shop_orders"),
                                          read_table(spark, tables_dir, "order_items"))
     return purged.select("order_id", "user_id", "status").distinct()
@@ -140,6 +144,7 @@ def run_purge_empty_orders(spark: SparkSession, tables_dir: str, out_dir: str) -
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per buyer: orders, shipped orders, total spent at recomputed totals, and the latest order date."""
     return sales.customer_order_summary(_orders_with_totals(spark, tables_dir))
 
 
@@ -148,18 +153,22 @@ def _shipped_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product on shipped orders: orders, units and revenue at the prices the lines were charged."""
     return sales.product_sales(_priced(spark, tables_dir), _shipped_ids(spark, tables_dir))
 
 
 def daily_order_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order date and status: orders, orders with a total, and revenue from recomputed totals."""
     return sales.daily_order_revenue(_orders_with_totals(spark, tables_dir))
 
 
 def total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose stored total differs from the one recomputed from their lines, for reconciliation."""
     return sales.total_mismatches(_orders_with_totals(spark, tables_dir))
 
 
 def top_products_by_units(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k products with the most units shipped, ranked (ties by product id)."""
     return sales.top_by_units(product_sales_summary(spark, tables_dir), k)
 
 

@@ -24,30 +24,37 @@ def scan_security_log(spark: SparkSession, tables_dir: str, pattern: str = "seca
 
 
 def localize_event_time(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Each record's local wall-clock time in a zone (daylight saving applied per record)."""
     return sl.localize_event_time(_log(spark, tables_dir), zone)
 
 
 def permission_change_report(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Grants, revokes and denies with actor, target, object and statement, newest first."""
     return sl.permission_change_report(_log(spark, tables_dir), zone)
 
 
 def login_activity_report(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Logins, logouts and failed logins, newest first, with local times."""
     return sl.login_activity_report(_log(spark, tables_dir), zone)
 
 
 def failed_logins(spark: SparkSession, tables_dir: str, login: str = "sa") -> DataFrame:
+    """Failed logins of one login name, newest first."""
     return sl.failed_logins(_log(spark, tables_dir), login)
 
 
 def user_sessions(spark: SparkSession, tables_dir: str, login: str | None = None) -> DataFrame:
+    """Each login paired with the logout that ends it, per login name."""
     return sl.user_sessions(_log(spark, tables_dir), login)
 
 
 def late_log_records(spark: SparkSession, tables_dir: str, threshold_seconds: int = 3600) -> DataFrame:
+    """Records written long after records with later event times, with how late they arrived."""
     return sl.late_log_records(_log(spark, tables_dir), threshold_seconds)
 
 
 def privileged_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and actor: grants, revokes, denies, failed attempts and distinct targets."""
     return sl.privileged_activity_daily(_log(spark, tables_dir))
 
 
@@ -64,8 +71,10 @@ def run_dedupe_security_log(spark: SparkSession, tables_dir: str, out_dir: str)
 
 
 def approx_distinct_logins_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct successful login names per day."""
     return sl.approx_distinct_logins_daily(_log(spark, tables_dir))
 
 
 def heavy_hitter_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Login names writing more than one percent of all records, with their counts."""
     return sl.heavy_hitter_logins(_log(spark, tables_dir))

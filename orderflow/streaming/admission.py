@@ -98,6 +98,7 @@ def stock_now(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def stream_place_orders(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Runs stream admission over every placement request; returns all committed decisions."""
     from orderflow.session import new_run_dir
     d = run_dir or new_run_dir(spark, "placement")
     run_to_completion(start_place_orders(spark, tables_dir, f"{d}/state", f"{d}/checkpoint", trigger=None))

@@ -73,6 +73,7 @@ def start_charges(spark: SparkSession, tables_dir: str, sink: str, checkpoint: s
 
 
 def stream_shipment_charges(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Runs the charge stream over every status request; returns the charges emitted."""
     from orderflow.session import new_run_dir
     d = run_dir or new_run_dir(spark, "charges")
     run_to_completion(start_charges(spark, tables_dir, f"{d}/charges", f"{d}/checkpoint", trigger=None))

@@ -92,5 +92,6 @@ def stream_security_log_counts(spark: SparkSession, tables_dir: str, run_dir: st
 
 
 def stream_failed_login_bursts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Runs the burst monitor over the whole log; returns every flagged (login, window)."""
     return _final(spark, "login-bursts", tables_dir, start_failed_login_bursts, run_dir) \
         .select("login", "window_start", "window_end", "failures")

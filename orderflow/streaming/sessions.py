@@ -115,6 +115,7 @@ def current_sessions(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_user_sessions(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Runs the session stream over the whole log; returns the latest version of every session."""
     from orderflow.session import new_run_dir
     d = run_dir or new_run_dir(spark, "sessions")
     run_to_completion(start_sessions(spark, tables_dir, f"{d}/sessions", f"{d}/checkpoint", trigger=None))
