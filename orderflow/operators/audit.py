@@ -36,3 +36,20 @@ def audit_changes(before: DataFrame, after: DataFrame, touched: DataFrame, event
 
 def history_newest_first(audit: DataFrame) -> DataFrame:
     return audit.orderBy(F.desc("event_time"))
+
+
+def replay(before: DataFrame, audit: DataFrame, key: str = "product_id",
+           columns: tuple[str, ...] = AUDITED) -> DataFrame:
+    """Rebuilds a table from a snapshot and the audit rows written after it.
+
+    For every audited key the newest row wins: an INSERT or UPDATE gives its
+    new values, a DELETE removes the key.  The newest row per key comes from
+    a partially aggregated ``max_by``, so a busy key is still one small group.
+    """
+    last = (audit.groupBy(key)
+                 .agg(F.max_by(F.struct("instruction_type", *[f"new_{c}" for c in columns]), "event_time")
+                      .alias("_l")))
+    kept = before.join(last.select(key), key, "left_anti").select(key, *columns)
+    changed = (last.filter(F.col("_l.instruction_type") != "DELETE")
+                   .select(key, *[F.col(f"_l.new_{c}").alias(c) for c in columns]))
+    return kept.unionByName(changed)

@@ -160,3 +160,22 @@ def test_fixed_offset_and_region_zones(spark):
     assert fixed == {1: dt.datetime(2026, 7, 1, 14, 0), 2: dt.datetime(2026, 1, 1, 14, 0)}
     region = {r.event_id: r.actual_time for r in localize_event_time(ev, "Europe/Berlin").collect()}
     assert region == {1: dt.datetime(2026, 7, 1, 14, 0), 2: dt.datetime(2026, 1, 1, 13, 0)}
+
+
+def test_replaying_the_audit_rebuilds_the_table(spark, odd):
+    import datetime as dt
+    from orderflow.operators import audit as audit_ops
+    from orderflow.sources.tables import read_table
+
+    before = read_table(spark, odd, "products").drop("cost_price").withColumn("cost_price", F.lit("0xAB"))
+    pid = F.col("product_id")
+    after = (before.filter(~pid.endswith("7"))
+                   .withColumn("quantity", F.when(pid.endswith("3"), F.col("quantity") + 1)
+                               .otherwise(F.col("quantity")))
+                   .unionByName(before.filter(pid.endswith("5")).withColumn("product_id", F.concat(pid, F.lit("-N")))))
+    touched = before.select("product_id").unionByName(after.select("product_id")).distinct()
+    trail = audit_ops.audit_changes(before, after, touched, dt.datetime(2026, 1, 1), "tester")
+    rebuilt = audit_ops.replay(before, trail)
+    cols = ["product_id", *audit_ops.AUDITED]
+    assert sorted(tuple(r) for r in rebuilt.select(*cols).collect()) == \
+        sorted(tuple(r) for r in after.select(*cols).collect())
