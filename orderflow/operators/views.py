@@ -72,8 +72,12 @@ def cards_by_owner(cards: DataFrame) -> DataFrame:
 
 
 def lookup_order_lines(items: DataFrame, keys: DataFrame) -> DataFrame:
-    """Distinct stored lines whose trimmed ids match a row of ``keys`` (order_id, product_id)."""
-    t = trimmed_items(items).distinct()
+    """Distinct stored lines whose trimmed ids match a row of ``keys`` (order_id, product_id).
+
+    Stored rows are de-duplicated before trimming, so two stored rows whose
+    ids differ only by trailing spaces both appear.
+    """
+    t = trimmed_items(items.distinct())
     return t.join(keys.select("order_id", "product_id").distinct(), ["order_id", "product_id"], "left_semi") \
             .select("order_id", "product_id", "paid_price", "quantity")
 
