@@ -21,15 +21,7 @@ from orderflow.operators import order_changes as oc
 from orderflow.operators import pricing
 from orderflow.operators.admission import admit_orders
 from orderflow.sources.tables import read_table
-from orderflow.streaming.common import read_stream, run_to_completion, with_trigger
-
-
-def _committed(spark: SparkSession, state_dir: str) -> list[int]:
-    try:
-        marks = spark.read.parquet(f"{state_dir}/commits").select("batch_id").collect()
-    except Exception:
-        return []
-    return sorted(r.batch_id for r in marks)
+from orderflow.streaming.common import BatchLedger, read_stream, run_to_completion, with_trigger
 
 
 class PlacementState:
@@ -37,23 +29,24 @@ class PlacementState:
 
     def __init__(self, spark: SparkSession, tables_dir: str, state_dir: str):
         self.spark, self.tables_dir, self.state_dir = spark, tables_dir, state_dir
+        self.ledger = BatchLedger(spark, state_dir)
         self.orders = read_table(spark, tables_dir, "shop_orders")
         self.products = read_table(spark, tables_dir, "products")
         self.lines = pricing.clean_lines(read_table(spark, tables_dir, "order_items"))
 
     def before(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        done = [b for b in _committed(self.spark, self.state_dir) if b < batch_id]
-        if not done:
+        prev = self.ledger.latest_before(batch_id)
+        if prev is None:
             stock = self.products.select("product_id", "quantity")
             seen = self.spark.createDataFrame([], "order_id string")
         else:
-            last = done[-1]
+            last = prev[0]
             stock = self.spark.read.parquet(f"{self.state_dir}/stock/batch_id={last}")
             seen = self.spark.read.parquet(f"{self.state_dir}/seen/batch_id={last}")
         return stock, seen
 
     def apply(self, requests: DataFrame, batch_id: int) -> None:
-        if batch_id in _committed(self.spark, self.state_dir):
+        if self.ledger.is_committed(batch_id):
             return
         stock, seen = self.before(batch_id)
         st = oc.order_state(self.orders)
@@ -72,7 +65,7 @@ class PlacementState:
                  .write.mode("overwrite").parquet(f"{d}/stock/batch_id={batch_id}")
         seen.unionByName(cand.select("order_id")).distinct() \
             .write.mode("overwrite").parquet(f"{d}/seen/batch_id={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{d}/commits")
+        self.ledger.commit(batch_id)
 
 
 def start_place_orders(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
@@ -85,7 +78,7 @@ def start_place_orders(spark: SparkSession, tables_dir: str, state_dir: str, che
 
 def decisions_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
     """All committed decisions: request_id, order_id, admitted, reason."""
-    ids = _committed(spark, state_dir)
+    ids = BatchLedger(spark, state_dir).committed_ids()
     if not ids:
         return spark.createDataFrame([], "request_id long, order_id string, admitted boolean, reason string")
     paths = [f"{state_dir}/decisions/batch_id={b}" for b in ids]
@@ -93,7 +86,7 @@ def decisions_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def stock_now(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    ids = _committed(spark, state_dir)
+    ids = BatchLedger(spark, state_dir).committed_ids()
     return spark.read.parquet(f"{state_dir}/stock/batch_id={ids[-1]}") if ids else None
 
 

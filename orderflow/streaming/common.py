@@ -74,3 +74,46 @@ def run_finite_with_flush(spark: SparkSession, start, heartbeat_dir: str) -> Non
     run_to_completion(start())
     send_heartbeat(spark, heartbeat_dir)
     run_to_completion(start())
+
+
+class BatchLedger:
+    """Commit markers of a ``foreachBatch`` job that carries its own state.
+
+    One marker folder per micro-batch, written after all of the batch's
+    outputs.  Spark numbers micro-batches consecutively, so the state a
+    batch starts from is normally the previous id's, found with one direct
+    read instead of a scan of every marker ever written (a one-second
+    trigger writes tens of thousands a day); the scan remains as a
+    fallback.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark, self.root = spark, f"{state_dir.rstrip('/')}/commits"
+
+    def _marker(self, batch_id: int) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/batch_id={batch_id}")
+        except Exception:
+            return None
+
+    def is_committed(self, batch_id: int) -> bool:
+        return self._marker(batch_id) is not None
+
+    def committed_ids(self) -> list[int]:
+        try:
+            return sorted(r.batch_id for r in self.spark.read.parquet(self.root).select("batch_id").collect())
+        except Exception:
+            return []
+
+    def latest_before(self, batch_id: int) -> tuple[int, dict] | None:
+        """(id, extra values) of the newest committed batch before ``batch_id``."""
+        prev = self._marker(batch_id - 1) if batch_id > 0 else None
+        if prev is not None:
+            return batch_id - 1, prev.first().asDict()
+        earlier = [b for b in self.committed_ids() if b < batch_id]
+        if not earlier:
+            return None
+        return earlier[-1], self._marker(earlier[-1]).first().asDict()
+
+    def commit(self, batch_id: int, schema: str = "done boolean", values: tuple = (True,)) -> None:
+        self.spark.createDataFrame([values], schema).write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")

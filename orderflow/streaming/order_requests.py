@@ -16,37 +16,31 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.operators import pricing
 from orderflow.plans.order_changes import apply_order_batch
 from orderflow.sources.tables import read_table
-from orderflow.streaming.common import read_stream, run_to_completion, with_trigger
+from orderflow.streaming.common import BatchLedger, read_stream, run_to_completion, with_trigger
 
 CARRIED = ("order_items", "shop_orders", "products")
 
 
-def _committed(spark: SparkSession, state_dir: str) -> list[int]:
-    try:
-        return sorted(r.batch_id for r in spark.read.parquet(f"{state_dir}/commits").select("batch_id").collect())
-    except Exception:
-        return []
-
-
 class OrderTables:
     """The shop tables as of the last committed micro-batch."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, state_dir: str):
         self.spark, self.tables_dir, self.state_dir = spark, tables_dir, state_dir
         self.cards = read_table(spark, tables_dir, "cards")
+        self.ledger = BatchLedger(spark, state_dir)
 
     def current(self, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-        done = [b for b in _committed(self.spark, self.state_dir) if b < batch_id]
-        if not done:
+        prev = self.ledger.latest_before(batch_id)
+        if prev is None:
             lines = pricing.clean_lines(read_table(self.spark, self.tables_dir, "order_items"))
             return (read_table(self.spark, self.tables_dir, "shop_orders"), lines,
                     read_table(self.spark, self.tables_dir, "products"))
-        base = f"{self.state_dir}/tables/batch_id={done[-1]}"
+        base = f"{self.state_dir}/tables/batch_id={prev[0]}"
         read = self.spark.read.parquet
         return (read(f"{base}/shop_orders"), read(f"{base}/order_items").drop("paid_price"), read(f"{base}/products"))
 
     def apply(self, requests: DataFrame, batch_id: int) -> None:
-        if batch_id in _committed(self.spark, self.state_dir):
+        if self.ledger.is_committed(batch_id):
             return
         orders, lines, products = self.current(batch_id)
         res = apply_order_batch(requests, orders, lines, products, self.cards)
@@ -55,8 +49,7 @@ class OrderTables:
             res[name].write.mode("overwrite").parquet(f"{base}/{name}")
         res["charges"].write.mode("overwrite").parquet(f"{self.state_dir}/charges/batch_id={batch_id}")
         res["outcome"].write.mode("overwrite").parquet(f"{self.state_dir}/outcome/batch_id={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append") \
-            .parquet(f"{self.state_dir}/commits")
+        self.ledger.commit(batch_id)
 
 
 def start_order_request_apply(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
@@ -69,7 +62,7 @@ def start_order_request_apply(spark: SparkSession, tables_dir: str, state_dir: s
 
 
 def outcome_so_far(spark: SparkSession, state_dir: str, what: str = "outcome") -> DataFrame:
-    ids = _committed(spark, state_dir)
+    ids = BatchLedger(spark, state_dir).committed_ids()
     if not ids:
         return spark.createDataFrame([], "request_id long, action string, applied boolean, reason string")
     return spark.read.parquet(*[f"{state_dir}/{what}/batch_id={b}" for b in ids])

@@ -26,37 +26,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.security_log import LOGIN, LOGOUT, pair_sessions
-from orderflow.streaming.common import read_stream, run_to_completion, with_trigger
+from orderflow.streaming.common import BatchLedger, read_stream, run_to_completion, with_trigger
 
 DEFAULT_LATENESS = dt.timedelta(days=4)
 EVENT_COLUMNS = ("login", "event_id", "event_time", "action_id")
 
 
-def _committed(spark: SparkSession, state_dir: str) -> list[int]:
-    try:
-        return sorted(r.batch_id for r in spark.read.parquet(f"{state_dir}/commits").select("batch_id").collect())
-    except Exception:
-        return []
-
-
 class SessionState:
     """Carried records and the event-time high mark as of the last committed batch."""
 
     def __init__(self, spark: SparkSession, state_dir: str, sink: str, lateness: dt.timedelta = DEFAULT_LATENESS):
         self.spark, self.state_dir, self.sink, self.lateness = spark, state_dir, sink, lateness
+        self.ledger = BatchLedger(spark, state_dir)
 
     def _previous(self, batch_id: int) -> tuple[DataFrame, dt.datetime | None]:
-        done = [b for b in _committed(self.spark, self.state_dir) if b < batch_id]
-        if not done:
+        prev = self.ledger.latest_before(batch_id)
+        if prev is None:
             return self.spark.createDataFrame(
                 [], "login string, event_id long, event_time timestamp, action_id string"), None
-        last = done[-1]
-        high = (self.spark.read.parquet(f"{self.state_dir}/commits").filter(F.col("batch_id") == last)
-                .first().high_mark)
-        return self.spark.read.parquet(f"{self.state_dir}/records/batch_id={last}"), high
+        last, extra = prev
+        return self.spark.read.parquet(f"{self.state_dir}/records/batch_id={last}"), extra["high_mark"]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _committed(self.spark, self.state_dir):
+        if self.ledger.is_committed(batch_id):
             return
         carried, high = self._previous(batch_id)
         watermark = (high - self.lateness) if high is not None else None
@@ -90,8 +82,7 @@ class SessionState:
                         .filter(F.col("action_id") == LOGIN))
             keep = recent.unionByName(last_old)
         keep.write.mode("overwrite").parquet(f"{d}/records/batch_id={batch_id}")
-        self.spark.createDataFrame([(batch_id, high)], "batch_id long, high_mark timestamp") \
-            .write.mode("append").parquet(f"{d}/commits")
+        self.ledger.commit(batch_id, "high_mark timestamp", (high,))
 
 
 def start_sessions(spark: SparkSession, tables_dir: str, sink: str, checkpoint: str,

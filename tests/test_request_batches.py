@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.crypto import one_off_key
 from orderflow.plans import chained, order_changes
 from orderflow.streaming import order_requests as stream_apply
+from orderflow.streaming.common import BatchLedger
 
 
 def _rows(df):
@@ -24,7 +25,7 @@ def test_replayed_micro_batch_is_not_applied_twice(spark, odd, scratch):
     first = _rows(stream_apply.outcome_so_far(spark, f"{scratch}/state"))
     tables.apply(reqs, 0)
     assert _rows(stream_apply.outcome_so_far(spark, f"{scratch}/state")) == first
-    assert spark.read.parquet(f"{scratch}/state/commits").count() == 1
+    assert BatchLedger(spark, f"{scratch}/state").committed_ids() == [0]
 
 
 def test_every_request_gets_one_outcome(spark, odd):
