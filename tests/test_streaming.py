@@ -3,6 +3,7 @@
 import glob
 import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,9 +26,12 @@ def _stage(src: str, dst: str, table: str, order_col: str) -> list[str]:
     os.makedirs(f"{dst}/{table}.parquet")
     step = -(-t.num_rows // PARTS)
     parts = []
+    start = time.time() - 3600
     for i in range(PARTS):
         p = f"{dst}/_incoming_{i:03d}.parquet"
         pq.write_table(t.slice(i * step, step), p)
+        # the file source takes the oldest files first: make arrival order explicit
+        os.utime(p, (start + i, start + i))
         parts.append(p)
     return parts
 
