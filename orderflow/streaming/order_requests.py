@@ -14,13 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators import pricing
-from orderflow.plans.order_changes import apply_order_batch
+from orderflow.plans.order_changes import apply_order_batch, with_totals
 from orderflow.sources.tables import read_table
 from orderflow.streaming.common import BatchLedger, read_stream, run_to_completion, with_trigger
 
-CARRIED = ("order_items", "shop_orders", "products")
-
-
 class OrderTables:
     """The shop tables as of the last committed micro-batch."""
 
@@ -45,8 +42,10 @@ class OrderTables:
         orders, lines, products = self.current(batch_id)
         res = apply_order_batch(requests, orders, lines, products, self.cards)
         base = f"{self.state_dir}/tables/batch_id={batch_id}"
-        for name in CARRIED:
-            res[name].write.mode("overwrite").parquet(f"{base}/{name}")
+        res["order_items"].write.mode("overwrite").parquet(f"{base}/order_items")
+        priced = self.spark.read.parquet(f"{base}/order_items")
+        with_totals(res["orders_before_totals"], priced).write.mode("overwrite").parquet(f"{base}/shop_orders")
+        res["products"].write.mode("overwrite").parquet(f"{base}/products")
         res["charges"].write.mode("overwrite").parquet(f"{self.state_dir}/charges/batch_id={batch_id}")
         res["outcome"].write.mode("overwrite").parquet(f"{self.state_dir}/outcome/batch_id={batch_id}")
         self.ledger.commit(batch_id)
