@@ -48,6 +48,7 @@ class OrderTables:
         res["products"].write.mode("overwrite").parquet(f"{base}/products")
         res["charges"].write.mode("overwrite").parquet(f"{self.state_dir}/charges/batch_id={batch_id}")
         res["outcome"].write.mode("overwrite").parquet(f"{self.state_dir}/outcome/batch_id={batch_id}")
+        res["stock_movements"].write.mode("overwrite").parquet(f"{self.state_dir}/stock_movements/batch_id={batch_id}")
         self.ledger.commit(batch_id)
 
 

@@ -49,3 +49,12 @@ def test_chained_days_see_previous_tables(spark, odd, scratch):
         assert outcome.count() == expected
         products = spark.read.parquet(f"{folder}/products.parquet")
         assert products.filter(F.col("cost_price").isNotNull() & ~F.col("cost_price").startswith("0x")).count() == 0
+
+
+def test_stock_ledger_reconciles_stock(spark, odd, scratch):
+    out = order_changes.run_apply_order_requests(spark, odd, f"{scratch}/run")
+    after = {r.product_id: r.quantity for r in spark.read.parquet(out["products"]).collect()}
+    before = {r.product_id: r.quantity for r in spark.read.parquet(f"{odd}/products.parquet").collect()}
+    moved = {r.product_id: r.s for r in order_changes.stock_ledger(spark, odd)
+             .groupBy("product_id").agg(F.sum("movement").alias("s")).collect()}
+    assert after == {p: before[p] + moved.get(p, 0) for p in before}
