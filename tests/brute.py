@@ -142,3 +142,51 @@ def shipment_charges(d):
             out[x.request_id] = (o, l4, amt, msg)
         cur[o] = s
     return out
+
+
+def _admit(cands, by_order, stock):
+    out = {}
+    for rid, o in sorted(cands):
+        ls = by_order.get(o, [])
+        short = any(p in stock and q is not None and stock[p] - max(q, 0) < 0 for p, q in ls)
+        unknown = any(p not in stock for p, q in ls)
+        nullq = any(q is None for p, q in ls)
+        reason = "insufficient_stock" if short else "unknown_product" if unknown else "null_quantity" if nullq else None
+        if reason is None:
+            for p, q in ls:
+                stock[p] -= max(q, 0)
+        out[rid] = reason
+    return out
+
+
+def set_order_status(d):
+    """request_id -> (applied, reason, new_status, charged), one request per order applied."""
+    st, _ = orders_state(d)
+    lines = clean_lines(d)
+    stock = {k: v.quantity for k, v in products(d).items()}
+    by_order = {}
+    for (o, p), q in lines.items():
+        by_order.setdefault(o, []).append((p, q))
+    reqs = [(x.request_id, rtrim(x.order_id), norm(x.status)) for x in requests(d, "set_status")]
+    reason, winner = {}, {}
+    for rid, o, s in reqs:
+        if o not in st:
+            reason[rid] = "not_found"
+        elif s not in STATUSES:
+            reason[rid] = "invalid_status"
+        elif o in winner:
+            reason[rid] = "conflict"
+        else:
+            reason[rid] = None
+            winner[o] = (rid, s)
+    placing = [(rid, o) for o, (rid, s) in winner.items() if s == "placed" and st[o] != "placed"]
+    reason.update({rid: r for rid, r in _admit(placing, by_order, stock).items()})
+    final = dict(st)
+    for o, (rid, s) in winner.items():
+        if reason[rid] is None:
+            final[o] = s
+    out = {}
+    for rid, o, s in reqs:
+        applied = reason[rid] is None
+        out[rid] = (applied, reason[rid], final.get(o), applied and s == "shipped" and st.get(o) != "shipped")
+    return out
