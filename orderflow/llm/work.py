@@ -1,0 +1,37 @@
+"""Intermediate tables of one run, in the cluster's shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderflow.session import new_run_dir
+
+
+class WorkTables:
+    """Writes intermediate tables as Parquet and reads them back.
+
+    A table that is written once is not computed again when a later step
+    needs it twice, and it outlives the executors that made it.  Only tables
+    that this object wrote are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = new_run_dir(spark, name)
+        self._made: dict[int, str] = {}
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{len(self._made)}"
+        self._made[len(self._made)] = path
+        df.write.parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        stored._work_path = path
+        return stored
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Removes tables that :meth:`keep` returned and that nothing will read again."""
+        for table in tables:
+            path = getattr(table, "_work_path", None)
+            if path in self._made.values():
+                where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                where.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(where, True)
