@@ -8,12 +8,14 @@ near copies at a cost linear in their size.  The groups found are then the
 columns of a token-group matrix: a group has the union of its members'
 shingles, the overlap of a set with that union bounds its overlap with every
 member, and only groups whose bound reaches the threshold are opened and
-compared member by member.
+compared member by member.  Before sets are fetched, small sketches rule out
+most pairs that differ too much.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,15 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.components import connected_components
 from orderflow.llm.hashing import mix, shingle_sets
-from orderflow.llm.work import WorkTables
+from orderflow.llm.work import WorkTables, broadcast_if_small
 
 FREQUENT_SHARE = 2000
 """A shingle counts as frequent from one in so many texts on.  So there are at
 most this many times the mean set size of them, at any size of the corpus."""
 
+SKETCH_BITS = 1024
+"""Size of a set's sketch: for each part of the hash space, whether it has an odd number of shingles."""
+
 GROUP_SIZE = 64
 """Members whose shingles make up one union; larger groups have several."""
 
@@ -74,16 +79,18 @@ def _prefix(shingles: np.ndarray, n: int, frequent: np.ndarray, counts: np.ndarr
 def _summaries(batches: Iterator[pa.RecordBatch], words: int, threshold: int,
                frequent: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, first, second, prefixes = [], [], [], []
+        sizes, first, second, prefixes, sketches = [], [], [], [], []
         for s in shingle_sets(batch["text"], words):
             sizes.append(len(s))
             first.append(int(s.sum()) if len(s) else 0)
             second.append(int(mix(s).sum()) if len(s) else 0)
+            odd = np.bincount((s >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS) & 1
+            sketches.append(np.packbits(odd.astype(np.uint8)).view(np.uint64))
             prefixes.append(_prefix(s, len(s) + 1 + -len(s) * threshold // 100 if len(s) else 0, frequent, counts))
         yield pa.RecordBatch.from_arrays(
             [batch["id"], pa.array(sizes, pa.int64()), np.array(first, np.uint64).view(np.int64),
-             np.array(second, np.uint64).view(np.int64), _arrow_lists(prefixes)],
-            names=["id", "n", "sum", "mixed", "prefix"])
+             np.array(second, np.uint64).view(np.int64), _arrow_lists(prefixes), _arrow_lists(sketches)],
+            names=["id", "n", "sum", "mixed", "prefix", "sketch"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -101,6 +108,14 @@ def _overlap(a: str, b: str) -> Column:
     return F.size(F.array_intersect(a, b)).cast("long")
 
 
+def _plausible(pairs: DataFrame, summaries: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) but for those whose sketches differ in more bits than similar sets can."""
+    of = lambda side: summaries.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"of_{side}"))
+    apart = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    most = F.col("n_a") + F.col("n_b") - 2 * _least_overlap(F.col("n_a"), F.col("n_b"), threshold)
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(apart <= most).select("a", "b").distinct()
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
@@ -129,10 +144,12 @@ def similar_texts(documents: DataFrame, work: WorkTables, words: int = 5, thresh
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     frequent, counts = frequent_shingles(texts, words)
     summaries = work.keep(texts.mapInArrow(lambda b: _summaries(b, words, threshold, frequent, counts),
-                                           "id long, n long, sum long, mixed long, prefix array<long>"))
+                                           "id long, n long, sum long, mixed long, prefix array<long>, sketch array<long>"))
     equal = ["n", "sum", "mixed"]
     copies = summaries.where("n > 0 and id is not null").groupBy(*equal).agg(F.min("id").alias("same"))
-    different = summaries.join(copies.select(F.col("same").alias("id")), "id", "left_semi")
+    copies = work.keep(copies)
+    different = summaries.join(broadcast_if_small(copies.select(F.col("same").alias("id"))), "id", "left_semi")
+    sketches = different.select("id", "n", "sketch")
 
     # texts that share a shingle of their prefixes; rest is what is left of a set from that shingle on
     entries = (different.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
@@ -141,14 +158,15 @@ def similar_texts(documents: DataFrame, work: WorkTables, words: int = 5, thresh
                .where("texts > 1").select("shingle", "centre"))
     shared = work.keep(entries.join(centres, "shingle"))
     centre = F.col("centre")
-    pairs = work.keep(
+    tried = work.keep(
         shared.where(F.col("id") != centre["id"])
         .where(F.least("rest", centre["rest"]) >= _least_overlap(F.col("n"), centre["n"], threshold))
         .select(F.least("id", centre["id"]).alias("a"), F.greatest("id", centre["id"]).alias("b")).distinct())
+    pairs = work.keep(_plausible(tried, sketches, threshold))
     shared = shared.drop("centre")
 
     def sets_of(ids: DataFrame) -> DataFrame:
-        return work.keep(texts.join(ids, "id", "left_semi").mapInArrow(lambda b: _full_sets(b, words),
+        return work.keep(texts.join(broadcast_if_small(work.keep(ids)), "id", "left_semi").mapInArrow(lambda b: _full_sets(b, words),
                                                                        "id long, shingles array<long>"))
 
     sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
@@ -171,16 +189,18 @@ def similar_texts(documents: DataFrame, work: WorkTables, words: int = 5, thresh
                .where(F.struct("own_size", "own") < F.struct("size", "component"))
                .where(F.least("rest", "most") >= _least_overlap(F.col("n"), F.col("least"), threshold))
                .groupBy("query", "n", "component", "part", "size").agg(F.min("least").alias("least"), F.min("member").alias("member")))
-    # a group of one that was a centre before has been compared with this text already
-    tried = pairs.select(F.col("a").alias("low"), F.col("b").alias("high"))
-    bounded = work.keep(
-        bounded.withColumns({"low": F.when(F.col("size") == 1, F.least("query", "member")), "high": F.greatest("query", "member")})
-        .join(tried, ["low", "high"], "left_anti").drop("low", "high"))
-    if bounded.isEmpty():
-        connected = groups
-    else:
-        connected = connected_components(
-            links.unionByName(_open_groups(bounded, placed, members, sets_of, work, threshold)), work)
+    bounded = work.keep(bounded)
+    # groups of one text need no union; those that were a centre before have been compared with this text already
+    single = (bounded.where("size = 1").select(F.least("query", "member").alias("a"), F.greatest("query", "member").alias("b"))
+              .join(tried, ["a", "b"], "left_anti"))
+    single = work.keep(_plausible(single, sketches, threshold))
+    larger = bounded.where("size > 1")
+    more = []
+    if not single.isEmpty():
+        more.append(_linked(single, sets_of(single.select(F.explode(F.array("a", "b")).alias("id")).distinct()), threshold))
+    if not larger.isEmpty():
+        more.append(_open_groups(larger, members, sets_of, work, threshold))
+    connected = connected_components(reduce(DataFrame.unionByName, more, links), work) if more else groups
 
     same = copies.join(connected.select(F.col("id").alias("same"), "component"), "same", "left")
     alone = F.when(F.col("id").isNotNull(), F.coalesce("component", "same", "id"))
@@ -190,13 +210,11 @@ def similar_texts(documents: DataFrame, work: WorkTables, words: int = 5, thresh
     return found.drop("component_id").join(by_id, "id", "left").withColumnRenamed("id", id_column)
 
 
-def _open_groups(bounded: DataFrame, placed: DataFrame, members: DataFrame, sets_of, work: WorkTables,
+def _open_groups(bounded: DataFrame, members: DataFrame, sets_of, work: WorkTables,
                  threshold: int) -> DataFrame:
     """Links between texts and members of other groups whose union of shingles overlaps them enough."""
     wanted = bounded.select("component", "part").distinct()
-    single = placed.where("size = 1").select("id", "component", "part")
-    inside = work.keep(members.select("id", "component", "part").unionByName(single).distinct()
-                       .join(wanted, ["component", "part"], "left_semi"))
+    inside = work.keep(members.select("id", "component", "part").join(wanted, ["component", "part"], "left_semi"))
     sets = sets_of(inside.select("id").union(bounded.select("query")).distinct())
     unions = (inside.join(sets, "id").groupBy("component", "part")
               .agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union")))

@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.session import new_run_dir
 
 
+BROADCAST_ROWS = 1_000_000
+"""Tables of a few numbers a row are sent to every executor up to this size (about 16 MB)."""
+
+
+def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Marks a stored table for a broadcast join if it has at most so many rows.
+
+    This spares the other side, often whole texts, a shuffle.  Larger tables
+    are joined by a shuffle of both sides.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 class WorkTables:
     """Writes intermediate tables as Parquet and reads them back.
 
