@@ -7,6 +7,8 @@ or only the counts, without touching the rest.
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.hashing import text_pieces
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 700_000
 """Encoded words that one Python worker remembers before it starts afresh."""
 
 LAYOUT = {
@@ -32,8 +34,16 @@ LAYOUT = {
 SCHEMA = "doc_id long, n_tokens long, part int, before long, ids array<int>"
 
 
+_FINAL_MARK = re.compile(rb"(?<=[A-Za-z])[.,](?=[\x20\x09-\x0D]|$)")
+_PLAIN = re.compile(rb"[a-z]+")
+
+
 class WordTokenizer:
-    """Encodes texts word by word with a tokenizer whose tokens never span white space."""
+    """Encodes texts word by word, each distinct word once.
+
+    This needs a tokenizer that lower-cases, and whose tokens span neither
+    white space nor a letter and a punctuation mark.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -42,16 +52,27 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.cached: dict[bytes, bytes] = {}
 
+    def _ids(self, words: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
+        """The ids of every word; words of a-z alone need no normalisation or splitting."""
+        other = []
+        for word in words:
+            if _PLAIN.fullmatch(word):
+                yield word, [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+            else:
+                other.append(word)
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in other], add_special_tokens=False)
+        yield from zip(other, (e.ids for e in found))
+
     def encode(self, column: pa.Array) -> Iterator[bytes]:
         """The ids of each text, packed as little-endian 32-bit integers."""
         for _, _, data, starts in text_pieces(column):
             joined, starts = data.tobytes(), starts.tolist()
-            texts = [joined[a:b].split() for a, b in zip(starts, starts[1:])]
+            texts = [joined[a:b] for a, b in zip(starts, starts[1:])]
+            texts = [_FINAL_MARK.sub(rb" \g<0>", t.lower() if t.isascii() else t).split() for t in texts]
             if len(self.cached) > CACHED_WORDS:
                 self.cached.clear()
             new = list(set().union(*texts).difference(self.cached))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.cached.update((w, np.array(e.ids, "<i4").tobytes()) for w, e in zip(new, found))
+            self.cached.update((word, struct.pack(f"<{len(ids)}i", *ids)) for word, ids in self._ids(new))
             for words in texts:
                 yield b"".join(map(self.cached.__getitem__, words))
 
