@@ -41,17 +41,3 @@ def parse_shop_date(x: str | Column) -> Column:
     s = c(x)
     return (F.when(s.rlike(ISO_DATE), F.try_to_date(s, "y-M-d"))
              .when(s.rlike(US_DATE), F.try_to_date(s, "M/d/y")))
-
-
-def parse_decimal(x: str | Column, precision: int, scale: int, pattern: str = PLAIN_NUMBER) -> Column:
-    """Trimmed text that is a plain decimal number, as ``decimal(p, s)``.
-
-    Anything else (empty, ``n/a``, thousands separators, percent signs) gives
-    null, as does a value too large for the type.
-    """
-    s = F.trim(c(x))
-    return F.when(s.rlike(pattern), s.try_cast(f"decimal({precision},{scale})"))
-
-
-def is_plain_number(x: str | Column, pattern: str = PLAIN_NUMBER) -> Column:
-    return F.trim(c(x)).rlike(pattern)

@@ -49,12 +49,13 @@ def update_own_profile(requests: DataFrame, customers: DataFrame, key: bytes) ->
         ("missing_value", required_null)))
     r = mark_applied(resolve_conflicts(r, ["user_id"]))
     r = r.withColumns({f"new_{f}": F.when(_assigned(f), F.col(f)).otherwise(F.col(f"cur_{f}")) for f in PROFILE_FIELDS})
-    new_password = F.when(_assigned("password"), encrypt_text(F.col("password"), key)).otherwise(F.col("cur_password"))
-    changed = r.filter("applied").select("user_id", *[F.col(f"new_{f}").alias(f) for f in PROFILE_FIELDS
-                                                      if f != "password"], new_password.alias("password"))
-    base = customers.withColumn("user_id", id_key("user_id"))
-    new_customers = base.join(changed.select("user_id"), "user_id", "left_anti") \
-                        .unionByName(changed.select(*base.columns))
+    supplied = {f: F.col(f) for f in PROFILE_FIELDS} | {"password": encrypt_text(F.col("password"), key)}
+    edits = r.filter("applied").select("user_id", *[F.when(_assigned(f), F.struct(v.alias("value"))).alias(f"_new_{f}")
+                                                    for f, v in supplied.items()])
+    # every stored row of the user gets the assigned fields and keeps its others
+    new_customers = (customers.withColumn("user_id", id_key("user_id")).join(edits, "user_id", "left")
+                     .withColumns({f: F.when(F.col(f"_new_{f}").isNotNull(), F.col(f"_new_{f}.value")).otherwise(F.col(f))
+                                   for f in PROFILE_FIELDS}).select(*customers.columns))
     res = r.select("request_id", "applied", "reason",
                    *[F.when(F.col("applied"), F.col(f"new_{f}")).alias(f) for f in PROFILE_FIELDS if f != "password"])
     return {"results": res, "customers": new_customers}
@@ -86,11 +87,6 @@ def insert_own_cards(requests: DataFrame, customers: DataFrame, cards: DataFrame
     return {"results": res, "cards": cards.select(*CARD_COLUMNS).unionByName(new_rows)}
 
 
-def _ownership(cards: DataFrame) -> DataFrame:
-    c = _cards(cards)
-    return c.groupBy("card_id").agg(F.collect_set("owner_id").alias("_owners"))
-
-
 def update_own_cards(requests: DataFrame, cards: DataFrame) -> dict:
     """Applies assigned holder name and billing address to the caller's own card rows.
 

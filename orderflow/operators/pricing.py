@@ -46,14 +46,6 @@ def clean_lines(items: DataFrame) -> DataFrame:
     return g.filter("single").drop("single")
 
 
-def conflicting_line_keys(items: DataFrame) -> DataFrame:
-    """(order_id, product_id) pairs held by more than one distinct trimmed row."""
-    t = trimmed_items(items)
-    g = t.groupBy("order_id", "product_id").agg(
-        (_all_equal("paid_price") & _all_equal("quantity")).alias("single"))
-    return g.filter(~F.col("single")).drop("single")
-
-
 def catalog_prices(products: DataFrame) -> DataFrame:
     return products.select("product_id", "sales_price", "discount")
 

@@ -46,10 +46,6 @@ def mark_applied(df: DataFrame, reason: str = "reason") -> DataFrame:
     return df.withColumn("applied", F.col(reason).isNull())
 
 
-def rejected(df: DataFrame, reason: str = "reason") -> DataFrame:
-    return df.filter(F.col(reason).isNotNull())
-
-
 def resubmitted(requests: DataFrame, content: list[str]) -> DataFrame:
     """Requests whose content repeats an earlier request_id's.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.operators import access
 from orderflow.plans.io import check_output_dir, write_table
@@ -33,6 +34,19 @@ def authorize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, "access_rules"))
 
 
+def screen_requests(spark: SparkSession, tables_dir: str, requests: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Splits a batch by its callers' rights: the requests to apply, and an outcome row for each refused one.
+
+    Requests of an unknown kind need no right here; the batch rejects them.
+    """
+    needed = access.needed_rights(requests, table).where("object_name is not null")
+    refused = (access.authorize(needed, read_table(spark, tables_dir, "role_members"), read_table(spark, tables_dir, "access_rules"))
+               .where("not allowed").select("request_id").distinct())
+    outcome = (requests.dropDuplicates(["request_id"]).join(refused, "request_id", "left_semi")
+               .select("request_id", "action", F.lit(False).alias("applied"), F.lit("not_allowed").alias("reason")))
+    return requests.join(refused, "request_id", "left_anti"), outcome
+
+
 def read_as(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every principal and readable object: may it read it, and how many rows it would see."""
     tables = {t: read_table(spark, tables_dir, t)

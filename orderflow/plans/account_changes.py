@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.crypto import check_key, hide_keys_in_plans, one_off_key
 from orderflow.operators import account_changes as ac
-from orderflow.operators.protection import encrypt_columns
+from orderflow.operators.protection import decrypt_columns, encrypt_columns
 from orderflow.plans.io import check_output_dir, write_table
 from orderflow.session import cut_lineage
 from orderflow.sources.tables import read_table
@@ -52,7 +52,8 @@ def apply_account_batch(requests: DataFrame, customers: DataFrame, cards: DataFr
     passwords and numbers are encrypted under ``key``.  Returns customers,
     cards and the outcome (request_id, action, applied, reason)."""
     k = check_key(key)
-    req = cut_lineage(requests.dropDuplicates(["request_id"]))
+    secrets = ["password", "card_number"]  # stored as ciphertext only
+    req = decrypt_columns(cut_lineage(encrypt_columns(requests.dropDuplicates(["request_id"]), secrets, k)), secrets, k)
     prof = ac.update_own_profile(req, customers, k)
     new_customers = cut_lineage(prof["customers"])
     added = ac.insert_own_cards(req, new_customers, cards, k)

@@ -41,7 +41,7 @@ def _initial(spark: SparkSession, tables_dir: str, key: bytes) -> dict[str, Data
         "products": protection.encrypt_columns(read_table(spark, tables_dir, "products"), ["cost_price"], key),
         "shop_orders": read_table(spark, tables_dir, "shop_orders"),
         "order_items": pricing.clean_lines(read_table(spark, tables_dir, "order_items"))
-                              .select("order_id", "product_id", "quantity"),
+                              .select("order_id", "product_id", "quantity", "supplied_paid_price"),
     }
 
 
@@ -68,7 +68,7 @@ def apply_day(spark: SparkSession, tables_dir: str, tables: dict[str, DataFrame]
         "cards": accounts["cards"],
         "products": protection.encrypt_columns(orders["products"], ["cost_price"], key),
         "shop_orders": orders["shop_orders"],
-        "order_items": orders["order_items"].select("order_id", "product_id", "quantity"),
+        "order_items": orders["order_items"].withColumnRenamed("paid_price", "supplied_paid_price"),
         "outcome": outcome,
         "charges": orders["charges"],
         "audit": cat["audit"],

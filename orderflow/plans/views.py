@@ -23,8 +23,9 @@ def own_customer_view(spark: SparkSession, tables_dir: str, principal: str | Non
 
 def own_cards_masked(spark: SparkSession, tables_dir: str, principal: str | None = None) -> DataFrame:
     """The caller's cards with masked numbers (the stored numbers here are clear text)."""
-    p = principal if principal is not None else _default_principal(spark, tables_dir)
-    return views.own_cards_masked(read_table(spark, tables_dir, "cards"), p)
+    cards = read_table(spark, tables_dir, "cards")
+    p = principal if principal is not None else cards.select(F.min(F.rtrim("owner_id"))).scalar()
+    return views.own_cards_masked(cards, p)
 
 
 def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,9 +51,6 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
                             ("effect", S)),
 }
 
-# Tables that are each a bounded policy or catalog: they do not grow with
-# order or log volume, so joins may broadcast them.
-FIXED_SIZE_TABLES = frozenset({"access_rules"})
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -90,20 +91,24 @@ class BatchLedger:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark, self.root = spark, f"{state_dir.rstrip('/')}/commits"
 
-    def _marker(self, batch_id: int) -> DataFrame | None:
+    def _read(self, path: str) -> DataFrame | None:
+        """The markers in a folder, or None if nothing was written there; other errors stop the job."""
         try:
-            return self.spark.read.parquet(f"{self.root}/batch_id={batch_id}")
-        except Exception:
+            return self.spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
+    def _marker(self, batch_id: int) -> DataFrame | None:
+        return self._read(f"{self.root}/batch_id={batch_id}")
+
     def is_committed(self, batch_id: int) -> bool:
         return self._marker(batch_id) is not None
 
     def committed_ids(self) -> list[int]:
-        try:
-            return sorted(r.batch_id for r in self.spark.read.parquet(self.root).select("batch_id").collect())
-        except Exception:
-            return []
+        markers = self._read(self.root)
+        return sorted(r.batch_id for r in markers.select("batch_id").collect()) if markers else []
 
     def latest_before(self, batch_id: int) -> tuple[int, dict] | None:
         """(id, extra values) of the newest committed batch before ``batch_id``."""

@@ -11,13 +11,16 @@ so nothing is applied twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators import pricing
+from orderflow.plans.access import screen_requests
 from orderflow.plans.order_changes import apply_order_batch, with_totals
 from orderflow.sources.tables import read_table
 from orderflow.streaming.common import BatchLedger, read_stream, run_to_completion, with_trigger
 
+
 class OrderTables:
     """The shop tables as of the last committed micro-batch."""
 
@@ -34,20 +37,24 @@ class OrderTables:
                     read_table(self.spark, self.tables_dir, "products"))
         base = f"{self.state_dir}/tables/batch_id={prev[0]}"
         read = self.spark.read.parquet
-        return (read(f"{base}/shop_orders"), read(f"{base}/order_items").drop("paid_price"), read(f"{base}/products"))
+        return (read(f"{base}/shop_orders"), read(f"{base}/order_items").withColumnRenamed("paid_price", "supplied_paid_price"), read(f"{base}/products"))
 
     def apply(self, requests: DataFrame, batch_id: int) -> None:
         if self.ledger.is_committed(batch_id):
             return
         orders, lines, products = self.current(batch_id)
-        res = apply_order_batch(requests, orders, lines, products, self.cards)
+        if self.ledger.latest_before(batch_id):  # a request that an earlier micro-batch decided may arrive again
+            decided = self.spark.read.parquet(f"{self.state_dir}/outcome").where(F.col("batch_id") < batch_id)
+            requests = requests.join(decided.select("request_id"), "request_id", "left_anti")
+        allowed, refused = screen_requests(self.spark, self.tables_dir, requests, "order_requests")
+        res = apply_order_batch(allowed, orders, lines, products, self.cards)
         base = f"{self.state_dir}/tables/batch_id={batch_id}"
         res["order_items"].write.mode("overwrite").parquet(f"{base}/order_items")
         priced = self.spark.read.parquet(f"{base}/order_items")
         with_totals(res["orders_before_totals"], priced).write.mode("overwrite").parquet(f"{base}/shop_orders")
         res["products"].write.mode("overwrite").parquet(f"{base}/products")
         res["charges"].write.mode("overwrite").parquet(f"{self.state_dir}/charges/batch_id={batch_id}")
-        res["outcome"].write.mode("overwrite").parquet(f"{self.state_dir}/outcome/batch_id={batch_id}")
+        res["outcome"].unionByName(refused).write.mode("overwrite").parquet(f"{self.state_dir}/outcome/batch_id={batch_id}")
         res["stock_movements"].write.mode("overwrite").parquet(f"{self.state_dir}/stock_movements/batch_id={batch_id}")
         self.ledger.commit(batch_id)
 

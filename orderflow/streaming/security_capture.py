@@ -1,11 +1,10 @@
 """Continuous capture of login, logout and permission records into date-partitioned log files.
 
-Copies of a record (the same event_id read twice) are dropped with state
-that is bounded by *write order*, not event time: the watermark runs on the
-event_id sequence, so a record whose event_time is days old is still kept,
-while a copy read again after the bound is late by construction and is
-dropped.  The file sink's commit log makes the output exactly-once across
-restarts.
+Copies of a record (the same event_id read twice) are dropped however far
+apart they arrive, and a first copy is kept however late its file comes.  For
+this the state holds every captured event_id, eight bytes each; on a busy log
+run the stream with the RocksDB state store, which keeps it on disk.  The
+file sink's commit log makes the output exactly-once across restarts.
 """
 
 from __future__ import annotations
@@ -20,25 +19,26 @@ CAPTURED_ACTIONS = ("LGIS", "LGO", "LGIF", "G", "R", "D")
 CAPTURED_COLUMNS = ("event_id", "event_time", "event_date", "action_id", "succeeded", "server_principal_name",
                     "database_principal_name", "target_database_principal_name", "object_name", "statement",
                     "audit_file", "audit_file_offset")
-# how many later records may pass before a copy of a record is no longer recognised by state
-COPY_HORIZON_RECORDS = 10_000_000
+WRITERS_PER_DAY = 8
+"""Tasks that share the records of one date in a micro-batch."""
 
+SECONDS_PER_DAY = 86_400
 
-def captured_events(stream: DataFrame, copy_horizon: int = COPY_HORIZON_RECORDS) -> DataFrame:
-    kept = stream.filter(F.col("action_id").isin(*CAPTURED_ACTIONS))
-    deduped = (kept.withColumn("_written", F.timestamp_seconds(F.col("event_id")))
-                   .withWatermark("_written", f"{copy_horizon} seconds")
-                   .dropDuplicatesWithinWatermark(["event_id"]))
-    return deduped.withColumn("event_date", F.to_date("event_time")).select(*CAPTURED_COLUMNS)
+
+def captured_events(stream: DataFrame) -> DataFrame:
+    """First copies of the captured kinds of records, with the UTC date of event_time in any session."""
+    utc_date = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("event_time") / SECONDS_PER_DAY).cast("int"))
+    return (stream.filter(F.col("action_id").isin(*CAPTURED_ACTIONS)).dropDuplicates(["event_id"])
+                  .withColumn("event_date", utc_date).select(*CAPTURED_COLUMNS))
 
 
 def start_capture(spark: SparkSession, tables_dir: str, sink: str, checkpoint: str,
                   trigger: str | None = "1 second", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Starts the capture; ``trigger=None`` processes what is available and stops."""
     df = captured_events(read_stream(spark, tables_dir, "audit_events", max_files_per_trigger))
-    # one writer per date and micro-batch: a batch spanning many dates would
-    # otherwise leave a small file per date in every task
-    df = df.repartition("event_date")
+    # a few writers per date: without this every task would leave a small file
+    # for every date, and with one writer a busy day would wait for one task
+    df = df.repartition("event_date", F.pmod(F.col("event_id"), F.lit(WRITERS_PER_DAY)))
     w = (df.writeStream.format("parquet").outputMode("append").partitionBy("event_date")
            .option("path", sink).option("checkpointLocation", checkpoint))
     return with_trigger(w, trigger).start()

@@ -1,10 +1,14 @@
 """Whole request batches: streaming and day-by-day application."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from orderflow.functions.crypto import one_off_key
-from orderflow.plans import chained, order_changes
+from orderflow.operators import account_changes as account_ops
+from orderflow.operators import pricing
+from orderflow.plans import access, account_changes, catalog_changes, chained, order_changes
 from orderflow.streaming import order_requests as stream_apply
 from orderflow.streaming.common import BatchLedger
 
@@ -28,6 +32,61 @@ def test_replayed_micro_batch_is_not_applied_twice(spark, odd, scratch):
     assert BatchLedger(spark, f"{scratch}/state").committed_ids() == [0]
 
 
+def test_request_repeated_in_a_later_micro_batch_is_decided_once(spark, odd, scratch):
+    tables = stream_apply.OrderTables(spark, odd, f"{scratch}/state")
+    reqs = spark.read.parquet(f"{odd}/order_requests.parquet").where("action = 'set_status'")
+    tables.apply(reqs, 0)
+    first = _rows(stream_apply.outcome_so_far(spark, f"{scratch}/state"))
+    charges = spark.read.parquet(f"{scratch}/state/charges").count()
+    tables.apply(reqs, 1)
+    assert _rows(stream_apply.outcome_so_far(spark, f"{scratch}/state")) == first
+    assert spark.read.parquet(f"{scratch}/state/charges").count() == charges
+
+
+def test_requests_without_the_right_are_never_applied(spark, sf001):
+    denied = {(r.source_table, r.request_id) for r in access.authorize_requests(spark, sf001).where("not allowed").collect()}
+    for table, outcome in (("order_requests", order_changes.apply_order_requests(spark, sf001)),
+                           ("product_requests", catalog_changes.apply_product_requests_outcome(spark, sf001))):
+        refused = [r for r in outcome.collect() if (table, r.request_id) in denied]
+        assert refused and not any(r.applied for r in refused) and all(r.reason for r in refused)
+
+
+def test_batch_without_removals_keeps_orders_and_prices(spark, sf001):
+    req, orders, lines, products = order_changes._inputs(spark, sf001)
+    stored = pricing.price_lines(lines, products).drop("supplied_paid_price")
+    dearer = products.withColumn("sales_price", (F.col("sales_price") * 2).cast("decimal(10,2)"))
+    cards = spark.read.parquet(f"{sf001}/cards.parquet")
+    res = order_changes.apply_order_batch(req.limit(0), orders, stored.withColumnRenamed("paid_price", "supplied_paid_price"), dearer, cards)
+    columns = ["order_id", "product_id", "quantity", "paid_price"]
+    old, new = stored.select(columns).where("paid_price is not null"), res["order_items"].select(columns)
+    assert old.exceptAll(new).isEmpty()
+    added = order_changes.apply_order_batch(req.where("action = 'add_item'"), orders, lines, products, cards)
+    assert added["shop_orders"].select("order_id").distinct().count() == pricing.order_keys(orders).count()
+
+
+def test_no_secret_is_stored_in_clear(spark, odd, scratch):
+    before = spark.conf.get("spark.checkpoint.dir")
+    spark.sparkContext.setCheckpointDir(scratch)
+    try:
+        catalog_changes.apply_product_requests_outcome(spark, odd).collect()
+        account_changes.apply_account_requests(spark, odd).collect()
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+    stored = b"".join(p.read_bytes() for p in Path(scratch).rglob("part-*"))
+    table = pq.read_table(f"{odd}/account_requests.parquet", columns=["password", "card_number"]).to_pydict()
+    secrets = {s for column in table.values() for s in column if s and len(s) >= 8}
+    assert stored and secrets and not [s for s in secrets if s.encode() in stored]
+
+
+def test_profile_edit_keeps_every_row_of_the_user(spark):
+    rows = [("u", "a@x", "pw", "Ann", "Lee", "old", "1"), ("u", "b@x", "pw", "Ann", "Lee", "old", "2")]
+    customers = spark.createDataFrame(rows, "user_id string, email string, password string, first_name string, last_name string, address string, phone string")
+    request = customers.limit(1).selectExpr("1L as request_id", "'u' as principal", "'update_profile' as action", "user_id", "email", "password",
+                                            "first_name", "last_name", "'new' as address", "phone", "array('address') as assigned")
+    after = account_ops.update_own_profile(request, customers, one_off_key())["customers"].collect()
+    assert sorted((r.email, r.address, r.phone) for r in after) == [("a@x", "new", "1"), ("b@x", "new", "2")]
+
+
 def test_every_request_gets_one_outcome(spark, odd):
     out = order_changes.apply_order_requests(spark, odd)
     n = pq.read_table(f"{odd}/order_requests.parquet").column("request_id").unique()

@@ -1,7 +1,4 @@
-"""A hand-made shop of ten products and eighteen orders with known totals.
-
-Names, cards and addresses are left out; only the numbers matter here.
-"""
+"""A small invented shop with totals worked out by hand, and stock admission against a sequential version."""
 
 import decimal
 
@@ -16,42 +13,18 @@ D = decimal.Decimal
 
 # product id, stock, cost, sales price, discount, expected unit price
 PRODUCTS = [
-    ("AN-74", 493, "47.79", "95.35", "0.10", "85.82"),
-    ("AT-63", 531, "9.81", "42.73", "0.10", "38.46"),
-    ("AV-03", 784, "13.85", "18.87", "0.05", "17.93"),
-    ("FI-72", 567, "41.4", "74.98", "0.20", "59.98"),
-    ("FJ-31", 638, "19.99", "63.91", "0.05", "60.71"),
-    ("MG-18", 840, "22.44", "50.07", "0.20", "40.06"),
-    ("MW-01", 513, "30.01", "65.86", "0.10", "59.27"),
-    ("MW-27", 755, "46.22", "83.54", "0.20", "66.83"),
-    ("UP-24", 743, "7.33", "79.76", "0.10", "71.78"),
-    ("WU-42", 589, "69.52", "130.01", "0.10", "117.01"),
+    ("tea", 40, "1.00", "10.00", "0.25", "7.50"),
+    ("cup", 15, "2.00", "9.99", "0.50", "5.00"),
+    ("pot", 3, "11", "30.10", "0.05", "28.60"),
+    ("tray", 0, "4.5", "12.34", "0.10", "11.11"),
 ]
 
 # order id, status, lines as (product, quantity), expected total
 ORDERS = [
-    ("2026260", "ready to ship", [("AN-74", 9)], "772.38"),
-    ("0367501", "shipped", [("FJ-31", 6), ("MG-18", 4), ("MW-01", 8), ("MW-27", 2), ("UP-24", 4), ("WU-42", 4)],
-     "1887.48"),
-    ("0270223", "placed", [("AN-74", 9), ("AT-63", 2), ("AV-03", 3), ("FI-72", 5), ("FJ-31", 1), ("MG-18", 9),
-                           ("MW-01", 9)], "2157.67"),
-    ("4979937", "placed", [("FI-72", 3), ("FJ-31", 3), ("MG-18", 3), ("MW-01", 3), ("MW-27", 3), ("UP-24", 3)],
-     "1075.89"),
-    ("7929138", "shipped", [("AN-74", 6), ("AT-63", 6), ("AV-03", 6), ("FI-72", 6)], "1213.14"),
-    ("0788438", "placed", [("FI-72", 6), ("FJ-31", 4), ("MG-18", 8)], "923.20"),
-    ("5262330", "ready to ship", [("MW-01", 9), ("MW-27", 2)], "667.09"),
-    ("0314338", "shipped", [("FI-72", 3), ("FJ-31", 1)], "240.65"),
-    ("5404055", "placed", [("FI-72", 9), ("FJ-31", 6), ("MG-18", 4)], "1064.32"),
-    ("9651880", "ready to ship", [("MW-01", 8), ("MW-27", 2)], "607.82"),
-    ("7296835", "shipped", [("AT-63", 3), ("AV-03", 1)], "133.31"),
-    ("2938448", "placed", [("AV-03", 6)], "107.58"),
-    ("9102700", "shipped", [("AN-74", 1), ("AT-63", 4), ("AV-03", 4)], "311.38"),
-    ("0782901", "in preparation", [("AV-03", 7), ("FI-72", 7), ("FJ-31", 1)], "606.08"),
-    ("2783860", "placed", [("AV-03", 5), ("FI-72", 9), ("FJ-31", 9), ("MG-18 ", 8), ("MW-01", 3), ("MW-27", 5)],
-     "2008.30"),
-    ("5636311", "ready to ship", [("MW-27", 8), ("UP-24", 4), ("WU-42", 1)], "938.77"),
-    ("9346846", "in preparation", [("WU-42", 9)], "1053.09"),
-    ("6427939", "shipped", [("FJ-31", 6), ("MG-18", 5), ("MW-27", 3)], "765.05"),
+    ("001", "placed", [("tea", 2), ("cup", 3)], "30.00"),
+    ("002", "shipped", [("pot", 1)], "28.60"),
+    ("003", "in preparation", [("tray", 10), ("pot ", 2), ("tea", 1)], "175.80"),
+    ("004", "ready to ship", [("cup", 1)], "5.00"),
 ]
 
 
@@ -81,7 +54,7 @@ def test_order_totals_and_their_sum(shop):
     totals = pricing.order_totals(orders, pricing.price_lines(pricing.clean_lines(items), products))
     got = {r.order_id: r.total_amount for r in totals.collect()}
     assert got == {o: D(t) for o, _, _, t in ORDERS}
-    assert sum(got.values()) == D("16533.20")
+    assert sum(got.values()) == D("239.40")
 
 
 def test_results_do_not_depend_on_partition_count(spark, shop):

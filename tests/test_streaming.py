@@ -60,6 +60,22 @@ def test_capture_survives_restart(spark, request, which, scratch):
                 load_sql("streaming/captured_events.sql"))
 
 
+def test_capture_keeps_old_records_that_arrive_last(spark, scratch):
+    columns = "event_time timestamp, succeeded boolean, session_id int, server_principal_name string, database_principal_name string, " \
+              "target_database_principal_name string, object_name string, statement string, transaction_id long, client_ip string, " \
+              "audit_file string, audit_file_offset long"
+    nulls = [f"cast(null as {c.split()[1]}) as {c.split()[0]}" for c in columns.split(", ")[1:]]
+    for first in (10**12, 10**9, 0):  # newest first, then a repeat
+        rows = spark.range(first, first + 100).unionAll(spark.range(10**12, 10**12 + 5))
+        rows.selectExpr("id as event_id", "timestamp'2025-03-01 23:30:00+00:00' as event_time", "'LGIS' as action_id", *nulls).coalesce(1) \
+            .write.mode("append").parquet(f"{scratch}/tables/audit_events.parquet")
+        common.run_to_completion(security_capture.start_capture(spark, f"{scratch}/tables", f"{scratch}/log", f"{scratch}/ck", trigger=None))
+    captured = security_capture.read_captured(spark, f"{scratch}/log")
+    assert captured.count() == captured.select("event_id").distinct().count() == 300
+    assert [str(r.event_date) for r in captured.select("event_date").distinct().collect()] == ["2025-03-01"]
+    assert len(captured.inputFiles()) > 3  # a busy day has several writers
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_sessions_survive_restart_and_late_records(spark, request, which, scratch):
     src = request.getfixturevalue(which)
