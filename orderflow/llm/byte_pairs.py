@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.hashing import text_pieces
 
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 """Merged pieces that one Python worker remembers before it starts afresh."""
 
+BATCH_ROWS = 500
+"""Rows that are encoded or decoded at a time, which bounds what a worker holds besides one long text."""
+
 NO_MERGE = 1 << 30
 
 # classes of code points; SHORT and LONG are apostrophes that open 's 't 'm 'd and 're 've 'll
@@ -237,6 +240,12 @@ def vocabulary(rank_file: bytes) -> Vocabulary:
     return Vocabulary(rank_file)
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -257,7 +266,7 @@ def encode_texts(documents: DataFrame, rank_path: str, text_column: str = "text"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(ranks)
-        for batch in batches:
+        for batch in _small(batches):
             ids = list(words.encode(batch.column(at)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(ids, pa.binary()), pa.array(map(words.offsets, ids), pa.binary())],
@@ -279,7 +288,7 @@ def decode_tokens(encoded: DataFrame, rank_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(ranks)
-        for batch in batches:
+        for batch in _small(batches):
             pairs = zip(batch.column(ids_at).to_pylist(), batch.column(offsets_at).to_pylist())
             decoded = [None if ids is None or offsets is None else words.decode(ids, offsets) for ids, offsets in pairs]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=names)
