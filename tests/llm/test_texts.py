@@ -94,7 +94,7 @@ def test_sources_reach_their_weights(spark, weights):
     rates = {r.source: r.rate * r["size"] / 10 for r in repetition_rates(table, weights).collect()}
     assert sum(rates.values()) == pytest.approx(20000)
     for name, expected in rates.items():
-        assert counted[name] == pytest.approx(expected, abs=5 * (expected * max(1, 1)) ** 0.5)
+        assert counted[name] == pytest.approx(expected, abs=5 * expected ** 0.5)
 
 
 def test_copies_follow_the_poisson_distribution_at_high_rates(spark):

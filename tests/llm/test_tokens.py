@@ -77,7 +77,7 @@ def test_token_files_hold_all_ids_in_order(spark, odd):
 
 def test_token_files_of_odd_rows(spark, scratch, tokenizers_dir):
     rows = [(None, "x"), (2, "same id"), (2, "same"), (1, None), (3, "w" * 5000)]
-    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumnsRenamed({})
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
     for name, table in (("some", documents), ("none", documents.limit(0))):
         write_token_files(table, f"{scratch}/{name}", f"{tokenizers_dir}/word_bpe_49k.json", 7)
     found = read_token_files(spark, f"{scratch}/some").orderBy("start").collect()
