@@ -16,7 +16,7 @@ from orderflow.llm.mixing import mix_sources
 from orderflow.llm.repeated_spans import remove_repeated_spans
 from orderflow.llm.similar_texts import similar_texts
 from orderflow.llm.text_outliers import text_outliers
-from orderflow.llm.work import WorkTables
+from orderflow.work import WorkTables
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

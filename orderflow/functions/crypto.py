@@ -47,3 +47,22 @@ def decrypt_text(x: Column, key: bytes) -> Column:
     """Plaintext of ``0x`` + hex ciphertext; null on a wrong key or bad hex."""
     body = F.when(F.startswith(x, F.lit("0x")), F.substring(x, 3, 1 << 30))
     return F.try_aes_decrypt(F.unhex(body), F.lit(check_key(key)), F.lit("GCM")).cast("string")
+
+
+def remove_layers(x: Column, key: bytes) -> Column:
+    """Takes off every layer of encryption under ``key``: a struct of the innermost ``text`` (binary) and ``layers``.
+
+    A layer more than doubles a text's length, so the logarithm of the length
+    bounds the number of layers.  Unreadable text has no layers.
+    """
+    def opened(text: Column) -> Column:
+        t = text.cast("string")
+        body = F.when(F.startswith(t, F.lit("0x")) & (F.octet_length(t) % 2 == 0), F.substring(t, 3, 1 << 30))
+        return F.try_aes_decrypt(F.unhex(body), F.lit(check_key(key)), F.lit("GCM"))
+
+    def step(state: Column, _: Column) -> Column:
+        return F.aggregate(F.array(opened(state["text"])), state, lambda s, inner: F.when(inner.isNull(), s).otherwise(
+            F.struct(inner.alias("text"), (s["layers"] + 1).alias("layers"))))
+
+    most = F.greatest(F.lit(1), F.ceil(F.log2(F.octet_length(x) + 1))).cast("int")
+    return F.aggregate(F.sequence(F.lit(1), most), F.struct(x.cast("binary").alias("text"), F.lit(0).alias("layers")), step)

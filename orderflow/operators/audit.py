@@ -53,3 +53,25 @@ def replay(before: DataFrame, audit: DataFrame, key: str = "product_id",
     changed = (last.filter(F.col("_l.instruction_type") != "DELETE")
                    .select(key, *[F.col(f"_l.new_{c}").alias(c) for c in columns]))
     return kept.unionByName(changed)
+
+
+CATALOG = ("name", "quantity", "description", "sales_price", "discount")
+
+
+def table_as_of(current: DataFrame, audit: DataFrame, instant: dt.datetime, key: str = "product_id",
+                columns: tuple[str, ...] = CATALOG) -> DataFrame:
+    """A table as it stood at ``instant``, from today's rows and the change history.
+
+    The last change up to the instant gives its new values.  Without one, the
+    first change after it gives its old values, and rows that never changed
+    hold as they are.  Keys that did not exist at the time are left out.
+    """
+    at, when = F.lit(instant).cast("timestamp"), F.struct("event_time", "audit_id")
+    image = lambda side, absent: F.struct((F.col("instruction_type") != absent).alias("_exists"),
+                                          *[F.col(f"{side}_{c}").alias(c) for c in columns])
+    past, later = F.col("event_time") <= at, F.col("event_time") > at
+    changes = audit.groupBy(key).agg(F.max_by(image("new", "DELETE"), F.when(past, when)).alias("_past"),
+                                     F.min_by(image("old", "INSERT"), F.when(later, when)).alias("_later"))
+    stored = current.select(key, F.struct(F.lit(True).alias("_exists"), *columns).alias("_stored"))
+    return (stored.join(changes, key, "full_outer").select(key, F.coalesce("_past", "_later", "_stored").alias("_row"))
+            .where("_row._exists").select(key, *[F.col(f"_row.{c}").alias(c) for c in columns]))

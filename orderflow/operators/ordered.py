@@ -97,3 +97,21 @@ def previous_in_order(df: DataFrame, partition_col: str, order_col: str, carry:
     d = df.withColumn("_rev", -F.col(order_col))
     out = next_in_order(d, partition_col, ["_rev"], F.floor(F.col("_rev") / F.lit(width)), carry, prefix)
     return out.drop("_rev")
+
+
+def last_before(df: DataFrame, partition_col: str, order_cols: list[str], value: Column, out_col: str,
+                bucket: Column) -> DataFrame:
+    """Adds ``out_col``: the last non-null ``value`` up to and including each row, in order within its partition.
+
+    ``bucket`` must be non-decreasing along ``order_cols``; what earlier
+    buckets leave behind comes from a table with one row per bucket.
+    """
+    b = df.withColumns({"_bucket": bucket, "_value": value})
+    inside = Window.partitionBy(partition_col, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumn("_inside", F.last("_value", ignorenulls=True).over(inside))
+    left = b.groupBy(partition_col, "_bucket").agg(
+        F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order_cols))).alias("_left"))
+    earlier = Window.partitionBy(partition_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    left = left.select(partition_col, "_bucket", F.last("_left", ignorenulls=True).over(earlier).alias("_earlier"))
+    return (b.join(left, [partition_col, "_bucket"], "left").withColumn(out_col, F.coalesce("_inside", "_earlier"))
+            .drop("_bucket", "_value", "_inside", "_earlier"))

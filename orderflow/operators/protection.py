@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.crypto import decrypt_text, encrypt_text
+from orderflow.functions.crypto import decrypt_text, encrypt_text, remove_layers
 from orderflow.functions.money import net_price
 
 PROTECTED = {"customers": "password", "cards": "card_number", "products": "cost_price"}
@@ -71,3 +71,23 @@ def margin_violations(products: DataFrame, clear_cost: str = "cost_price") -> Da
     reason = (F.when(raw.isNotNull() & cost.isNull(), F.lit("unreadable_cost"))
                .when(cost > net, F.lit("cost_above_net")))
     return products.select("product_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def _renewed(column: str, old_key: bytes, new_key: bytes) -> F.Column:
+    """What becomes of a stored value: layers taken off and the ciphertext under the new key, null if unreadable."""
+    return F.aggregate(F.array(remove_layers(F.col(column), old_key)), F.struct(F.lit(0).alias("layers"), F.lit(None).cast("string").alias("ciphertext")),
+                       lambda _, o: F.struct(o["layers"].alias("layers"), F.when(o["layers"] > 0, encrypt_text(o["text"], new_key)).alias("ciphertext")))
+
+
+def rotated_values(rows: DataFrame, old_key: bytes, new_key: bytes) -> DataFrame:
+    """One row per protected non-null value of ``rows`` with its ciphertext under the new key."""
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in PROTECTED.values()]))
+    found = (rows.select("table_name", "row_key", values.alias("v")).select("table_name", "row_key", "v.*").where("value is not null")
+             .withColumn("new", _renewed("value", old_key, new_key)))
+    return found.select("table_name", "row_key", "column_name", F.when(F.col("new.layers") > 0, "rotated").otherwise("unreadable").alias("outcome"),
+                        F.col("new.layers").alias("layers"), F.col("new.ciphertext").alias("ciphertext"))
+
+
+def with_rotated_columns(rows: DataFrame, old_key: bytes, new_key: bytes) -> DataFrame:
+    """The rows with every readable protected value under the new key; all others stay as they are."""
+    return rows.withColumns({c: F.coalesce(_renewed(c, old_key, new_key)["ciphertext"], F.col(c)) for c in PROTECTED.values()})

@@ -12,7 +12,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.ordered import next_in_order, prefix_max_before
+from orderflow.functions.cleaning import id_key
+from orderflow.operators.ordered import last_before, next_in_order, prefix_max_before
 
 LOGIN, LOGOUT, FAILED_LOGIN = "LGIS", "LGO", "LGIF"
 PERMISSION_ACTIONS = ("G", "R", "D")
@@ -168,3 +169,49 @@ def heavy_hitter_logins(events: DataFrame, share: float = 0.01) -> DataFrame:
     return (per.filter(F.col("records") > total * F.lit(share))
                .select("login", F.col("records").cast("double").alias("records"),
                        (F.col("records") / total).cast("double").alias("share")))
+
+
+def requests_in_sessions(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Finds for each request the login session that was open when it was made.
+
+    A session is open if the login's last login or logout record up to that
+    time is a login.  Requests and records are laid out together in time, one
+    hour of one login at a time, so no request is compared with the whole log.
+
+    ``requests`` has source_table, request_id, principal and requested_at.
+    """
+    r = (requests.dropDuplicates(["source_table", "request_id"])
+         .select(id_key("principal").alias("principal"), F.col("requested_at").alias("_at"), F.lit(1).alias("_kind"),
+                 F.lit(None).cast("long").alias("event_id"), "source_table", "request_id", F.lit(None).alias("_record")))
+    record = F.struct("event_id", "action_id", "event_time", "client_ip")
+    e = (with_actions(events, (LOGIN, LOGOUT))
+         .select(F.col("server_principal_name").alias("principal"), F.col("event_time").alias("_at"), F.lit(0).alias("_kind"),
+                 "event_id", F.lit(None).alias("source_table"), F.lit(None).alias("request_id"), record.alias("_record")))
+    found = last_before(e.unionByName(r), "principal", ["_at", "_kind", "event_id"], F.col("_record"), "_last",
+                        F.date_trunc("hour", "_at")).where("_kind = 1")
+    inside = F.coalesce(F.col("_last.action_id") == LOGIN, F.lit(False))
+    return found.select("source_table", "request_id", "principal", F.col("_at").alias("requested_at"), inside.alias("in_session"),
+                        F.when(inside, F.col("_last.event_id")).alias("login_event_id"),
+                        F.when(inside, F.col("_last.event_time")).alias("login_time"),
+                        F.when(inside, F.col("_last.client_ip")).alias("client_ip"))
+
+
+def access_drift(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rights whose last grant, denial or revocation in the log differs from the access rules in force."""
+    name = lambda c: F.lower(F.rtrim(c))
+    e = (with_actions(events, PERMISSION_ACTIONS)
+         .where("succeeded and target_database_principal_name != '' and object_name != '' and statement != ''")
+         .select(name("target_database_principal_name").alias("target"), name("object_name").alias("object_name"),
+                 F.upper(F.regexp_extract("statement", "^ *[^ ]+ +([^ ]+)", 1)).alias("permission"),
+                 "event_time", "event_id", "action_id", F.col("server_principal_name").alias("actor"))
+         .where("permission != ''"))
+    key = ["target", "object_name", "permission"]
+    last = e.groupBy(*key).agg(F.max_by(F.struct("action_id", "event_id", "actor"), F.struct("event_time", "event_id")).alias("last"))
+    logged = F.when(F.col("last.action_id") == "G", "GRANT").when(F.col("last.action_id") == "D", "DENY").otherwise("NONE")
+    effect = F.upper(F.trim("effect"))
+    in_force = (rules.groupBy(name("role").alias("target"), name("object_name").alias("object_name"), F.upper(F.rtrim("action")).alias("permission"))
+                .agg(F.when(F.bool_or(effect == "DENY"), "DENY").when(F.bool_or(effect == "GRANT"), "GRANT").alias("rule")))
+    return (last.join(in_force, key, "left")
+            .select(*key, logged.alias("logged"), F.coalesce("rule", F.lit("NONE")).alias("in_force"),
+                    F.col("last.event_id").alias("event_id"), F.col("last.actor").alias("actor"))
+            .where("logged != in_force"))

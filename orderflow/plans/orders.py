@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators import cards as card_checks
 from orderflow.operators import pricing, sales, stock, views
 from orderflow.plans.io import check_output_dir, write_table
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import read_table, read_tables
+from orderflow.work import WorkTables
 
 
 def price_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,9 +194,18 @@ def card_expiry_report(spark: SparkSession, tables_dir: str, as_of: str | None =
     missing expiry.  Without ``as_of`` the shop's latest order date is the day
     of reference (a scalar subquery; nothing is collected)."""
     from orderflow.functions.cleaning import parse_shop_date
-    from orderflow.operators.cards import card_expiry_report as report
-
     orders = read_table(spark, tables_dir, "shop_orders")
     day = (F.lit(as_of).cast("date") if as_of is not None
            else orders.select(F.max(parse_shop_date("order_date"))).scalar())
-    return report(read_table(spark, tables_dir, "cards"), orders, day)
+    return card_checks.card_expiry_report(read_table(spark, tables_dir, "cards"), orders, day)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of products found in one order, with how often and how much above chance."""
+    items, orders, products = read_tables(spark, tables_dir, "order_items", "shop_orders", "products")
+    return sales.products_bought_together(pricing.clean_lines(items), orders, products)
+
+
+def accounts_sharing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts connected through shared payment cards, for fraud review."""
+    return card_checks.accounts_sharing_cards(*read_tables(spark, tables_dir, "cards", "shop_orders"), WorkTables(spark, "shared-cards"))

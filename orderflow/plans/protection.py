@@ -59,3 +59,23 @@ def products_with_clear_cost(encrypted_products: DataFrame, key: bytes) -> DataF
 def margin_violations_encrypted(products: DataFrame, key: bytes) -> DataFrame:
     """Margin check on a products table whose cost is stored encrypted."""
     return protection.margin_violations(protection.with_clear_cost(products, check_key(key)), "clear_cost")
+
+
+RETIRED_KEY = b"retired-shop-key-for-stored-data"
+"""The key that stored rows were encrypted with before keys were drawn for each shop."""
+
+
+def rotate_encryption_key(spark: SparkSession, tables_dir: str, new_key: bytes | None = None,
+                          retired_key: bytes = RETIRED_KEY) -> DataFrame:
+    """Every protected value of the stored rows under a new key, or marked unreadable by the retired one."""
+    return protection.rotated_values(read_table(spark, tables_dir, "stored_rows"), check_key(retired_key), _key(spark, new_key))
+
+
+def run_rotate_encryption_key(spark: SparkSession, tables_dir: str, out_dir: str, new_key: bytes,
+                              retired_key: bytes = RETIRED_KEY) -> dict[str, str]:
+    """Writes the stored rows under the new key, and the list of values that the retired key can't read."""
+    check_output_dir(out_dir, tables_dir)
+    rows, key = read_table(spark, tables_dir, "stored_rows"), _key(spark, new_key)
+    unreadable = protection.rotated_values(rows, check_key(retired_key), key).where("outcome = 'unreadable'")
+    return {"stored_rows": write_table(protection.with_rotated_columns(rows, retired_key, key), out_dir, "stored_rows"),
+            "unreadable_values": write_table(unreadable.select("table_name", "row_key", "column_name"), out_dir, "unreadable_values")}

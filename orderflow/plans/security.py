@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import security_log as sl
+from orderflow.plans.access import REQUEST_TABLES
 from orderflow.plans.io import check_output_dir, write_table
 from orderflow.session import ensure_utc
 from orderflow.sources.tables import read_table
@@ -78,3 +81,16 @@ def approx_distinct_logins_daily(spark: SparkSession, tables_dir: str) -> DataFr
 def heavy_hitter_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Login names writing more than one percent of all records, with their counts."""
     return sl.heavy_hitter_logins(_log(spark, tables_dir))
+
+
+def trace_requests_to_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change request with the login session it was made in, or marked as made in none."""
+    requests = reduce(DataFrame.unionByName, [
+        read_table(spark, tables_dir, t).select(F.lit(t).alias("source_table"), "request_id", "principal", "requested_at")
+        for t in REQUEST_TABLES])
+    return sl.requests_in_sessions(requests, _log(spark, tables_dir))
+
+
+def access_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rights that the log granted, denied or revoked last, where the rules in force say otherwise."""
+    return sl.access_drift(_log(spark, tables_dir), read_table(spark, tables_dir, "access_rules"))

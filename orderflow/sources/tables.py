@@ -49,9 +49,20 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "role_members": _schema(("principal", S), ("role", S)),
     "access_rules": _schema(("role", S), ("object_name", S), ("object_type", S), ("action", S),
                             ("effect", S)),
+    "product_audit": _schema(("audit_id", L), ("event_time", TS), ("login_name", S), ("instruction_type", S),
+                             ("product_id", S), ("old_name", S), ("new_name", S), ("old_quantity", I),
+                             ("new_quantity", I), ("old_description", S), ("new_description", S),
+                             ("old_sales_price", MONEY), ("new_sales_price", MONEY),
+                             ("old_discount", FRACTION), ("new_discount", FRACTION)),
+    "stored_rows": _schema(("row_key", S), ("table_name", S), ("email", S), ("password", S), ("first_name", S),
+                           ("last_name", S), ("address", S), ("phone", S), ("card_number", S), ("holder_name", S),
+                           ("expire_date", S), ("cvc_code", I), ("billing_address", S), ("owner_id", S), ("name", S),
+                           ("quantity", I), ("description", S), ("cost_price", S), ("sales_price", MONEY),
+                           ("discount", FRACTION)),
 }
-
-
+# batches of new rows have the columns of the table they are meant for
+RAW_SCHEMAS |= {"new_customers": RAW_SCHEMAS["customers"], "new_orders": RAW_SCHEMAS["shop_orders"],
+                "new_order_items": RAW_SCHEMAS["order_items"]}
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
