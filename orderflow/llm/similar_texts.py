@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.components import connected_components
+from orderflow.operators.components import connected_components
 from orderflow.llm.hashing import mix, shingle_sets
-from orderflow.llm.work import WorkTables, broadcast_if_small
+from orderflow.work import WorkTables, broadcast_if_small
 
 FREQUENT_SHARE = 2000
 """A shingle counts as frequent from one in so many texts on.  So there are at
