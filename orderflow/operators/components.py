@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame, work: WorkTables) -> DataFrame:
     ``edges`` has the columns a and b.  Each round gives ids a random order,
     moves every id to the first of its neighbours (or itself) and keeps the
     edges between different places; the graph shrinks by a constant factor a
-    round, whatever its shape.  All steps are aggregations and equi-joins, so
+    round, whatever its shape.  In the first round ids with many edges come
+    first, so that stars, the usual shape of groups of copies, vanish at once.  All steps are aggregations and equi-joins, so
     no component is ever held by one task.  Edges from an id to itself and
     repeated edges are harmless; edges with a null are ignored; no edges give
     no rows.
@@ -27,9 +28,14 @@ def connected_components(edges: DataFrame, work: WorkTables) -> DataFrame:
     while not left.isEmpty():
         order = len(moves)
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        rank = lambda c: F.struct(F.xxhash64(F.lit(order), c).alias("rank"), c.alias("to"))
-        move = work.keep(both.groupBy("a").agg(F.min(rank(F.col("b"))).alias("best"))
-                         .select("a", F.least("best", rank(F.col("a")))["to"].alias("to")))
+        rank = lambda c, last: F.struct(last.alias("last"), F.xxhash64(F.lit(order), c).alias("rank"), c.alias("to"))
+        if order == 0:
+            few = -F.count("*")
+            both = both.join(both.groupBy(F.col("a").alias("b")).agg(few.alias("few")), "b")
+        else:
+            few, both = F.first(F.lit(0)).cast("long"), both.withColumn("few", F.lit(0).cast("long"))
+        best = both.groupBy("a").agg(F.min(rank(F.col("b"), F.col("few"))).alias("best"), few.alias("few"))
+        move = work.keep(best.select("a", F.least("best", rank(F.col("a"), F.col("few")))["to"].alias("to")))
         ends = left.join(move, "a").select(F.col("to").alias("left"), F.col("b").alias("a"))
         after = work.keep(ends.join(move, "a").select(F.least("left", "to").alias("a"), F.greatest("left", "to").alias("b"))
                           .where("a != b").distinct())
