@@ -66,28 +66,32 @@ def remove_repeated_spans(documents: DataFrame, work: WorkTables, sentences: int
 
     Null texts stay null and empty ones empty; a text of repeated runs alone
     becomes empty, so of equal texts the one with the smallest id is left.
-    Rows that repeat an id are edited alike, if their texts are equal.  Rows
-    with a null id come first.  All columns and rows stay; ``removed_bytes``
+    A text is known by its id and its content: rows that repeat both are one
+    text and edited alike, and rows that share an id, or have none, but differ
+    in text are texts of their own.  Rows with a null id come first.  All columns and rows stay; ``removed_bytes``
     is new and replaces a column of that name.
     """
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+                             F.xxhash64(text_column).alias("content"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, starts in text_pieces(batch["text"]):
                 found, text, low, high = sentence_runs(data, starts, sentences, least_words)
+                of = pa.array(text + row)
                 yield pa.RecordBatch.from_arrays(
-                    [found.view(np.int64), batch["id"].take(pa.array(text + row)), low.astype(np.int32), high.astype(np.int32)],
-                    names=["run", "id", "low", "high"])
+                    [found.view(np.int64), batch["id"].take(of), batch["content"].take(of), low.astype(np.int32), high.astype(np.int32)],
+                    names=["run", "id", "content", "low", "high"])
 
-    places = work.keep(texts.mapInArrow(runs, "run long, id long, low int, high int"))
-    place = F.struct("id", "low")
+    places = work.keep(texts.mapInArrow(runs, "run long, id long, content long, low int, high int"))
+    place = F.struct("id", "content", "low")
     first = (places.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where("first != last").select("run", "first"))
     spans = (places.join(first, "run").where(~place.eqNullSafe(F.col("first")))
-             .groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("_spans")))
+             .groupBy(F.col("id").alias("_of"), F.col("content").alias("_content")).agg(F.collect_set(F.struct("low", "high")).alias("_spans")))
     kept = documents.drop("removed_bytes")
-    marked = kept.join(spans.withColumnRenamed("id", "_of"), kept[id_column].eqNullSafe(F.col("_of")), "left").drop("_of")
+    same = kept[id_column].eqNullSafe(F.col("_of")) & (F.xxhash64(kept[text_column]) == F.col("_content"))
+    marked = kept.join(spans, same, "left").drop("_of", "_content")
     at, spans_at, names = kept.columns.index(text_column), len(kept.columns), [*kept.columns, "removed_bytes"]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

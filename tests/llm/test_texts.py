@@ -84,6 +84,15 @@ def test_passage_within_one_text_and_without_ids(spark, work):
     assert found[None] == PASSAGE and not found[1].strip()
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_passages_of_different_texts_with_one_id(spark, work, shared_id):
+    accents = "é" * 400
+    rows = [(shared_id, f"{accents} {PASSAGE}"), (shared_id, f"x{accents} Other words. {PASSAGE}"), (9, f"Last. {PASSAGE}")]
+    found = [r.text for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"), work).collect()]
+    assert sum(PASSAGE in text for text in found) == 1
+    assert sorted(text.replace(PASSAGE, "").strip() for text in found) == sorted(["Last.", accents, f"x{accents} Other words."])
+
+
 @pytest.mark.parametrize("weights", [None, {"big": 1.0, "small": 3.0, None: 0.5}])
 def test_sources_reach_their_weights(spark, weights):
     source = F.when(F.col("id") % 10 == 0, "small").when(F.col("id") % 10 == 1, None).otherwise("big")
