@@ -7,6 +7,7 @@ cut into pieces of bounded size between texts, never inside one.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,14 +66,43 @@ def text_pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = end
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every word, its first byte, and for each text where its words start in that list (with the final end)."""
+def _unspaced_letters() -> np.ndarray:
+    """For each character up to U+FFFF, whether a word begins there though no white space precedes it.
+
+    These are all ideographs and kana, and one in four letters of Thai, Lao,
+    Tibetan, Burmese and Khmer, whose words have about four.
+    """
+    found = np.zeros(1 << 16, dtype=bool)
+    for low, high, every in ((0x0E00, 0x109F, 4), (0x1780, 0x17FF, 4), (0x3040, 0x30FF, 1), (0x3400, 0x4DBF, 1), (0x4E00, 0x9FFF, 1), (0xF900, 0xFAFF, 1)):
+        for code in range(low, high + 1):
+            found[code] = code % every == 0 and unicodedata.category(chr(code)) == "Lo"
+    return found
+
+
+_UNSPACED = _unspaced_letters()
+
+
+def unspaced_words(data: np.ndarray) -> np.ndarray:
+    """The bytes at which words of scripts without spaces begin."""
+    at = np.flatnonzero(data >= 0xE0)
+    first, second, third = (data[at + k].astype(np.int32) for k in range(3))
+    short = _UNSPACED[(first & 15) << 12 | (second & 63) << 6 | third & 63]
+    return at[np.where(first < 0xF0, short, (first == 0xF0) & (second >= 0xA0))]
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = True, unspaced: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every word, its first byte, and for each text where its words start in that list (with the final end).
+
+    With ``unspaced``, runs of characters are also cut where :func:`unspaced_words` begin.
+    """
     codes = _CODES[lower][data]
     inside = codes != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     first = starts[:-1][starts[:-1] < starts[1:]]
     begins[first] = inside[first]
+    if unspaced:
+        begins[unspaced_words(data)] = True
     at = np.flatnonzero(begins)
     bounds = np.searchsorted(at, starts)
     if not len(at):

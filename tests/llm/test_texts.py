@@ -1,6 +1,7 @@
 """Quality rules, scores, passages and the source mix, on texts made up for the tests."""
 
 import collections
+import random
 import re
 
 import pytest
@@ -84,6 +85,31 @@ def test_passage_within_one_text_and_without_ids(spark, work):
     assert found[None] == PASSAGE and not found[1].strip()
 
 
+def without_long_repeats(texts, n=51):
+    """The words that are left when every run of n words that came before is removed."""
+    seen, left = {}, []
+    for t, words in enumerate(texts):
+        covered = set()
+        for i in range(len(words) - n + 1):
+            if seen.setdefault(tuple(words[i:i + n]), (t, i)) != (t, i):
+                covered.update(range(i, i + n))
+        left.append([w for i, w in enumerate(words) if i not in covered])
+    return left
+
+
+@pytest.mark.parametrize("gap", [" ", ""])
+def test_long_passages_that_begin_and_end_inside_a_sentence(spark, work, gap):
+    """Texts of random words, or of random ideographs without spaces, made up for the test."""
+    draw = random.Random(5)
+    some = lambda n: [f"w{draw.randrange(10**6)}," if gap else chr(draw.randrange(0x4E00, 0x9FFF)) for _ in range(n)]
+    passages = [some(n) for n in (50, 51, 52, 60, 80, 400)]
+    texts = [some(30) + p + some(30) for p in passages for _ in range(3)]
+    texts += [passages[5][100:170] + some(9) + passages[5][300:] + some(60) * 2, some(5) * 30, texts[4], some(20)]
+    table = spark.createDataFrame([(i, gap.join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    found = [r.text for r in remove_repeated_spans(table, work).orderBy("doc_id").collect()]
+    assert [t.split() if gap else list(t) for t in found] == without_long_repeats(texts)
+
+
 @pytest.mark.parametrize("shared_id", [None, 7])
 def test_passages_of_different_texts_with_one_id(spark, work, shared_id):
     accents = "é" * 400
