@@ -16,20 +16,44 @@ from orderflow.llm.mixing import mix_sources
 from orderflow.llm.repeated_spans import remove_repeated_spans
 from orderflow.llm.similar_texts import similar_texts
 from orderflow.llm.text_outliers import text_outliers
-from orderflow.work import WorkTables
+from orderflow.work import WorkTables, broadcast_if_small
+
+SHARED_ID = 1 << 62
+"""Numbers from here on stand for documents whose id is missing or not theirs alone."""
+
+
+def _numbered(docs: DataFrame, work: WorkTables, *columns: str) -> tuple[DataFrame, bool]:
+    """Adds ``_row``, the document's id, or a hash of the columns if it has none or shares it.
+
+    Only rows with equal columns have equal numbers.  Also tells whether there are any such hashes.
+    """
+    shared = work.keep(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"))
+    if shared.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id")), False
+    content = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
+    several = broadcast_if_small(shared.where("doc_id is not null").withColumn("_shared", F.lit(True)))
+    number = F.when(F.col("_shared") | F.col("doc_id").isNull(), content.bitwiseOR(SHARED_ID).bitwiseAND(2 * SHARED_ID - 1))
+    return docs.join(several, "doc_id", "left").withColumn("_row", F.coalesce(number, "doc_id")), True
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    verdicts = text_outliers(docs, WorkTables(spark, "pipeline-quality"))
-    return docs.join(verdicts.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    work = WorkTables(spark, "pipeline-quality")
+    rows, _ = _numbered(docs, work, "doc_id", "text", "lang", "source")
+    verdicts = text_outliers(rows, work, id_column="_row")
+    return rows.join(verdicts.where("not kept").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of similar ones."""
-    groups = similar_texts(docs, WorkTables(spark, "pipeline-similar"))
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of similar ones, and one row of those that repeat an id and its text."""
+    work = WorkTables(spark, "pipeline-similar")
+    rows, shared = _numbered(docs, work, "doc_id", "text")
+    groups = similar_texts(rows, work, id_column="_row")
+    left = rows.join(groups.where("_row != component_id").select("_row"), "_row", "left_anti")
+    if shared:
+        repeated = F.col("_row") >= SHARED_ID
+        left = left.where(~repeated).unionByName(left.where(repeated).dropDuplicates(["doc_id", "text"]))
+    return left.select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
