@@ -28,14 +28,20 @@ def _deduped(stream: DataFrame, lateness: str, beats: DataFrame | None, keep=Non
 
 
 def hourly_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS, beats: DataFrame | None = None) -> DataFrame:
-    """Per UTC hour and action: records, failed records and distinct logins."""
+    """Per UTC hour and action: records, failed records and distinct logins.
+
+    Records are first counted per login, so a busy hour is spread over many
+    small states instead of one that holds all its logins.
+    """
     e = _deduped(stream, lateness, beats)
-    g = e.groupBy(F.window("event_time", "1 hour").alias("w"), "action_id").agg(
+    by_login = e.groupBy(F.window("event_time", "1 hour").alias("w"), "action_id", "server_principal_name").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(~F.col("succeeded")).alias("failed"),
-        F.collect_set("server_principal_name").alias("_logins"))
-    return g.select(F.col("w.start").alias("window_start"), "action_id", "records", "failed",
-                    F.size("_logins").cast("long").alias("logins"))
+        F.count_if(~F.col("succeeded")).alias("failed"))
+    g = by_login.groupBy("w", "action_id").agg(
+        F.sum("records").alias("records"),
+        F.sum("failed").alias("failed"),
+        F.count("server_principal_name").alias("logins"))
+    return g.select(F.col("w.start").alias("window_start"), "action_id", "records", "failed", "logins")
 
 
 def failed_login_bursts(stream: DataFrame, threshold: int = 5, lateness: str = DEFAULT_LATENESS,

@@ -100,6 +100,12 @@ def test_hourly_counts_close_every_window(spark, request, which, scratch):
     assert_same(out, src, load_sql("streaming/hourly_log_counts.sql"))
 
 
+def test_hourly_counts_hold_no_list_of_logins(spark, odd):
+    counts = log_monitors.hourly_counts(common.read_stream(spark, odd, "audit_events"))
+    plan = counts._jdf.queryExecution().analyzed().toString()
+    assert "count(" in plan and "collect_" not in plan
+
+
 def test_failed_login_bursts_match_batch(spark, odd, scratch):
     df = log_monitors.stream_failed_login_bursts(spark, odd, f"{scratch}/run")
     assert_same(df, odd, load_sql("streaming/failed_login_bursts.sql"))
