@@ -21,6 +21,7 @@ from orderflow.llm.near_vectors import near_vectors
 from orderflow.llm.preferences import rank_by_preference
 from orderflow.llm.repeated_spans import remove_repeated_spans
 from orderflow.llm.similar_texts import similar_texts
+from orderflow.llm.spelling import count_words, spelling_variants
 from orderflow.llm.text_outliers import text_outliers
 from orderflow.llm.token_files import read_token_files, write_token_files
 from orderflow.work import WorkTables
@@ -93,3 +94,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents without passages that an earlier document has too."""
     return remove_repeated_spans(_table(spark, tables_dir, "documents"), WorkTables(spark, "repeated-passages"))
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents with the more frequent words they are variants of; one in 97 words has lost a letter first."""
+    work = WorkTables(spark, "word-variants")
+    return spelling_variants(count_words(_table(spark, tables_dir, "documents"), typo_every=97), work)
