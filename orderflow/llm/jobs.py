@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.llm.alignment import align_tokens, link_support
 from orderflow.llm.byte_pairs import decode_tokens, encode_texts
 from orderflow.llm.mixing import mix_sources
 from orderflow.llm.near_vectors import near_vectors
@@ -100,3 +101,13 @@ def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of all documents with the more frequent words they are variants of; one in 97 words has lost a letter first."""
     work = WorkTables(spark, "word-variants")
     return spelling_variants(count_words(_table(spark, tables_dir, "documents"), typo_every=97), work)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, with a digest of the groups and the corpus' support of their links."""
+    pieces = _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
+    aligned = align_tokens(_table(spark, tables_dir, "documents"), _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    stored = WorkTables(spark, "aligned-tokens").keep(aligned.select("doc_id", "n_a", "n_b", digest, "links"))
+    return link_support(stored, pieces).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
