@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.alignment import align_tokens, link_support
 from orderflow.llm.byte_pairs import decode_tokens, encode_texts
+from orderflow.llm.language_model import language_model_scores
 from orderflow.llm.mixing import mix_sources
 from orderflow.llm.near_vectors import near_vectors
 from orderflow.llm.preferences import rank_by_preference
@@ -111,3 +112,10 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     stored = WorkTables(spark, "aligned-tokens").keep(aligned.select("doc_id", "n_a", "n_b", digest, "links"))
     return link_support(stored, pieces).select(
         "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is to a model learned from nine tenths of them, chosen by checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = language_model_scores(_table(spark, tables_dir, "documents"), ~held_out, WorkTables(spark, "language-scores"))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
