@@ -6,22 +6,32 @@ aligned once per worker and texts are put together from their words.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_LETTERS = 4_000_000
+CACHED_LETTERS = 8_000_000
 """A worker starts its cache of words afresh when they come to so many letters."""
 
 ROWS_AT_ONCE = 200
 
 _WORD_ENDS = re.compile(r"(?<=\S) ")
-_UNKNOWN = -1 << 40
+_WIDE_SPACE = re.compile(r"(?:^|\s) ")
+
+# words whose letters every tokenizer takes for letters, with a full stop or comma
+_LETTERS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+
+_SIDE = 1 << 32
+"""Token counts are added up as n_a * _SIDE + n_b."""
+
+_UNKNOWN = -1 << 70
 """Makes a text's token count negative if one of its words can't be aligned."""
 
 
@@ -46,6 +56,7 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
         self.a = Tokenizer.from_str(definition)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.b = SentencePieceProcessor(model_proto=model)
@@ -56,29 +67,42 @@ class Aligner:
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.lone_space = [self.b.piece_to_id("▁")]
         # byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on
+        hidden = [*range(33), *range(127, 161), 173]
+        self.letters_a = {byte: 256 + k for k, byte in enumerate(hidden)}
+        self.marks_a = {mark: self.a.token_to_id(mark) for mark in ".,"}
         self.lengths_a = np.zeros(max(self.a.get_vocab().values()) + 1, dtype=np.int64)
         for token, i in self.a.get_vocab(with_added_tokens=False).items():
             self.lengths_a[i] = len(token)
         self.lengths_b = np.array([len(x) for x in self.bytes_b], dtype=np.int64)
-        self.names = [str(i) for i in range(max(len(self.lengths_a), self.size_b))]
-        self.known: dict[str, tuple[str, bytes, int, int]] = {}
+        self.names = [f"{i}{mark}" for i in range(max(len(self.lengths_a), self.size_b)) for mark in ",|;"]
+        self.known: dict[str, tuple[str, bytes, int]] = {}
         self.letters = 0
 
+    def byte_level_ids(self, words: list[str]) -> list[list[int]]:
+        """The A tokens of each word with a space before it; letters with a final mark need no cutting rules."""
+        plain = [_LETTERS.fullmatch(word) for word in words]
+        other = [e.ids for e in self.a.encode_batch_fast([" " + w for w, m in zip(words, plain) if not m], add_special_tokens=False)]
+        rest, tokenize = iter(other), self.a.model.tokenize
+        return [[t.id for t in tokenize(" ".translate(self.letters_a) + m[1].encode().decode("latin-1").translate(self.letters_a))]
+                + ([self.marks_a[m[2]]] if m[2] else []) if m else next(rest) for m in plain]
+
     def learn(self, words: list[str]) -> None:
         """Aligns words, each taken with a space before it."""
-        of_a = [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
         of_b = [ids if w else self.lone_space for w, ids in zip(words, self.b.encode(words, num_threads=1))]
-        good = []
-        for k, (word, ids) in enumerate(zip(words, of_b)):
-            if b"".join([self.bytes_b[i] for i in ids]) == b" " + word.encode():
-                good.append(k)
-            else:
-                self.known[word] = ("", b"", _UNKNOWN, 0)
-        if not good:
+        joined = b"".join(map(self.bytes_b.__getitem__, chain.from_iterable(of_b)))
+        if joined != " ".join(["", *words]).encode():
+            good = []
+            for k, (word, ids) in enumerate(zip(words, of_b)):
+                if b"".join([self.bytes_b[i] for i in ids]) == b" " + word.encode():
+                    good.append(k)
+                else:
+                    self.known[word] = ("", b"", _UNKNOWN)
+            words, of_b = [words[k] for k in good], [of_b[k] for k in good]
+        if not words:
             return
-        of_a, of_b = [of_a[k] for k in good], [of_b[k] for k in good]
-        sizes = [(len(a), len(b)) for a, b in zip(of_a, of_b)]
-        ids_a, ids_b = (np.concatenate([np.array(x, dtype=np.int64) for x in of]) for of in (of_a, of_b))
+        of_a = self.byte_level_ids(words)
+        sizes_a, sizes_b = (np.fromiter(map(len, of), np.int64, len(of)) for of in (of_a, of_b))
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(of), np.int64, sizes.sum()) for of, sizes in ((of_a, sizes_a), (of_b, sizes_b)))
         ends_a, ends_b = np.cumsum(self.lengths_a[ids_a]), np.cumsum(self.lengths_b[ids_b])
         ids, ends = np.concatenate([ids_a, ids_b]), np.concatenate([ends_a, ends_b])
         side = np.repeat([0, 1], [len(ids_a), len(ids_b)])
@@ -89,18 +113,18 @@ class Aligner:
         last = np.ones(len(ids), dtype=bool)
         last[:-1] = (group[1:] != group[:-1]) | (side[1:] != side[:-1])
         links = ids[last & (side == 0)] * self.size_b + ids[last & (side == 1)]
-        marks = np.where(~last, ",", np.where(side == 0, "|", ";")).tolist()
-        parts = [self.names[i] + mark for i, mark in zip(ids.tolist(), marks)]
-        stops = np.cumsum([a + b for a, b in sizes]).tolist()
-        groups = (group[np.array(stops) - 1] + 1).tolist()
+        marks = np.where(~last, 0, np.where(side == 0, 1, 2))
+        parts = list(map(self.names.__getitem__, (3 * ids + marks).tolist()))
+        stops = np.cumsum(sizes_a + sizes_b)
+        groups = (8 * (group[stops - 1] + 1)).tolist()
         packed, at, link = links.astype("<i8").tobytes(), 0, 0
-        for k, stop, group_stop, (n_a, n_b) in zip(good, stops, groups, sizes):
-            self.known[words[k]] = ("".join(parts[at:stop])[:-1], packed[8 * link:8 * group_stop], n_a, n_b)
-            at, link = stop, group_stop
+        for word, stop, next_link, count in zip(words, stops.tolist(), groups, (sizes_a * _SIDE + sizes_b).tolist()):
+            self.known[word] = ("".join(parts[at:stop]), packed[link:next_link], count)
+            at, link = stop, next_link
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, bytes]]:
         """For each text: number of A and of B tokens, groups as text, and links."""
-        split = [_WORD_ENDS.split(text) if text else [] for text in texts]
+        split = [(_WORD_ENDS.split(text) if _WIDE_SPACE.search(text) else text.split(" ")) if text else [] for text in texts]
         if self.letters > CACHED_LETTERS:
             self.known.clear()
             self.letters = 0
@@ -109,9 +133,9 @@ class Aligner:
             self.letters += sum(map(len, new)) + 4 * len(new)
             self.learn(new)
         for words in split:
-            groups, links, n_a, n_b = zip(*map(self.known.__getitem__, words)) if words else ((), (), (), ())
-            total = sum(n_a)
-            yield (total, sum(n_b), ";".join(groups), b"".join(links)) if total >= 0 else (0, 0, "", b"")
+            groups, links, counts = zip(*map(self.known.__getitem__, words)) if words else ((), (), ())
+            total = sum(counts)
+            yield (*divmod(total, _SIDE), "".join(groups)[:-1], b"".join(links)) if total >= 0 else (0, 0, "", b"")
 
 
 @lru_cache(maxsize=1)
