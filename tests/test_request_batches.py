@@ -1,5 +1,6 @@
 """Whole request batches: streaming and day-by-day application."""
 
+import datetime as dt
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.crypto import one_off_key
 from orderflow.operators import account_changes as account_ops
-from orderflow.operators import pricing
+from orderflow.operators import pricing, protection
 from orderflow.plans import access, account_changes, catalog_changes, chained, order_changes
+from orderflow.session import cut_lineage
 from orderflow.streaming import order_requests as stream_apply
 from orderflow.streaming.common import BatchLedger
 
@@ -117,3 +119,41 @@ def test_stock_ledger_reconciles_stock(spark, odd, scratch):
     moved = {r.product_id: r.s for r in order_changes.stock_ledger(spark, odd)
              .groupBy("product_id").agg(F.sum("movement").alias("s")).collect()}
     assert after == {p: before[p] + moved.get(p, 0) for p in before}
+
+
+def _product_request(spark, rows):
+    """Requests made up for the test: id, action, product, cost, sales price and the assigned fields."""
+    schema = "request_id long, action string, product_id string, cost_price string, sales_price string, assigned array<string>"
+    return spark.createDataFrame(rows, schema).withColumns({
+        "principal": F.lit("sales"), "requested_at": F.lit("2026-01-01").cast("timestamp"), "name": F.lit("n"), "quantity": F.lit(1),
+        "description": F.lit("d"), "discount": F.lit("0.10")})
+
+
+def test_each_applied_catalog_request_has_an_audit_row(spark, sf001):
+    key = one_off_key()
+    products = spark.read.parquet(f"{sf001}/products.parquet").limit(20)
+    stored = cut_lineage(protection.encrypt_columns(products, ["cost_price"], one_off_key()))  # under a key that the job doesn't have
+    requests = _product_request(spark, [(1, "insert", "new", "5", "10", []), (2, "reprice", "new", None, "20", ["sales_price"]),
+                                        (3, "set_cost", "new", "7", None, ["cost_price"]), (4, "restock", "new", None, None, []), (5, None, "new", None, None, [])])
+    res = catalog_changes.apply_product_requests(requests, stored, spark.read.parquet(f"{sf001}/order_items.parquet"), key, dt.datetime(2026, 1, 1))
+    assert {(r.request_id, r.applied, r.reason) for r in res["outcome"].collect()} == {
+        (1, True, None), (2, True, None), (3, True, None), (4, False, "unknown_action"), (5, False, "unknown_action")}
+    trail = {r.statement: r for r in res["audit"].collect()}
+    assert {s: r.instruction_type for s, r in trail.items()} == {"insert": "INSERT", "reprice": "UPDATE", "set_cost": "UPDATE"}
+    assert res["audit"].count() == 3 and trail["reprice"].old_sales_price == 10 and trail["set_cost"].new_sales_price == 20
+    assert trail["reprice"].old_cost_price == trail["reprice"].new_cost_price == trail["set_cost"].old_cost_price
+    after = res["products"]
+    assert stored.exceptAll(after).isEmpty() and after.count() == 21
+    assert protection.decrypt_columns(after, ["cost_price"], key).where("product_id = 'new'").first().cost_price == "7"
+
+
+def test_catalog_batch_has_as_many_audit_rows_as_applied_requests(spark, odd):
+    key = one_off_key()
+    products = spark.read.parquet(f"{odd}/products.parquet")
+    stored = cut_lineage(protection.encrypt_columns(products, ["cost_price"], key))
+    requests = spark.read.parquet(f"{odd}/product_requests.parquet")
+    res = catalog_changes.apply_product_requests(requests, stored, spark.read.parquet(f"{odd}/order_items.parquet"), key, dt.datetime(2026, 1, 1))
+    applied = res["outcome"].where("applied").groupBy("action").count().collect()
+    assert applied and {(r.action, r["count"]) for r in applied} == {(r.statement, r["count"]) for r in res["audit"].groupBy("statement").count().collect()}
+    untouched = stored.join(res["audit"].select("product_id"), "product_id", "left_anti")
+    assert not untouched.isEmpty() and untouched.exceptAll(res["products"]).isEmpty()
