@@ -29,6 +29,28 @@ def trimmed_items(items: DataFrame) -> DataFrame:
                         "paid_price", "quantity")
 
 
+def _by_pair(items: DataFrame) -> DataFrame:
+    """One row per (order_id, product_id): its values and whether all its rows agree on them."""
+    return trimmed_items(items).groupBy("order_id", "product_id").agg(
+        (_all_equal("paid_price") & _all_equal("quantity")).alias("single"),
+        F.first("quantity", ignorenulls=True).alias("quantity"),
+        F.first("paid_price", ignorenulls=True).alias("supplied_paid_price"),
+    )
+
+
+def disputed_lines(items: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of order lines that :func:`clean_lines` leaves out because they contradict each other.
+
+    No total counts them, but they stay stored until someone decides which
+    holds.  Lines that ``settled`` (order_id, product_id) names have been
+    written anew since and are left out.
+    """
+    pairs = _by_pair(items).where("not single").select("order_id", "product_id")
+    if settled is not None:
+        pairs = pairs.join(settled, ["order_id", "product_id"], "left_anti")
+    return trimmed_items(items).join(pairs, ["order_id", "product_id"], "left_semi").distinct()
+
+
 def clean_lines(items: DataFrame) -> DataFrame:
     """The order lines the shop trusts.
 
@@ -37,13 +59,7 @@ def clean_lines(items: DataFrame) -> DataFrame:
     Returns order_id, product_id, quantity and the client-supplied price
     (kept only for reference; pricing ignores it).
     """
-    t = trimmed_items(items)
-    g = t.groupBy("order_id", "product_id").agg(
-        (_all_equal("paid_price") & _all_equal("quantity")).alias("single"),
-        F.first("quantity", ignorenulls=True).alias("quantity"),
-        F.first("paid_price", ignorenulls=True).alias("supplied_paid_price"),
-    )
-    return g.filter("single").drop("single")
+    return _by_pair(items).filter("single").drop("single")
 
 
 def catalog_prices(products: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def refresh_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_refresh_order_totals(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """The daily job: writes repriced lines, orders with fresh totals, lines of
-    unknown orders and the per-order report into ``out_dir``.
+    unknown orders and the per-order report into ``out_dir``.  Lines whose rows
+    contradict each other are written as they were; no total counts them.
 
     ``out_dir`` must be a new folder, never the one being read.
     """
@@ -53,6 +54,7 @@ def run_refresh_order_totals(spark: SparkSession, tables_dir: str, out_dir: str)
                                            "unknown_order_lines"),
         "order_totals": write_table(report, out_dir, "order_totals"),
     }
+    pricing.disputed_lines(items).write.mode("append").parquet(out["order_items"])
     priced.unpersist()
     report.unpersist()
     return out

@@ -1,10 +1,9 @@
-"""Stream sources, heartbeats and the runner for finite replays."""
+"""Stream sources, commit markers and the runner for finite replays."""
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderflow.sources.tables import RAW_SCHEMAS
@@ -36,47 +35,6 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-HEARTBEAT_SCHEMA = "event_time timestamp"
-END_OF_STREAM = "9999-12-31 00:00:00"
-
-
-def heartbeats(spark: SparkSession, heartbeat_dir: str) -> DataFrame:
-    """A control stream of event times only.  Unioned into an event stream
-    before its watermark, a heartbeat moves event time forward so windows of
-    an idle (or finished) stream close; it is filtered out before any count."""
-    return spark.readStream.schema(HEARTBEAT_SCHEMA).parquet(heartbeat_dir).withColumn("_heartbeat", F.lit(True))
-
-
-def with_heartbeats(events: DataFrame, beats: DataFrame | None) -> DataFrame:
-    e = events.withColumn("_heartbeat", F.lit(False))
-    return e if beats is None else e.unionByName(beats, allowMissingColumns=True)
-
-
-def not_heartbeat():
-    """Keeps event rows only.  The condition mentions the event-time column on
-    purpose: a filter that does not is pushed below the watermark (and folded
-    away per source), so the heartbeat would never reach the watermark."""
-    return ~F.col("_heartbeat") | F.col("event_time").isNull()
-
-
-def init_heartbeats(spark: SparkSession, heartbeat_dir: str) -> None:
-    spark.createDataFrame([], HEARTBEAT_SCHEMA).write.mode("append").parquet(heartbeat_dir)
-
-
-def send_heartbeat(spark: SparkSession, heartbeat_dir: str, event_time: str = END_OF_STREAM) -> None:
-    spark.createDataFrame([(event_time,)], "t string") \
-         .select(F.col("t").cast("timestamp").alias("event_time")).write.mode("append").parquet(heartbeat_dir)
-
-
-def run_finite_with_flush(spark: SparkSession, start, heartbeat_dir: str) -> None:
-    """Replays a source to its end, then sends the end-of-stream heartbeat and
-    runs again from the same checkpoint so every window is emitted."""
-    init_heartbeats(spark, heartbeat_dir)
-    run_to_completion(start())
-    send_heartbeat(spark, heartbeat_dir)
-    run_to_completion(start())
-
-
 class BatchLedger:
     """Commit markers of a ``foreachBatch`` job that carries its own state.
 

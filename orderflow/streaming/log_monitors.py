@@ -1,39 +1,43 @@
 """Windowed monitors over the security log stream.
 
 Copies of a record are dropped within the allowed lateness (event-time
-watermark), then records are counted per window.  Windows are emitted once
-the watermark passes their end, so each is written exactly once and never
-revised; records later than the allowed lateness may be ignored.
+watermark), then records are counted per window.  The stream emits a window
+once the watermark passes its end, so each is written exactly once and never
+revised; records later than the allowed lateness may be ignored.  Windows that
+are still open are counted from the log when a result is read: the checkpoint
+never learns of an end, and the next run goes on where the last one stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.streaming.common import (heartbeats, not_heartbeat, read_stream, run_finite_with_flush,
-                                        with_heartbeats, with_trigger)
+from orderflow.session import new_run_dir
+from orderflow.sources.tables import read_table
+from orderflow.streaming.common import read_stream, run_to_completion, with_trigger
 
 DEFAULT_LATENESS = "4 days"
 
 
-def _deduped(stream: DataFrame, lateness: str, beats: DataFrame | None, keep=None) -> DataFrame:
-    """Watermarked on event time (heartbeats included), heartbeats removed,
-    rows filtered by ``keep``, then copies of a record dropped."""
-    e = with_heartbeats(stream, beats).withWatermark("event_time", lateness).filter(not_heartbeat())
+def _deduped(events: DataFrame, lateness: str, keep=None) -> DataFrame:
+    """Each record once; ``events`` may be a stream, watermarked here, or a table."""
+    e = events.withWatermark("event_time", lateness) if events.isStreaming else events
     if keep is not None:
         e = e.filter(keep)
-    return e.dropDuplicatesWithinWatermark(["event_id"]).drop("_heartbeat")
+    return e.dropDuplicatesWithinWatermark(["event_id"]) if events.isStreaming else e.dropDuplicates(["event_id"])
 
 
-def hourly_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS, beats: DataFrame | None = None) -> DataFrame:
+def hourly_counts(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Per UTC hour and action: records, failed records and distinct logins.
 
     Records are first counted per login, so a busy hour is spread over many
     small states instead of one that holds all its logins.
     """
-    e = _deduped(stream, lateness, beats)
+    e = _deduped(events, lateness)
     by_login = e.groupBy(F.window("event_time", "1 hour").alias("w"), "action_id", "server_principal_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(~F.col("succeeded")).alias("failed"))
@@ -41,13 +45,12 @@ def hourly_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS, beats: Da
         F.sum("records").alias("records"),
         F.sum("failed").alias("failed"),
         F.count("server_principal_name").alias("logins"))
-    return g.select(F.col("w.start").alias("window_start"), "action_id", "records", "failed", "logins")
+    return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action_id", "records", "failed", "logins")
 
 
-def failed_login_bursts(stream: DataFrame, threshold: int = 5, lateness: str = DEFAULT_LATENESS,
-                        beats: DataFrame | None = None) -> DataFrame:
+def failed_login_bursts(events: DataFrame, lateness: str = DEFAULT_LATENESS, threshold: int = 5) -> DataFrame:
     """Logins with at least ``threshold`` failed logins in a ten-minute window."""
-    e = _deduped(stream, lateness, beats, F.col("action_id") == "LGIF")
+    e = _deduped(events, lateness, F.col("action_id") == "LGIF")
     g = e.groupBy(F.window("event_time", "10 minutes").alias("w"),
                   F.col("server_principal_name").alias("login")).agg(F.count(F.lit(1)).alias("failures"))
     return (g.filter(F.col("failures") >= threshold)
@@ -55,49 +58,46 @@ def failed_login_bursts(stream: DataFrame, threshold: int = 5, lateness: str = D
                      "failures"))
 
 
-def _start(df: DataFrame, sink: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
+def start_monitor(spark: SparkSession, monitor: Callable[..., DataFrame], tables_dir: str, sink: str, checkpoint: str,
+                  trigger: str | None = "1 minute", lateness: str = DEFAULT_LATENESS,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Starts :func:`hourly_counts` or :func:`failed_login_bursts` over the log; closed windows go to ``sink``."""
+    df = monitor(read_stream(spark, tables_dir, "audit_events", max_files_per_trigger), lateness)
     w = (df.writeStream.format("parquet").outputMode("append")
            .option("path", sink).option("checkpointLocation", checkpoint))
     return with_trigger(w, trigger).start()
 
 
-def _beats(spark: SparkSession, heartbeat_dir: str | None) -> DataFrame | None:
-    return heartbeats(spark, heartbeat_dir) if heartbeat_dir else None
-
-
-def start_hourly_counts(spark: SparkSession, tables_dir: str, sink: str, checkpoint: str,
-                        trigger: str | None = "1 minute", lateness: str = DEFAULT_LATENESS,
-                        heartbeat_dir: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    df = hourly_counts(read_stream(spark, tables_dir, "audit_events", max_files_per_trigger), lateness,
-                       _beats(spark, heartbeat_dir))
-    return _start(df, sink, checkpoint, trigger)
+def windows_so_far(spark: SparkSession, monitor: Callable[..., DataFrame], tables_dir: str, sink: str) -> DataFrame:
+    """The closed windows of a monitor and, counted from the log, those still open.
 
-
-def start_failed_login_bursts(spark: SparkSession, tables_dir: str, sink: str, checkpoint: str,
-                              trigger: str | None = "1 minute", threshold: int = 5,
-                              lateness: str = DEFAULT_LATENESS, heartbeat_dir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    df = failed_login_bursts(read_stream(spark, tables_dir, "audit_events", max_files_per_trigger), threshold, lateness,
-                             _beats(spark, heartbeat_dir))
-    return _start(df, sink, checkpoint, trigger)
+    Windows close in order of time, so the open ones come after the last in
+    the sink, and only that part of the log is read again.
+    """
+    log = read_table(spark, tables_dir, "audit_events")
+    closed = spark.read.schema(monitor(log).schema).parquet(sink)
+    last = closed.agg(F.max("window_end").alias("end")).first().end
+    return closed.unionByName(monitor(log if last is None else log.where(F.col("event_time") >= F.lit(last))))
 
 
-def _final(spark: SparkSession, name: str, tables_dir: str, starter, run_dir: str | None) -> DataFrame:
-    from orderflow.session import new_run_dir
+def _run(spark: SparkSession, name: str, monitor: Callable[..., DataFrame], tables_dir: str, run_dir: str | None) -> DataFrame:
     d = run_dir or new_run_dir(spark, name)
-    hb = f"{d}/heartbeats"
-    run_finite_with_flush(
-        spark, lambda: starter(spark, tables_dir, f"{d}/out", f"{d}/checkpoint", trigger=None, heartbeat_dir=hb), hb)
-    return spark.read.parquet(f"{d}/out")
+    run_to_completion(start_monitor(spark, monitor, tables_dir, f"{d}/out", f"{d}/checkpoint", trigger=None))
+    return windows_so_far(spark, monitor, tables_dir, f"{d}/out")
 
 
 def stream_security_log_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Runs the hourly monitor over the whole log; every window is final at the end."""
-    return _final(spark, "log-counts", tables_dir, start_hourly_counts, run_dir) \
+    """Runs the hourly monitor over what is new in the log and returns all windows.
+
+    A later run with the same ``run_dir`` goes on from there.
+    """
+    return _run(spark, "log-counts", hourly_counts, tables_dir, run_dir) \
         .select("window_start", "action_id", "records", "failed", "logins")
 
 
 def stream_failed_login_bursts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Runs the burst monitor over the whole log; returns every flagged (login, window)."""
-    return _final(spark, "login-bursts", tables_dir, start_failed_login_bursts, run_dir) \
-        .select("login", "window_start", "window_end", "failures")
+    """Runs the burst monitor over what is new in the log; returns every flagged (login, window).
+
+    A later run with the same ``run_dir`` goes on from there.
+    """
+    return _run(spark, "login-bursts", failed_login_bursts, tables_dir, run_dir)

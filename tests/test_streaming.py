@@ -86,18 +86,22 @@ def test_sessions_survive_restart_and_late_records(spark, request, which, scratc
     assert_same(sessions.current_sessions(spark, f"{scratch}/out"), src, load_sql("plans/user_sessions.sql"))
 
 
+MONITORS = [(log_monitors.stream_security_log_counts, "streaming/hourly_log_counts.sql"),
+            (log_monitors.stream_failed_login_bursts, "streaming/failed_login_bursts.sql")]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_hourly_counts_close_every_window(spark, request, which, scratch):
+@pytest.mark.parametrize("monitor, sql", MONITORS)
+def test_monitors_count_records_that_come_after_a_finished_run(spark, request, which, monitor, sql, scratch):
     src = request.getfixturevalue(which)
     tables = f"{scratch}/tables"
     parts = _stage(src, tables, "audit_events", "event_id")
-    _arrive(parts, tables, "audit_events")
-    hb = f"{scratch}/hb"
-    common.run_finite_with_flush(spark, lambda: log_monitors.start_hourly_counts(
-        spark, tables, f"{scratch}/out", f"{scratch}/ck", trigger=None, heartbeat_dir=hb,
-        max_files_per_trigger=2), hb)
-    out = spark.read.parquet(f"{scratch}/out").select("window_start", "action_id", "records", "failed", "logins")
-    assert_same(out, src, load_sql("streaming/hourly_log_counts.sql"))
+    _arrive(parts[:3], tables, "audit_events")
+    first = monitor(spark, tables, f"{scratch}/run").count()
+    closed = spark.read.parquet(f"{scratch}/run/out").count()
+    _arrive(parts[3:], tables, "audit_events")
+    assert_same(monitor(spark, tables, f"{scratch}/run"), src, load_sql(sql))
+    assert closed <= first and closed < spark.read.parquet(f"{scratch}/run/out").count()
 
 
 def test_hourly_counts_hold_no_list_of_logins(spark, odd):
