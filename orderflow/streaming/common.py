@@ -64,8 +64,12 @@ class BatchLedger:
     def is_committed(self, batch_id: int) -> bool:
         return self._marker(batch_id) is not None
 
+    def markers(self) -> DataFrame | None:
+        """All markers with their batch_id and values, or None before the first."""
+        return self._read(self.root)
+
     def committed_ids(self) -> list[int]:
-        markers = self._read(self.root)
+        markers = self.markers()
         return sorted(r.batch_id for r in markers.select("batch_id").collect()) if markers else []
 
     def latest_before(self, batch_id: int) -> tuple[int, dict] | None:

@@ -69,13 +69,32 @@ def test_capture_keeps_old_records_that_arrive_last(spark, scratch):
         rows = spark.range(first, first + 100).unionAll(spark.range(10**12, 10**12 + 5))
         rows.selectExpr("id as event_id", "timestamp'2025-03-01 23:30:00+00:00' as event_time", "'LGIS' as action_id", *nulls).coalesce(1) \
             .write.mode("append").parquet(f"{scratch}/tables/audit_events.parquet")
-        common.run_to_completion(security_capture.start_capture(spark, f"{scratch}/tables", f"{scratch}/log", f"{scratch}/ck", trigger=None))
+        common.run_to_completion(security_capture.start_capture(spark, f"{scratch}/tables", f"{scratch}/log", f"{scratch}/ck", trigger=None, records_per_file=30))
     captured = security_capture.read_captured(spark, f"{scratch}/log")
     assert captured.count() == captured.select("event_id").distinct().count() == 300
     assert [str(r.event_date) for r in captured.select("event_date").distinct().collect()] == ["2025-03-01"]
     assert len(captured.inputFiles()) > 3  # a busy day has several writers
 
 
+def test_compacted_log_has_a_file_per_date_and_all_records(spark, odd, scratch):
+    tables, log, archive = (f"{scratch}/{name}" for name in ("tables", "log", "archive"))
+    parts = _stage(odd, tables, "audit_events", "event_time")
+    capture = lambda: common.run_to_completion(security_capture.start_capture(spark, tables, log, f"{scratch}/ck", trigger=None, max_files_per_trigger=1))
+    _arrive(parts[:4], tables, "audit_events")
+    capture()
+    written = len(spark.read.parquet(log).inputFiles())
+    assert security_capture.compact_captured(spark, log, archive) == written
+    compacted = security_capture.read_captured(spark, log, archive)
+    dates = compacted.select("event_date").distinct().count()
+    assert dates == len(compacted.inputFiles()) <= written <= dates + 3
+    assert security_capture.compact_captured(spark, log, archive) == 0
+    _arrive(parts[4:], tables, "audit_events")
+    capture()
+    for _ in range(2):  # before and after the new files are taken in
+        assert_same(security_capture.read_captured(spark, log, archive), odd, load_sql("streaming/captured_events.sql"))
+        security_capture.compact_captured(spark, log, archive)
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_sessions_survive_restart_and_late_records(spark, request, which, scratch):
     src = request.getfixturevalue(which)
