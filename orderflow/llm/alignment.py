@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_LETTERS = 8_000_000
+CACHED_LETTERS = 4_000_000
 """A worker starts its cache of words afresh when they come to so many letters."""
 
 ROWS_AT_ONCE = 200
@@ -177,6 +177,14 @@ def align_tokens(documents: DataFrame, byte_level_path: str, pieces_path: str, i
     return rows.mapInArrow(align, "doc_id long, n_a long, n_b long, groups string, links binary")
 
 
+def _links(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The links of all rows, and where each row's begin (with the final end); nothing is copied."""
+    column = rows["links"].cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], "<i8")[column.offset:column.offset + len(column) + 1] // 8
+    data = np.frombuffer(column.buffers()[2] or b"", "<i8", ends[-1])
+    return data[ends[0]:], ends - ends[0]
+
+
 def link_support(aligned: DataFrame, pieces_path: str) -> DataFrame:
     """Replaces ``links`` by how well the whole corpus supports them: n_links, n_best, count_sum.
 
@@ -195,9 +203,10 @@ def link_support(aligned: DataFrame, pieces_path: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            own, n = np.unique(np.frombuffer(b"".join(batch["links"].to_pylist()), "<i8"), return_counts=True)
-            pairs, at = np.unique(np.concatenate([pairs, own]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
+            for first in range(0, len(batch), ROWS_AT_ONCE * 5):
+                own, n = np.unique(_links(batch.slice(first, ROWS_AT_ONCE * 5))[0], return_counts=True)
+                pairs, at = np.unique(np.concatenate([pairs, own]), return_inverse=True)
+                counts = np.bincount(at, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
 
     table = aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
@@ -210,13 +219,14 @@ def link_support(aligned: DataFrame, pieces_path: str) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = sent.value
-        for batch in batches:
-            packed = batch["links"].to_pylist()
-            ends = np.cumsum([0, *map(len, packed)]) // 8
-            at = np.searchsorted(pairs, np.frombuffer(b"".join(packed), "<i8"))
-            sums = [np.diff(np.concatenate([[0], np.cumsum(x[at])])[ends]) for x in (best.astype(np.int64), counts)]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(np.diff(ends)), *map(pa.array, sums)],
-                                             names=[*kept, "n_links", "n_best", "count_sum"])
+        for whole in batches:
+            for first in range(0, len(whole), ROWS_AT_ONCE * 5):
+                batch = whole.slice(first, ROWS_AT_ONCE * 5)
+                links, ends = _links(batch)
+                at = np.searchsorted(pairs, links)
+                sums = [np.diff(np.concatenate([[0], np.cumsum(x[at])])[ends]) for x in (best, counts)]
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(np.diff(ends)), *map(pa.array, sums)],
+                                                 names=[*kept, "n_links", "n_best", "count_sum"])
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in aligned.dtypes if name != "links")
     return aligned.mapInArrow(look_up, f"{schema}, n_links long, n_best long, count_sum long")
