@@ -2,7 +2,9 @@
 
 The join never compares texts that cannot link.  Every set of shingles is
 ordered from rare to frequent; two sets can only link if they share one of
-the first few shingles (their prefixes).  Sets that share one are first
+the first few shingles (their prefixes).  A text with enough shingles of its
+own has no other candidates, however many passages it shares.  Sets that share
+a shingle of their prefixes are first
 compared with a single centre for each shingle, which joins large families of
 near copies at a cost linear in their size.  The groups found are then the
 columns of a token-group matrix: a group has the union of its members'
@@ -19,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +29,9 @@ from orderflow.operators.components import connected_components
 from orderflow.llm.hashing import mix, shingle_sets
 from orderflow.work import WorkTables, broadcast_if_small
 
-FREQUENT_SHARE = 2000
-"""A shingle counts as frequent from one in so many texts on.  So there are at
-most this many times the mean set size of them, at any size of the corpus."""
+COUNTED = 2.5
+"""Shingles with the lowest hashes are counted over all texts, this many times as
+many as two linked sets may differ in, so that a text finds enough rare ones."""
 
 SKETCH_BITS = 1024
 """Size of a set's sketch: for each part of the hash space, whether it has an odd number of shingles."""
@@ -42,55 +45,52 @@ def _arrow_lists(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64))
 
 
-def _repeated_in_batch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _summaries(batches: Iterator[pa.RecordBatch], words: int, threshold: int) -> Iterator[pa.RecordBatch]:
+    counted_below = np.uint64(min(COUNTED * (100 - threshold) / 100, 0.999) * 2.0 ** 64)
+    row = TaskContext.get().partitionId() << 40
     for batch in batches:
-        sets = list(shingle_sets(batch["text"], words))
-        found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([found[counts > 1].view(np.int64), counts[counts > 1]], names=["shingle", "n"])
-
-
-def frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in at least one of FREQUENT_SHARE texts, with their frequency.
-
-    Only counts above one within a batch are added up, so a frequency may be
-    too low.  It only decides the order in which shingles are tried.
-    """
-    least = max(4, texts.count() // FREQUENT_SHARE)
-    found = (texts.select("text").mapInArrow(lambda b: _repeated_in_batch(b, words), "shingle long, n long")
-             .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow())
-    shingles = found["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], found["n"].to_numpy()[order]
-
-
-def _prefix(shingles: np.ndarray, n: int, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The first n shingles from rare to frequent; ties and all rare ones go by hash."""
-    if not len(frequent):
-        return shingles[:n]
-    at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-    known = frequent[at] == shingles
-    rare = shingles[~known][:n]
-    if len(rare) == n:
-        return rare
-    rest = shingles[known]
-    return np.concatenate([rare, rest[np.lexsort((rest, counts[at[known]]))][:n - len(rare)]])
-
-
-def _summaries(batches: Iterator[pa.RecordBatch], words: int, threshold: int,
-               frequent: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, first, second, prefixes, sketches = [], [], [], [], []
+        sizes, first, second, prefixes, counted, others, sketches = [], [], [], [], [], [], []
         for s in shingle_sets(batch["text"], words):
             sizes.append(len(s))
             first.append(int(s.sum()) if len(s) else 0)
             second.append(int(mix(s).sum()) if len(s) else 0)
             odd = np.bincount((s >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS) & 1
             sketches.append(np.packbits(odd.astype(np.uint8)).view(np.uint64))
-            prefixes.append(_prefix(s, len(s) + 1 + -len(s) * threshold // 100 if len(s) else 0, frequent, counts))
+            prefixes.append(len(s) + 1 + -len(s) * threshold // 100 if len(s) else 0)
+            known = int(np.searchsorted(s, counted_below))
+            counted.append(s[:known])
+            others.append(s[known:max(known, prefixes[-1])])
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(sizes, pa.int64()), np.array(first, np.uint64).view(np.int64),
-             np.array(second, np.uint64).view(np.int64), _arrow_lists(prefixes), _arrow_lists(sketches)],
-            names=["id", "n", "sum", "mixed", "prefix", "sketch"])
+            [np.arange(row, row + len(sizes)), batch["id"], pa.array(sizes, pa.int64()), np.array(first, np.uint64).view(np.int64),
+             np.array(second, np.uint64).view(np.int64), pa.array(prefixes, pa.int32()), _arrow_lists(counted), _arrow_lists(others),
+             _arrow_lists(sketches)],
+            names=["row", "id", "n", "sum", "mixed", "prefix", "counted", "others", "sketch"])
+        row += len(sizes)
+
+
+def _prefixes(sets: DataFrame, work: WorkTables) -> DataFrame:
+    """The first shingles of every set, from rare to frequent, that other sets have too.
+
+    The order is the same for all sets: first the counted shingles by the
+    number of sets that have them, then the others by hash.  Most texts have
+    more shingles of their own than their prefix is long and give no rows.
+    ``rest`` is how much of a set is left from a shingle on.
+    """
+    drawn = sets.select("row", F.explode("counted").alias("shingle"))
+    several = work.keep(drawn.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"))
+    repeated = (drawn.join(broadcast_if_small(several), "shingle").groupBy("row")
+                .agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("repeated")))
+    known = F.size("counted")
+    entry = lambda shingle, at: F.struct(shingle.alias("shingle"), (F.col("n") - at).alias("rest"))
+    first = F.transform(F.slice("repeated", F.lit(1), F.greatest(F.lit(0), F.least(F.col("prefix"), "known") - F.col("own"))),
+                        lambda x, i: entry(x["shingle"], F.col("own") + i))
+    then = F.transform("others", lambda x, i: entry(x, F.col("known") + i))
+    found = (sets.select("row", "id", "n", "prefix", "others", known.alias("known")).join(repeated, "row", "left")
+             .withColumn("own", F.col("known") - F.when(F.col("repeated").isNull(), 0).otherwise(F.size("repeated")))
+             .select("id", "n", F.explode(F.when(F.col("repeated").isNull(), then).otherwise(F.concat(first, then))).alias("entry")))
+    kept = work.keep(found.select("entry.shingle", "id", "n", "entry.rest"))
+    work.drop(several)
+    return kept
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -142,21 +142,22 @@ def similar_texts(documents: DataFrame, work: WorkTables, words: int = 5, thresh
     Returns id, n_shingles and component_id, the smallest id of the group.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    frequent, counts = frequent_shingles(texts, words)
-    summaries = work.keep(texts.mapInArrow(lambda b: _summaries(b, words, threshold, frequent, counts),
-                                           "id long, n long, sum long, mixed long, prefix array<long>, sketch array<long>"))
+    sets = work.keep(texts.mapInArrow(lambda b: _summaries(b, words, threshold),
+                                      "row long, id long, n long, sum long, mixed long, prefix int, "
+                                      "counted array<long>, others array<long>, sketch array<long>"))
     equal = ["n", "sum", "mixed"]
-    copies = summaries.where("n > 0 and id is not null").groupBy(*equal).agg(F.min("id").alias("same"))
-    copies = work.keep(copies)
-    different = summaries.join(broadcast_if_small(copies.select(F.col("same").alias("id"))), "id", "left_semi")
-    sketches = different.select("id", "n", "sketch")
-
-    # texts that share a shingle of their prefixes; rest is what is left of a set from that shingle on
-    entries = (different.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
-               .select("shingle", "id", "n", (F.col("n") - F.col("at")).alias("rest")))
+    summaries = work.keep(sets.select("id", *equal, "sketch"))
+    copies = work.keep(summaries.where("n > 0 and id is not null").groupBy(*equal).agg(F.min("id").alias("same")))
+    one_of_each = broadcast_if_small(copies.select(F.col("same").alias("id")))
+    sketches = summaries.join(one_of_each, "id", "left_semi").select("id", "n", "sketch")
+
+    # texts that share a shingle of their prefixes
+    entries = _prefixes(sets.join(one_of_each, "id", "left_semi"), work)
+    work.drop(sets)
     centres = (entries.groupBy("shingle").agg(F.count("*").alias("texts"), F.min(F.struct((F.col("n") - F.col("rest")).alias("at"), "id", "n", "rest")).alias("centre"))
                .where("texts > 1").select("shingle", "centre"))
     shared = work.keep(entries.join(centres, "shingle"))
+    work.drop(entries)
     centre = F.col("centre")
     tried = work.keep(
         shared.where(F.col("id") != centre["id"])
@@ -204,7 +205,7 @@ def similar_texts(documents: DataFrame, work: WorkTables, words: int = 5, thresh
 
     same = copies.join(connected.select(F.col("id").alias("same"), "component"), "same", "left")
     alone = F.when(F.col("id").isNotNull(), F.coalesce("component", "same", "id"))
-    found = work.keep(summaries.drop("prefix").join(same, equal, "left")
+    found = work.keep(summaries.drop("sketch").join(same, equal, "left")
                       .select("id", F.col("n").alias("n_shingles"), alone.alias("component_id")))
     by_id = found.groupBy("id").agg(F.min("component_id").alias("component_id"))
     return found.drop("component_id").join(by_id, "id", "left").withColumnRenamed("id", id_column)

@@ -42,9 +42,9 @@ def shingles(text, n):
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-@pytest.mark.parametrize("n, threshold, frequent", [(3, 90, 2000), (5, 80, 2000), (2, 60, 5), (1, 75, 3)])
-def test_similar_texts_match_all_pairs(spark, work, monkeypatch, n, threshold, frequent):
-    monkeypatch.setattr(texts, "FREQUENT_SHARE", frequent)
+@pytest.mark.parametrize("n, threshold, counted", [(3, 90, 2.5), (5, 80, 2.5), (2, 60, 0.5), (1, 75, 0)])
+def test_similar_texts_match_all_pairs(spark, work, monkeypatch, n, threshold, counted):
+    monkeypatch.setattr(texts, "COUNTED", counted)
     monkeypatch.setattr(texts, "GROUP_SIZE", 3)
     draw = random.Random(n)
     words = [f"w{i}" for i in range(30)] + ["é", "The", "the"]
