@@ -29,9 +29,13 @@ from orderflow.operators.components import connected_components
 from orderflow.llm.hashing import mix, shingle_sets
 from orderflow.work import WorkTables, broadcast_if_small
 
-COUNTED = 2.5
-"""Shingles with the lowest hashes are counted over all texts, this many times as
-many as two linked sets may differ in, so that a text finds enough rare ones."""
+FREQUENT_SHARE = 2000
+"""A shingle counts as frequent from one in so many texts on.  So there are at
+most this many times the mean set size of them, at any size of the corpus."""
+
+COUNTED = 1.5
+"""Of the shingles that are not frequent, those with the lowest hashes are counted over
+all texts: this many times as many as two linked sets may differ in."""
 
 SKETCH_BITS = 1024
 """Size of a set's sketch: for each part of the hash space, whether it has an odd number of shingles."""
@@ -45,7 +49,42 @@ def _arrow_lists(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64))
 
 
-def _summaries(batches: Iterator[pa.RecordBatch], words: int, threshold: int) -> Iterator[pa.RecordBatch]:
+def _repeated_in_batch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = list(shingle_sets(batch["text"], words))
+        found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([found[counts > 1].view(np.int64), counts[counts > 1]], names=["shingle", "n"])
+
+
+def frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles in at least one of FREQUENT_SHARE texts, with their frequency.
+
+    Only counts above one within a batch are added up, so a frequency may be
+    too low.  It only decides the order in which shingles are tried.
+    """
+    least = max(4, texts.count() // FREQUENT_SHARE)
+    found = (texts.select("text").mapInArrow(lambda b: _repeated_in_batch(b, words), "shingle long, n long")
+             .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow())
+    shingles = found["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found["n"].to_numpy()[order]
+
+
+def _counted_and_others(shingles: np.ndarray, below: np.uint64, n: int, frequent: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of a set's shingles that are counted, and the next ones up to n in all: rare ones by hash, then frequent ones."""
+    at = np.minimum(np.searchsorted(frequent, shingles), max(0, len(frequent) - 1))
+    known = frequent[at] == shingles if len(frequent) else np.zeros(len(shingles), bool)
+    rare = shingles[~known]
+    counted = int(np.searchsorted(rare, below))
+    others = rare[counted:max(counted, n)]
+    if len(rare) < n:
+        rest = shingles[known]
+        others = np.concatenate([others, rest[np.lexsort((rest, counts[at[known]]))][:n - len(rare)]])
+    return rare[:counted], others
+
+
+def _summaries(batches: Iterator[pa.RecordBatch], words: int, threshold: int,
+               frequent: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     counted_below = np.uint64(min(COUNTED * (100 - threshold) / 100, 0.999) * 2.0 ** 64)
     row = TaskContext.get().partitionId() << 40
     for batch in batches:
@@ -57,9 +96,9 @@ def _summaries(batches: Iterator[pa.RecordBatch], words: int, threshold: int) ->
             odd = np.bincount((s >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS) & 1
             sketches.append(np.packbits(odd.astype(np.uint8)).view(np.uint64))
             prefixes.append(len(s) + 1 + -len(s) * threshold // 100 if len(s) else 0)
-            known = int(np.searchsorted(s, counted_below))
-            counted.append(s[:known])
-            others.append(s[known:max(known, prefixes[-1])])
+            low, next_ones = _counted_and_others(s, counted_below, prefixes[-1], frequent, counts)
+            counted.append(low)
+            others.append(next_ones)
         yield pa.RecordBatch.from_arrays(
             [np.arange(row, row + len(sizes)), batch["id"], pa.array(sizes, pa.int64()), np.array(first, np.uint64).view(np.int64),
              np.array(second, np.uint64).view(np.int64), pa.array(prefixes, pa.int32()), _arrow_lists(counted), _arrow_lists(others),
@@ -72,13 +111,13 @@ def _prefixes(sets: DataFrame, work: WorkTables) -> DataFrame:
     """The first shingles of every set, from rare to frequent, that other sets have too.
 
     The order is the same for all sets: first the counted shingles by the
-    number of sets that have them, then the others by hash.  Most texts have
+    number of sets that have them, then the others by hash, frequent ones last.  Most texts have
     more shingles of their own than their prefix is long and give no rows.
     ``rest`` is how much of a set is left from a shingle on.
     """
     drawn = sets.select("row", F.explode("counted").alias("shingle"))
     several = work.keep(drawn.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"))
-    repeated = (drawn.join(broadcast_if_small(several), "shingle").groupBy("row")
+    repeated = (drawn.join(several, "shingle").groupBy("row")
                 .agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("repeated")))
     known = F.size("counted")
     entry = lambda shingle, at: F.struct(shingle.alias("shingle"), (F.col("n") - at).alias("rest"))
@@ -142,7 +181,8 @@ def similar_texts(documents: DataFrame, work: WorkTables, words: int = 5, thresh
     Returns id, n_shingles and component_id, the smallest id of the group.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sets = work.keep(texts.mapInArrow(lambda b: _summaries(b, words, threshold),
+    frequent, counts = frequent_shingles(texts, words)
+    sets = work.keep(texts.mapInArrow(lambda b: _summaries(b, words, threshold, frequent, counts),
                                       "row long, id long, n long, sum long, mixed long, prefix int, "
                                       "counted array<long>, others array<long>, sketch array<long>"))
     equal = ["n", "sum", "mixed"]

@@ -42,9 +42,10 @@ def shingles(text, n):
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-@pytest.mark.parametrize("n, threshold, counted", [(3, 90, 2.5), (5, 80, 2.5), (2, 60, 0.5), (1, 75, 0)])
-def test_similar_texts_match_all_pairs(spark, work, monkeypatch, n, threshold, counted):
+@pytest.mark.parametrize("n, threshold, counted, frequent", [(3, 90, 1.5, 2000), (5, 80, 1.5, 2000), (2, 60, 0.5, 5), (1, 75, 0, 3)])
+def test_similar_texts_match_all_pairs(spark, work, monkeypatch, n, threshold, counted, frequent):
     monkeypatch.setattr(texts, "COUNTED", counted)
+    monkeypatch.setattr(texts, "FREQUENT_SHARE", frequent)
     monkeypatch.setattr(texts, "GROUP_SIZE", 3)
     draw = random.Random(n)
     words = [f"w{i}" for i in range(30)] + ["é", "The", "the"]
