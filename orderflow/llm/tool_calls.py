@@ -15,11 +15,40 @@ from orderflow.work import WorkTables
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
+RULES = {"type", "enum", "required", "properties", "additionalProperties", "items"}
+NOTES = {"$schema", "$id", "$comment", "title", "description", "default", "examples"}
+
+
+def check_schema(schema: dict, at: str = "arguments") -> None:
+    """Raises ValueError for a schema with a rule that :func:`schema_problem` does not apply."""
+    if not isinstance(schema, dict):
+        raise ValueError(f"the schema of {at} is not an object")
+    if unknown := sorted(set(schema) - RULES - NOTES):
+        raise ValueError(f"the schema of {at} has the unsupported rule {unknown[0]}")
+    if wrong := [kind for kind in _kinds(schema) if kind not in TYPES]:
+        raise ValueError(f"the schema of {at} has the unknown type {wrong[0]}")
+    if not isinstance(schema.get("additionalProperties", True), bool):
+        raise ValueError(f"the schema of {at} has a schema for additional properties, which is not supported")
+    for name, inner in schema.get("properties", {}).items():
+        check_schema(inner, f"{at}.{name}")
+    if "items" in schema:
+        check_schema(schema["items"], f"{at}[]")
+
+
+def _kinds(schema: dict) -> list[str]:
+    kinds = schema.get("type", [])
+    return [kinds] if isinstance(kinds, str) else kinds
+
+
+def _is_a(value: object, kind: str) -> bool:
+    return isinstance(value, TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
 def schema_problem(value: object, schema: dict, at: str = "arguments") -> str | None:
     """The first way in which a value breaks a JSON schema of types, enums, required and known fields, and items."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at} is not of type {kind}"
+    kinds = _kinds(schema)
+    if kinds and not any(_is_a(value, kind) for kind in kinds):
+        return f"{at} is not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at} is not an allowed value"
     if isinstance(value, dict):
@@ -46,6 +75,7 @@ def _rendered(row: dict, schemas: dict[str, dict]) -> tuple[str | None, str | No
     try:
         arguments = json.loads(row["arguments"] or "")
         text = canonical_json({"arguments": arguments, "id": row["call_id"], "name": row["name"], "result": row["content"]})
+        text.encode()  # half of a surrogate pair is no text
     except (ValueError, RecursionError):
         return None, "arguments are not JSON"
     problem = schema_problem(arguments, schemas[row["name"]])
@@ -88,8 +118,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     repeat an id the smallest counts.  Calls without an id are left out, as
     are results without a call; a predecessor that does not exist is ignored.
 
+    A schema may use RULES, and NOTES without effect; one with any other rule
+    raises ValueError before anything runs.
+
     Returns conv_id, depth, turn, call_id, name, json and problem.
     """
+    for name, schema in schemas.items():
+        check_schema(schema, name)
     ids = ["conv_id", "call_id"]
     one = lambda table, *columns: (table.where("conv_id is not null and call_id is not null").groupBy(*ids)
                                    .agg(F.min(F.struct(*columns)).alias("one")).select(*ids, "one.*"))

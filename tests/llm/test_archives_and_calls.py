@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderflow.llm.fixity import audit_replicas, read_warc, write_warc
@@ -62,3 +63,19 @@ def test_long_chain_of_calls(spark, work):
                                     F.lit('{"a":1}').alias("arguments"), (F.col("id") - 1).alias("after"))
     results = calls.select("conv_id", "call_id", "turn", F.lit("r").alias("content"))
     assert [r.call_id for r in link_tool_calls(calls, results, SCHEMAS, work).collect()] == list(range(500))
+
+
+def test_arguments_of_several_types_and_broken_text(spark, work):
+    schemas = {"find": {"type": "object", "description": "made up", "properties": {"key": {"type": ["string", "null"]}}}}
+    arguments = ['{"key":null}', '{"key":"a"}', '{"key":1}', '{"key":"\\ud800"}']
+    calls = spark.createDataFrame([(1, i, i, "find", a, None) for i, a in enumerate(arguments)],
+                                  "conv_id long, call_id long, turn int, name string, arguments string, after long")
+    results = calls.select("conv_id", "call_id", "turn", F.lit("r").alias("content"))
+    assert [r.problem for r in link_tool_calls(calls, results, schemas, work).collect()] == [
+        None, None, "arguments.key is not of type string or null", "arguments are not JSON"]
+
+
+@pytest.mark.parametrize("rule", [{"minimum": 0}, {"type": "text"}, {"additionalProperties": {}}, {"items": {"pattern": "a"}}])
+def test_schemas_with_other_rules_are_refused(spark, work, rule):
+    with pytest.raises(ValueError):
+        link_tool_calls(None, None, {"find": {"properties": {"key": rule}}}, work)
