@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from orderflow.llm.hashing import mix, powers, text_pieces, word_hashes
 from orderflow.work import WorkTables, broadcast_if_small
 
-SENTENCE_END = re.compile(rb"[.!?]+[\"')\]]*(?=[\x20\x09-\x0D])|\xe3\x80\x82|\xef\xbc[\x81\x9f]|\n"
-                          rb"|(?<=[\x20\x09-\x0D])(?=[A-Z]|\xc3[\x80-\x9e])")
-"""End marks before white space, those of Chinese and Japanese, a line's end, or the
-place before a capital letter, as pasted passages often follow half a sentence."""
+SENTENCE_END = re.compile(rb"[.!?]+[\"')\]]*(?=[\x20\x09-\x0D])|\xe3\x80\x82|\xef\xbc[\x81\x9f]|\n")
+"""End marks before white space, those of Chinese and Japanese, or a line's end."""
+
+CAPITAL = re.compile(rb"(?<=[\x20\x09-\x0D])(?=[A-Z]|\xc3[\x80-\x9e])")
+"""Where a run may also begin or end, as pasted passages often follow half a
+sentence.  It does not count as the end of a sentence."""
 
 FILTER_BITS = 28
 """Size of the table of hashes that repeat, as a power of two.  It is the same for any
@@ -65,19 +67,22 @@ class Words:
 
 
 def sentence_runs(words: Words, sentences: int, least_words: int) -> Runs:
-    """The shortest runs that start, or end, at each sentence and have ``sentences`` sentences and ``least_words`` words.
+    """The shortest runs that start, or end, at each sentence or capital letter and have ``sentences`` ends of sentences and ``least_words`` words.
 
     Case and white space make no difference, and sentences without words don't count.
     """
     starts = words.starts
-    cuts = np.unique(np.concatenate([starts, [m.end() for m in SENTENCE_END.finditer(words.data.tobytes())]]).astype(np.int64))
+    data = words.data.tobytes()
+    ends = np.concatenate([starts, [m.end() for m in SENTENCE_END.finditer(data)]]).astype(np.int64)
+    cuts = np.unique(np.concatenate([ends, [m.end() for m in CAPITAL.finditer(data)]]).astype(np.int64))
     counts = np.searchsorted(words.at, cuts)  # words before each cut
     full = np.flatnonzero(counts[1:] > counts[:-1])
     low, high = counts[full], counts[full + 1]
     text = np.searchsorted(starts, cuts[full], side="right") - 1
     each = np.arange(len(full))
-    ahead = np.maximum(np.searchsorted(high, low + least_words), each + sentences - 1)
-    back = np.minimum(np.searchsorted(low, high - least_words, side="right") - 1, each - sentences + 1)
+    ended = np.cumsum(np.append(0, np.isin(cuts[full + 1], ends)))  # sentences that end before each part
+    ahead = np.maximum(np.searchsorted(high, low + least_words), np.searchsorted(ended, ended[:-1] + sentences) - 1)
+    back = np.minimum(np.searchsorted(low, high - least_words, side="right"), np.searchsorted(ended, ended[1:] - sentences, side="right")) - 1
     runs = np.concatenate([np.stack([each, ahead], 1)[ahead < len(full)], np.stack([back, each], 1)[back >= 0]])
     first, last = np.unique(runs[text[runs[:, 0]] == text[runs[:, 1]]], axis=0).T
     of = text[first]
@@ -186,7 +191,8 @@ def remove_repeated_spans(documents: DataFrame, work: WorkTables, sentences: int
 
     Runs of ``sentences`` or more consecutive sentences with at least
     ``least_words`` words count, and all runs of ``passage_words`` or more
-    words, wherever they begin and end.  The first place of a run, by id and
+    words, wherever they begin and end.  The first and the last sentence of a
+    run may be cut off at a capital letter.  The first place of a run, by id and
     position, keeps it; all that any other place covers is removed.  What is
     around it stays byte for byte.  In scripts without spaces between words
     each ideograph or kana is a word.
