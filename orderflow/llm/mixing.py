@@ -49,24 +49,28 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
 
     Each document's number of copies is a Poisson draw whose mean is its
     source's repetition rate (:func:`repetition_rates`).  The draw inverts the
-    distribution at a hash of id and seed, so the same input gives the same
+    distribution at a hash of id, text and seed, so the same input gives the same
     mix on any cluster.  Copies are dealt out over all partitions by hash.
 
-    A null source is a source.  Rows with equal ids get equal draws.  Sources
+    A null source is a source.  Rows with equal ids and texts get equal
+    draws; rows without an id are told apart by their text.  Sources
     without text are left out, so a table without any text gives no rows.  The
     result has all columns of ``documents`` and ``copy``, which counts from 1
     and replaces a column of that name.
     """
     kept = documents.drop("copy")
+    name = "_rate"
+    while name.lower() in map(str.lower, kept.columns):
+        name += "_"
     rates = repetition_rates(documents, weights, temperature, growth, source_column, text_column)
     draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_MEAN)).cast("int")
-    table = rates.where("rate > 0").select(F.struct("source", draws.alias("draws"), _distribution(F.col("rate") / draws).alias("sums")).alias("_rate"))
-    rate = F.col("_rate")
-    chance = lambda k: (F.shiftrightunsigned(F.xxhash64(F.lit(seed), k, F.col(id_column)), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
+    table = rates.where("rate > 0").select(F.struct("source", draws.alias("draws"), _distribution(F.col("rate") / draws).alias("sums")).alias(name))
+    rate = F.col(name)
+    chance = lambda k: (F.shiftrightunsigned(F.xxhash64(F.lit(seed), k, F.col(id_column), F.col(text_column)), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
     count = F.aggregate(F.sequence(F.lit(1), rate["draws"]), F.lit(0), lambda total, k: total + F.aggregate(
         F.array(chance(k)), F.lit(0), lambda _, u: F.size(F.filter(rate["sums"], lambda p: p <= u))))
     drawn = (kept.join(table, kept[source_column].eqNullSafe(rate["source"]))
-             .withColumn("copy", count).drop("_rate").where("copy > 0")
+             .withColumn("copy", count).drop(name).where("copy > 0")
              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copy")))))
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col("copy"))
+    place = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col(text_column), F.col("copy"))
     return drawn.repartition(place).sortWithinPartitions(place)

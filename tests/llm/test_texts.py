@@ -143,3 +143,17 @@ def test_mix_of_odd_rows(spark):
     table = spark.createDataFrame([(None, None, "a"), (1, "", None), (1, "xy", "b"), (1, "xy", "b")], "doc_id long, text string, source string")
     assert {r.text for r in mix_sources(table, growth=30).collect()} == {"xy"}
     assert mix_sources(table.limit(0)).collect() == []
+
+
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    table = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("s").alias("source"),
+                                     F.format_string("text %05d", "id").alias("text"), F.lit(0).alias("_rate"))
+    copies = [r["count"] for r in mix_sources(table).groupBy("text").count().collect()]
+    assert 1100 < len(copies) < 1430 and 1800 < sum(copies) < 2200
+
+
+def test_one_repeated_sentence_with_capitals_stays(spark, work):
+    notice = "This Work is licensed under the GNU General Public License, version 3."
+    rows = [(1, f"A first text. {notice} It ends here."), (2, f"Another one begins. {notice} Then it goes on.")]
+    found = remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"), work).collect()
+    assert {(r.doc_id, r.text) for r in found} == set(rows)
