@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.work import WorkTables
+from orderflow.work import WorkTables, broadcast_if_small
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]+"
@@ -99,7 +99,11 @@ def _measured(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
     size = len(STATISTICS)
     spread = {("factor", i, j): F.col(f"f{i}{j}") for i in range(size) for j in range(i + 1)}
     far = _distance([F.col(s) for s in STATISTICS], [F.col(f"m{i}") for i in range(size)], spread)
-    return vectors.join(estimate, "cell").withColumn("distance", far)
+    return vectors.join(broadcast_if_small(estimate, BROADCAST_CELLS), "cell").withColumn("distance", far)
+
+
+BROADCAST_CELLS = 100_000
+"""Estimates are sent to every executor up to so many cells (about 20 MB), so that a large cell's texts stay spread out."""
 
 
 def robust_estimates(vectors: DataFrame, work: WorkTables) -> DataFrame:
@@ -156,7 +160,7 @@ def text_outliers(documents: DataFrame, work: WorkTables, farthest: float = 40.0
     pooled = texts.withColumn("cell", F.when(F.col("n") >= least_cell, F.to_json("of")).otherwise(F.to_json(F.struct("of.lang"))))
     pools = pooled.groupBy("cell").agg(F.sum("n").alias("in_cell"))
     cells = work.keep(pooled.join(pools, "cell").select(F.struct("of").alias("key"), "usual", F.when(F.col("in_cell") >= least_cell, F.col("cell")).otherwise("all").alias("cell")))
-    placed = counted.join(cells, F.struct("of").eqNullSafe(F.col("key")), "left").drop("key", "of")
+    placed = counted.join(broadcast_if_small(cells, BROADCAST_CELLS), F.struct("of").eqNullSafe(F.col("key")), "left").drop("key", "of")
     words = F.greatest("n_words", F.lit(1))
     vectors = work.keep(placed.withColumns({
         "length": (F.col("word_chars") / words - F.col("usual")) * words / (words + 50),
@@ -168,7 +172,7 @@ def text_outliers(documents: DataFrame, work: WorkTables, farthest: float = 40.0
     size = len(STATISTICS)
     spread = {("factor", i, j): F.col(f"f{i}{j}") for i in range(size) for j in range(i + 1)}
     far = _distance([F.col(s) for s in STATISTICS], [F.col(f"m{i}") for i in range(size)], spread)
-    return (vectors.join(estimates, "cell", "left").withColumn("distance", F.when(~F.col("base_failed"), far))
+    return (vectors.join(broadcast_if_small(estimates, BROADCAST_CELLS), "cell", "left").withColumn("distance", F.when(~F.col("base_failed"), far))
             .select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
                     (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= farthest)).alias("kept"))
             .withColumnRenamed("id", id_column))
