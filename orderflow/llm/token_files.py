@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.hashing import text_pieces
+from orderflow.work import broadcast_if_small
 
 CACHED_WORDS = 700_000
 """Encoded words that one Python worker remembers before it starts afresh."""
@@ -126,4 +127,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     whole = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     parts = parts.select("part", (F.sum("size").over(whole) - F.col("size")).alias("base"))
-    return rows.join(parts, "part").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return rows.join(broadcast_if_small(parts), "part").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids")
