@@ -28,7 +28,8 @@ PARTITIONED = ("order_items", "shop_orders")
 RESULTS = ("charges", "purged_orders", "stock_movements")
 
 
-def _bucket(buckets: int):
+def order_bucket(buckets: int):
+    """The partition of an order, by a hash of its id."""
     return F.pmod(F.xxhash64(id_key("order_id")), F.lit(buckets)).cast("int").alias("bucket")
 
 
@@ -37,8 +38,13 @@ def _schema(name: str) -> T.StructType:
 
 
 def _write_buckets(rows: DataFrame, path: str, mode: str) -> None:
-    """Replaces the partitions that ``rows`` belong to and leaves the others alone."""
-    (rows.repartition("bucket").write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    """Replaces the partitions that ``rows`` belong to and leaves the others alone.
+
+    Files are sorted by order and have a Bloom filter of their order ids, so
+    that a lookup skips the row groups without its order.
+    """
+    (rows.repartition("bucket").sortWithinPartitions("bucket", "order_id").write.mode(mode)
+     .option("partitionOverwriteMode", "dynamic").option("parquet.bloom.filter.enabled#order_id", "true")
      .partitionBy("bucket").parquet(path))
 
 
@@ -49,7 +55,7 @@ def create_order_store(spark: SparkSession, tables_dir: str, store_dir: str, buc
     """
     check_output_dir(store_dir, tables_dir)
     for name in PARTITIONED:
-        _write_buckets(read_table(spark, tables_dir, name).select("*", _bucket(buckets)), table_path(store_dir, name), "errorifexists")
+        _write_buckets(read_table(spark, tables_dir, name).select("*", order_bucket(buckets)), table_path(store_dir, name), "errorifexists")
     write_table(read_table(spark, tables_dir, "products"), store_dir, "products")
     write_table(spark.range(1).select(F.lit(buckets).alias("buckets")), store_dir, "layout")
 
@@ -62,11 +68,24 @@ def read_store(spark: SparkSession, store_dir: str, name: str, buckets: list[int
     return table if buckets is None else table.where(F.col("bucket").isin(buckets))
 
 
+def count_buckets(spark: SparkSession, store_dir: str) -> int:
+    """Into how many partitions the store's orders are split."""
+    return spark.read.parquet(table_path(store_dir, "layout")).first().buckets
+
+
+def rows_of_orders(spark: SparkSession, store_dir: str, name: str, orders: DataFrame) -> DataFrame:
+    """The stored rows of the orders in ``orders`` (order_id without trailing spaces), read from their partitions alone."""
+    asked = orders.select("order_id").distinct()
+    near = [r.bucket for r in asked.select(order_bucket(count_buckets(spark, store_dir))).distinct().collect()]
+    rows = read_store(spark, store_dir, name, near)
+    return rows.join(asked, id_key(rows["order_id"]) == asked["order_id"], "left_semi").drop("bucket")
+
+
 def _stage(spark: SparkSession, store_dir: str, batch_dir: str, requests: DataFrame, cards: DataFrame) -> None:
     """Applies the requests and writes the changed partitions, the new stock and all results to the batch's folder."""
-    buckets = spark.read.parquet(table_path(store_dir, "layout")).first().buckets
+    buckets = count_buckets(spark, store_dir)
     requests = cut_lineage(requests.dropDuplicates(["request_id"]))
-    named = requests.select(id_key("order_id").alias("order_id"), _bucket(buckets)).where("order_id is not null").distinct()
+    named = requests.select(id_key("order_id").alias("order_id"), order_bucket(buckets)).where("order_id is not null").distinct()
     near = [r.bucket for r in named.select("bucket").distinct().collect()]
     products = read_store(spark, store_dir, "products")
     stored = {name: read_store(spark, store_dir, name, near).withColumn("_order", id_key("order_id")) for name in PARTITIONED}
@@ -76,7 +95,7 @@ def _stage(spark: SparkSession, store_dir: str, batch_dir: str, requests: DataFr
 
     outcome = cut_lineage(res["outcome"])
     changed = cut_lineage(requests.join(outcome.where("applied"), "request_id", "left_semi")
-                          .select(id_key("order_id").alias("_order"), _bucket(buckets)).distinct())
+                          .select(id_key("order_id").alias("_order"), order_bucket(buckets)).distinct())
     far = [r.bucket for r in changed.select("bucket").distinct().collect()]
     if far:
         lines = res["order_items"].select(*RAW_SCHEMAS["order_items"].names)
@@ -85,7 +104,7 @@ def _stage(spark: SparkSession, store_dir: str, batch_dir: str, requests: DataFr
         for name in PARTITIONED:
             rest = stored[name].where(F.col("bucket").isin(far)).join(changed.select("_order"), "_order", "left_anti").drop("_order", "bucket")
             new = after[name].join(changed.select(F.col("_order").alias("order_id")), "order_id", "left_semi")
-            _write_buckets(rest.unionByName(new).select("*", _bucket(buckets)), f"{batch_dir}/{name}.parquet", "overwrite")
+            _write_buckets(rest.unionByName(new).select("*", order_bucket(buckets)), f"{batch_dir}/{name}.parquet", "overwrite")
         res["products"].select(*products.columns).write.mode("overwrite").parquet(f"{batch_dir}/products.parquet")
     for name in RESULTS:
         res[name].write.mode("overwrite").parquet(f"{batch_dir}/{name}.parquet")

@@ -8,6 +8,8 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
+from orderflow.functions.cleaning import id_key
+from orderflow.plans import order_store
 from orderflow.streaming import admission, charges, common, log_monitors, security_capture, sessions
 from tests import brute
 from tests.oracle import assert_same, load_sql
@@ -134,17 +136,30 @@ def test_failed_login_bursts_match_batch(spark, odd, scratch):
     assert_same(df, odd, load_sql("streaming/failed_login_bursts.sql"))
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_stream_charges_survive_restart(spark, request, which, scratch):
+@pytest.mark.parametrize("which,stored", [("sf001", False), ("odd", False), ("odd", True)])
+def test_stream_charges_survive_restart(spark, request, which, stored, scratch):
     src = request.getfixturevalue(which)
-    tables = f"{scratch}/tables"
+    tables, store = f"{scratch}/tables", f"{scratch}/store" if stored else None
+    if stored:
+        order_store.create_order_store(spark, src, store, 16)
     parts = _stage(src, tables, "order_requests", "request_id")
     _two_runs(parts, tables, "order_requests", lambda: charges.start_charges(
-        spark, tables, f"{scratch}/out", f"{scratch}/ck", trigger=None, max_files_per_trigger=1))
+        spark, tables, f"{scratch}/out", f"{scratch}/ck", trigger=None, max_files_per_trigger=1, store_dir=store, snapshot_every=2))
     out = spark.read.parquet(f"{scratch}/out").select("request_id", "order_id", "card_last4", "amount", "message")
     assert_same(out, src, load_sql("plans/shipment_charges.sql"))
 
 
+def test_charges_read_only_the_partitions_of_their_orders(spark, odd, scratch):
+    order_store.create_order_store(spark, odd, f"{scratch}/store", 16)
+    applied = charges.AppliedStatuses(spark, f"{scratch}/applied")
+    writer = charges.ChargeWriter(spark, odd, f"{scratch}/out", applied, f"{scratch}/store")
+    lines = order_store.read_store(spark, f"{scratch}/store", "order_items")
+    order = lines.select(id_key("order_id").alias("order_id")).limit(1)
+    found = writer.rows_of("order_items", order)
+    assert found.count() > 0
+    assert "PartitionFilters: [isnotnull(bucket" in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_stream_admission_equals_sequential_admission(spark, request, which, scratch):
     src = request.getfixturevalue(which)
