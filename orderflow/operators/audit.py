@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.ordered import next_in_order
+
 AUDITED = ("name", "quantity", "description", "cost_price", "sales_price", "discount")
 
 
@@ -75,3 +77,31 @@ def table_as_of(current: DataFrame, audit: DataFrame, instant: dt.datetime, key:
     stored = current.select(key, F.struct(F.lit(True).alias("_exists"), *columns).alias("_stored"))
     return (stored.join(changes, key, "full_outer").select(key, F.coalesce("_past", "_later", "_stored").alias("_row"))
             .where("_row._exists").select(key, *[F.col(f"_row.{c}").alias(c) for c in columns]))
+
+
+def check_history(current: DataFrame, audit: DataFrame, key: str = "product_id", columns: tuple[str, ...] = CATALOG) -> DataFrame:
+    """Whether each key's changes follow from one another and lead to today's row.
+
+    A break is a change that does not start from what the one before it left: an
+    insert of a row that exists, a change of one that doesn't, or other old values.
+    Returns the key, changes, breaks, first_break (its audit_id) and
+    matches_catalog; rows without history match.
+    """
+    image = lambda side: F.struct(*[F.col(f"{side}{c}").alias(c) for c in columns])
+    h = audit.select(key, "audit_id", "event_time", F.col("instruction_type").alias("kind"), image("old_").alias("old"),
+                     image("new_").alias("new")).dropDuplicates(["audit_id"])
+    day = F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000))
+    h = next_in_order(h, key, ["event_time", "audit_id"], day, ["audit_id", "event_time", "kind", "old"])
+    gone = F.col("kind") == "DELETE"
+    follows = F.when(F.col("next_kind") == "INSERT", gone).otherwise(~gone & F.col("new").eqNullSafe(F.col("next_old")))
+    broken = F.col("next_audit_id").isNotNull() & ~follows
+    per_key = h.groupBy(key).agg(
+        F.count(F.lit(1)).alias("changes"), F.count_if(broken).alias("breaks"),
+        F.min_by("next_audit_id", F.when(broken, F.struct("next_event_time", "next_audit_id"))).alias("first_break"),
+        F.max_by(F.struct("kind", "new"), F.struct("event_time", "audit_id")).alias("last"))
+    stored = current.select(key, image("").alias("stored")).distinct()
+    matches = (F.when(F.col("last").isNull(), True).when(F.col("last.kind") == "DELETE", F.col("stored").isNull())
+                .otherwise(F.col("stored").eqNullSafe(F.col("last.new"))))
+    return (per_key.join(stored, key, "full_outer").groupBy(key)
+            .agg(F.coalesce(F.max("changes"), F.lit(0)).alias("changes"), F.coalesce(F.max("breaks"), F.lit(0)).alias("breaks"),
+                 F.max("first_break").alias("first_break"), F.bool_or(matches).alias("matches_catalog")))

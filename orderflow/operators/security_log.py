@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.cleaning import id_key
@@ -33,14 +33,6 @@ def scan_security_log(events: DataFrame, pattern: str) -> DataFrame:
     return events.filter(F.col("audit_file").rlike(glob_to_regex(pattern)))
 
 
-def read_log_files(spark: SparkSession, path_glob: str, schema) -> DataFrame:
-    """Reads Parquet log files matching a path pattern, adding each record's
-    file name and position in its file."""
-    df = spark.read.schema(schema).parquet(path_glob)
-    return df.select("*", F.col("_metadata.file_name").alias("log_file"),
-                     F.col("_metadata.row_index").alias("log_position"))
-
-
 def first_copies(events: DataFrame) -> DataFrame:
     """One row per event_id: the copy with the smallest (audit_file, audit_file_offset).
 
@@ -171,6 +163,39 @@ def heavy_hitter_logins(events: DataFrame, share: float = 0.01) -> DataFrame:
                        (F.col("records") / total).cast("double").alias("share")))
 
 
+def suspected_break_ins(events: DataFrame, failures: int = 3) -> DataFrame:
+    """Logins that succeeded after at least so many failed ones, and what was done in their sessions.
+
+    Failures count since the login name's previous successful login.  The
+    address is new if no earlier login of that name came from it.  Actions run
+    up to the next login or logout.  Each record finds its login by running
+    values per day, so a login name that writes a third of the log is spread out.
+    """
+    e = (events.select(F.col("server_principal_name").alias("login"), "event_id", "event_time", "action_id", "client_ip")
+               .dropDuplicates(["event_id"])
+               .withColumns({"_time": F.unix_micros("event_time"), "_back": -F.unix_micros("event_time"), "_back_id": -F.col("event_id")}))
+    day = lambda c: F.floor(F.col(c) / F.lit(86_400_000_000))
+    action = F.col("action_id")
+    tries = last_before(e.filter(action.isin(LOGIN, FAILED_LOGIN)), "login", ["_back", "_back_id"],
+                        F.when(action == LOGIN, F.col("event_id")), "_until", day("_back"))
+    failed = (tries.filter((action == FAILED_LOGIN) & F.col("_until").isNotNull()).groupBy(F.col("_until").alias("event_id"))
+                   .agg(F.count(F.lit(1)).alias("failures"), F.min("event_time").alias("first_failure"))
+                   .filter(F.col("failures") >= failures))
+    bounds = F.when(action.isin(LOGIN, LOGOUT), F.struct("event_id", (action == LOGIN).alias("opens")))
+    done = (last_before(e.filter(action != FAILED_LOGIN), "login", ["_time", "event_id"], bounds, "_since", day("_time"))
+            .filter(F.col("_since.opens") & ~action.isin(LOGIN, LOGOUT)).groupBy(F.col("_since.event_id").alias("event_id"))
+            .agg(F.count(F.lit(1)).alias("actions"), F.count_if(action.isin(*PERMISSION_ACTIONS)).alias("permission_changes")))
+    logins = e.filter(action == LOGIN)
+    first_use = (logins.filter(F.col("client_ip").isNotNull()).groupBy("login", "client_ip")
+                       .agg(F.min_by("event_id", F.struct("event_time", "event_id")).alias("event_id"))
+                       .select("event_id", F.lit(True).alias("new_address")))
+    return (logins.join(failed, "event_id").join(first_use, "event_id", "left").join(done, "event_id", "left")
+                  .select("login", F.col("event_id").alias("login_event_id"), F.col("event_time").alias("login_time"), "client_ip",
+                          "failures", "first_failure", F.coalesce("new_address", F.lit(False)).alias("new_address"),
+                          F.coalesce("actions", F.lit(0)).alias("actions"),
+                          F.coalesce("permission_changes", F.lit(0)).alias("permission_changes")))
+
+
 def requests_in_sessions(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Finds for each request the login session that was open when it was made.
 

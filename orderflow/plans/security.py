@@ -83,6 +83,11 @@ def heavy_hitter_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sl.heavy_hitter_logins(_log(spark, tables_dir))
 
 
+def suspected_break_ins(spark: SparkSession, tables_dir: str, failures: int = 3) -> DataFrame:
+    """Logins that succeeded right after repeated failures, with their address and the session's actions."""
+    return sl.suspected_break_ins(_log(spark, tables_dir), failures)
+
+
 def trace_requests_to_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change request with the login session it was made in, or marked as made in none."""
     requests = reduce(DataFrame.unionByName, [

@@ -5,12 +5,13 @@ import os
 import shutil
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from orderflow.functions.cleaning import id_key
 from orderflow.plans import order_store
-from orderflow.streaming import admission, charges, common, log_monitors, security_capture, sessions
+from orderflow.streaming import admission, charges, common, log_files, log_monitors, security_capture, sessions
 from tests import brute
 from tests.oracle import assert_same, load_sql
 
@@ -183,3 +184,17 @@ def test_replayed_admission_batch_deducts_nothing_twice(spark, sf001, scratch):
     st.apply(reqs, 0)
     assert sorted(tuple(r) for r in admission.stock_now(spark, f"{scratch}/state").collect()) == first
     assert admission.decisions_so_far(spark, f"{scratch}/state").count() == len(brute.admission(sf001)[0])
+
+
+def test_log_files_are_read_once_with_their_places(spark, scratch):
+    write = lambda name, n: pq.write_table(pa.table({"event_id": list(range(n))}), f"{scratch}/{name}")
+    collect = lambda: log_files.collect_log_files(spark, f"{scratch}/sec_*.parquet", "event_id long", f"{scratch}/all", f"{scratch}/ck")
+    read = lambda: sorted(map(tuple, spark.read.parquet(f"{scratch}/all").collect()))
+    write("sec_1.parquet", 3)
+    write("other.parquet", 5)
+    collect()
+    assert read() == [(i, "sec_1.parquet", i) for i in range(3)]
+    os.truncate(f"{scratch}/sec_1.parquet", 0)  # reading it again would fail
+    write("sec_2.parquet", 2)
+    collect()
+    assert read() == sorted([(i, "sec_1.parquet", i) for i in range(3)] + [(i, "sec_2.parquet", i) for i in range(2)])
