@@ -1,6 +1,8 @@
 """Damaged archives and tool calls, both made up for the tests."""
 
+import gzip
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,10 +17,10 @@ def test_audit_finds_the_changed_records(spark, scratch, work):
     damaged = pages.withColumn("html", F.when(F.col("page_id").isin(7, 2100), F.overlay("html", F.lit("#"), F.lit(3))).otherwise(F.col("html")))
     for name, table in (("kept", pages), ("same", pages), ("damaged", damaged)):
         write_warc(table, f"{scratch}/{name}")
-    kept = read_warc(spark, f"{scratch}/kept")
+    kept = read_warc(spark, f"{scratch}/kept", work)
     assert kept.count() == 3000
-    assert audit_replicas(kept, read_warc(spark, f"{scratch}/same"), work).collect() == []
-    found = audit_replicas(kept, read_warc(spark, f"{scratch}/damaged"), work).collect()
+    assert audit_replicas(kept, read_warc(spark, f"{scratch}/same", work), work).collect() == []
+    found = audit_replicas(kept, read_warc(spark, f"{scratch}/damaged", work), work).collect()
     assert {(r.record_id, r.problem) for r in found} == {("urn:page:7", "changed"), ("urn:page:2100", "changed")}
 
 
@@ -26,12 +28,36 @@ def test_audit_of_missing_and_odd_records(spark, scratch, work):
     pages = spark.createDataFrame([(1, "u\r\n", "body é\r\n\r\n"), (None, None, None), (3, "v", "")], "page_id long, url string, html string").coalesce(1)
     for name, table in (("kept", pages), ("short", pages.where("page_id = 1")), ("none", pages.limit(0))):
         write_warc(table, f"{scratch}/{name}")
-    kept, short, none = (read_warc(spark, f"{scratch}/{name}") for name in ("kept", "short", "none"))
+    kept, short, none = (read_warc(spark, f"{scratch}/{name}", work) for name in ("kept", "short", "none"))
     assert [r.problem for r in audit_replicas(kept, short, work).collect()].count("missing") == 2
     assert {r.problem for r in audit_replicas(none, kept, work).collect()} == {"extra"}
     assert audit_replicas(none, none, work).collect() == []
 
 
+def _record(name, body, version="1.0", length=None):
+    return (f"WARC/{version}\r\nContent-Length: {len(body) if length is None else length}\r\nX-Note: {'n' * 500}\r\n"
+            f"warc-record-id: <{name}>\r\n\r\n").encode() + body + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers(spark, scratch, work):
+    # made-up records: one holds a whole record, one has bytes that are no text
+    records = [_record("a", b"one"), _record("b", b"x" + _record("inner", b"two") + b"WARC/1.WARC/1."), _record("c", b"\xff\x00\r\n\r\n", "1.1"), _record("d", b"")]
+    lost = [records[0], records[1][:-9] + records[1][-8:], *records[2:]]
+    longer = [records[0].replace(b"Length: 3", b"Length: 3000"), *records[1:]]
+    for folder, content in (("kept", records), ("lost", lost), ("longer", longer)):
+        os.mkdir(f"{scratch}/{folder}")
+        with open(f"{scratch}/{folder}/crawl-1.warc", "wb") as plain, gzip.open(f"{scratch}/{folder}/crawl-2.warc.gz", "wb") as packed:
+            plain.write(b"".join(content))
+            packed.write(b"".join(records))
+    kept, lost, longer = (read_warc(spark, f"{scratch}/{name}", work) for name in ("kept", "lost", "longer"))
+    offsets = [sum(map(len, records[:i])) for i in range(4)]
+    assert sorted((r.archive, r.offset, r.size, r.record_id) for r in kept.collect()) == [
+        (name, offset, len(record), key) for name in ("crawl-1.warc", "crawl-2.warc.gz") for offset, record, key in zip(offsets, records, "abcd")]
+    assert [(r.archive, r.record_id, r.problem) for r in audit_replicas(kept, longer, work).collect()] == [("crawl-1.warc", "a", "changed")]
+    found = {(r.archive, r.record_id, r.problem) for r in audit_replicas(kept, lost, work).collect()}
+    assert ("crawl-1.warc", "b", "changed") in found and not {r[1] for r in found} & set("acd")
+
+
 SCHEMAS = {"add": {"type": "object", "required": ["a"], "additionalProperties": False,
                    "properties": {"a": {"type": "integer"}, "b": {"type": "array", "items": {"enum": ["x"]}}}}}
 
