@@ -4,6 +4,9 @@ Two words one edit apart share, unharmed and at the same distance from one of
 their ends, one of any two disjoint bigrams of either word.  Every word
 therefore picks its two rarest disjoint bigrams as pivots, and is looked up by
 the rarest bigrams that any word may be asked for, its gram prefix.
+
+Tables of words grow with the corpus and hold far more in memory than their
+files suggest, so all joins of them are merge joins, never broadcasts.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.work import WorkTables, broadcast_if_small
+from orderflow.work import WorkTables
 
 # letters a-z and U+00C0 to U+00FF, in UTF-8
 _RUN = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
@@ -138,7 +141,7 @@ def near_words(words: DataFrame, work: WorkTables) -> DataFrame:
 
     asked = entries(True).withColumnRenamed("word", "other")
     one_edit = (F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1)
-    found = entries(False).join(asked, "key").where(one_edit)
+    found = entries(False).join(asked.hint("merge"), "key").where(one_edit)
     found = work.keep(found.select(F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other")).distinct())
     return found.unionByName(found.select(F.col("other").alias("word"), F.col("word").alias("other")))
 
@@ -150,7 +153,7 @@ def last_forms(forms: DataFrame, work: WorkTables) -> DataFrame:
     """
     left = work.keep(forms.select("word", F.col("form").alias("root")))
     while True:
-        ahead = broadcast_if_small(left.select(F.col("word").alias("root"), F.col("root").alias("next")))
+        ahead = left.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         after = work.keep(left.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         work.drop(left)
         left = after
@@ -172,11 +175,11 @@ def spelling_variants(words: DataFrame, work: WorkTables, least_length: int = 5,
     own root.  An empty table gives no rows.
     """
     words = work.keep(words.where((F.char_length("word") >= max(5, least_length)) & (F.col("n") >= least_count)).select("word", "n"))
-    near = near_words(words, work).join(words.select(F.col("word").alias("other"), F.col("n").alias("other_n")), "other")
+    near = near_words(words, work).join(words.select(F.col("word").alias("other"), F.col("n").alias("other_n")).hint("merge"), "other")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("less"), "other")).alias("best"))
     taken = -F.col("best.less") >= times * F.col("n")
-    judged = work.keep(words.join(best, "word", "left").select(
+    judged = work.keep(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(taken, F.col("best.other")).alias("form"), F.when(taken, -F.col("best.less")).alias("form_n")))
     roots = last_forms(judged.where("form is not null"), work)
-    return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return judged.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

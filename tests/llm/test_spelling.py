@@ -7,6 +7,7 @@ import zlib
 
 from orderflow.llm import jobs
 from orderflow.llm.spelling import count_words, spelling_variants
+from orderflow.work import WorkTables
 
 
 def neighbours(counts):
@@ -66,3 +67,17 @@ def test_variants_in_documents(spark, odd):
             counts[word if h % 97 else word[:h % len(word)] + word[h % len(word) + 1:]] += 1
     expected = variants(counts)
     assert {tuple(r) for r in jobs.word_variants(spark, odd).collect()} == expected and any(form for _, form, *_ in expected)
+
+
+def test_words_are_never_broadcast(spark, work):
+    plans = []
+
+    class Recorded(WorkTables):
+        def keep(self, df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().keep(df)
+
+    words = spark.range(300).selectExpr("concat('abcde', char(97 + id % 26), char(97 + id div 26)) as word", "id + 3 as n")
+    found = spelling_variants(words, Recorded(spark, "recorded"))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
