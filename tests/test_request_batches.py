@@ -10,7 +10,7 @@ from orderflow.functions.crypto import one_off_key
 from orderflow.operators import account_changes as account_ops
 from orderflow.operators import pricing, protection
 from orderflow.plans import access, account_changes, catalog_changes, chained, order_changes
-from orderflow.session import cut_lineage
+from orderflow.session import cut_lineage, temporary_tables
 from orderflow.streaming import order_requests as stream_apply
 from orderflow.streaming.common import BatchLedger
 
@@ -74,7 +74,9 @@ def test_no_secret_is_stored_in_clear(spark, odd, scratch):
         account_changes.apply_account_requests(spark, odd).collect()
     finally:
         spark.sparkContext.setCheckpointDir(before)
-    stored = b"".join(p.read_bytes() for p in Path(scratch).rglob("part-*"))
+    files = list(Path(scratch).rglob("part-*"))
+    stored = b"".join(p.read_bytes() for p in files)
+    stored += repr([pq.read_table(p).to_pylist() for p in files if p.suffix == ".parquet"]).encode()  # as compression may hide some
     table = pq.read_table(f"{odd}/account_requests.parquet", columns=["password", "card_number"]).to_pydict()
     secrets = {s for column in table.values() for s in column if s and len(s) >= 8}
     assert stored and secrets and not [s for s in secrets if s.encode() in stored]
@@ -157,3 +159,17 @@ def test_catalog_batch_has_as_many_audit_rows_as_applied_requests(spark, odd):
     assert applied and {(r.action, r["count"]) for r in applied} == {(r.statement, r["count"]) for r in res["audit"].groupBy("statement").count().collect()}
     untouched = stored.join(res["audit"].select("product_id"), "product_id", "left_anti")
     assert not untouched.isEmpty() and untouched.exceptAll(res["products"]).isEmpty()
+
+
+def test_stored_tables_need_few_tasks(spark):
+    many = cut_lineage(spark.range(1000).repartition(64))
+    assert many.count() == 1000 and many.rdd.getNumPartitions() <= 16
+
+
+def test_temporary_tables_are_removed(spark):
+    kept = cut_lineage(spark.range(3))
+    with temporary_tables(spark):
+        gone = cut_lineage(spark.range(5))
+        assert gone.count() == 5
+        paths = gone.inputFiles()
+    assert kept.count() == 3 and paths and not any(Path(p.removeprefix("file://")).exists() for p in paths)
