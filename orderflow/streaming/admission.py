@@ -20,6 +20,7 @@ from orderflow.functions.cleaning import id_key, norm_status
 from orderflow.operators import order_changes as oc
 from orderflow.operators import pricing
 from orderflow.operators.admission import admit_orders
+from orderflow.session import temporary_tables
 from orderflow.sources.tables import read_table
 from orderflow.streaming.common import BatchLedger, read_stream, run_to_completion, with_trigger
 
@@ -46,8 +47,11 @@ class PlacementState:
         return stock, seen
 
     def apply(self, requests: DataFrame, batch_id: int) -> None:
-        if self.ledger.is_committed(batch_id):
-            return
+        if not self.ledger.is_committed(batch_id):
+            with temporary_tables(self.spark):
+                self._apply(requests, batch_id)
+
+    def _apply(self, requests: DataFrame, batch_id: int) -> None:
         stock, seen = self.before(batch_id)
         st = oc.order_state(self.orders)
         cand = (requests.filter((F.col("action") == "set_status") & (norm_status("status") == "placed"))
