@@ -16,12 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.hashing import run_hashes, text_pieces, word_hashes
+from orderflow.session import cut_lineage
 
-LABELLED_ROWS = 20_000
-"""Labelled texts that the model is fitted on at most, chosen by hash of their ids."""
+GROUP_ROWS = 4096
+"""Labelled texts that are paired with each other, about; each group is one small task."""
 
-PAIRS = 100_000
-"""Preference pairs drawn from them."""
+RIVALS = 5
+"""Pairs that every labelled text takes part in, at least."""
+
+LEAST_RIVALS = 32
+"""Texts of the rarer label in each group, about; they join several groups if there are too few."""
 
 KINDS = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -80,37 +84,111 @@ class PreferenceModel:
         return 1 / (1 + np.exp(np.clip(self.cut - features @ self.weights - at_cut, -500, 500)))
 
 
-def fit_preferences(features: np.ndarray, preferred: np.ndarray, seed: int = 0, penalty: float = 1e-3) -> PreferenceModel:
-    """Fits the model to random pairs of a preferred and another text by Newton's method.
+def preference_pairs(rows: DataFrame, preferred: int, others: int, seed: int = 0) -> DataFrame:
+    """Pairs every labelled text with texts of the other kind and returns the gaps between their features.
 
-    The cut is a quantile of the scores: the share of texts that are not
-    preferred lies below it.  With texts of one kind alone there are no
-    pairs, and all texts score alike.
+    ``rows`` has id, good and features, with so many texts of each kind (at
+    least one).  Texts meet in random groups.  Where one kind is rare, its
+    texts join as many groups as it takes to find rivals for all.
     """
-    good, bad = features[preferred], features[~preferred]
-    weights = np.zeros(features.shape[1])
-    if not len(good) or not len(bad):
-        return PreferenceModel(weights, 0.0 if len(good) else 1.0)
-    draw = np.random.default_rng(seed)
-    gaps = good[draw.integers(len(good), size=PAIRS)] - bad[draw.integers(len(bad), size=PAIRS)]
+    groups = -(-max(preferred, others) // GROUP_ROWS)
+    copies = lambda n: min(groups, -(-LEAST_RIVALS * groups // n))
+    of = F.pmod(F.xxhash64(F.lit(seed), "id", "features"), F.lit(groups))
+    times = F.when(F.col("good"), copies(preferred)).otherwise(copies(others))
+    dealt = (rows.withColumn("copy", F.explode(F.sequence(F.lit(0), times - 1)))
+             .withColumn("group", F.pmod(of + F.floor(F.col("copy") * F.lit(groups) / times), F.lit(groups))))
+
+    def pair(table: pa.Table) -> pa.Table:
+        features = _matrix(table["features"].combine_chunks())
+        kind = table["good"].to_numpy()
+        order = np.lexsort((*features.T, table["id"].to_numpy()))
+        features, kind = features[order], kind[order]
+        good, bad = features[kind], features[~kind]
+        draw = np.random.default_rng([seed, table["group"][0].as_py()])
+        n = max(len(good), len(bad)) if len(good) and len(bad) else 0
+        deal = lambda texts: texts[np.resize(draw.permutation(len(texts)), n)]
+        gaps = np.concatenate([np.zeros((0, len(FEATURES))), *(deal(good) - deal(bad) for _ in range(RIVALS if n else 0))])
+        return pa.table({"gaps": _lists(gaps)})
+
+    return dealt.select("group", "id", "good", "features").groupBy("group").applyInArrow(pair, "gaps array<double>")
+
+
+def fit_weights(pairs: DataFrame, penalty: float = 1e-3) -> np.ndarray:
+    """Fits the model to all pairs by Newton's method; each step is one sum over the pairs."""
+    size = len(FEATURES)
+    weights = np.zeros(size)
     for _ in range(25):
-        wrong = 1 / (1 + np.exp(np.clip(gaps @ weights, -500, 500)))
-        slope = gaps.T @ wrong / len(gaps) - penalty * weights
-        bend = (gaps * (wrong * (1 - wrong))[:, None]).T @ gaps / len(gaps) + penalty * np.eye(len(weights))
+        def sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(1 + size + size * size)
+            for batch in batches:
+                gaps = _matrix(batch["gaps"])
+                wrong = 1 / (1 + np.exp(np.clip(gaps @ weights, -500, 500)))
+                total += np.concatenate([[len(gaps)], gaps.T @ wrong, ((gaps * (wrong * (1 - wrong))[:, None]).T @ gaps).ravel()])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["place", "value"])
+
+        found = pairs.mapInArrow(sums, "place long, value double").groupBy("place").sum("value").orderBy("place").collect()
+        n, *total = [r[1] for r in found]
+        slope = np.array(total[:size]) / n - penalty * weights
+        bend = np.array(total[size:]).reshape(size, size) / n + penalty * np.eye(size)
         step = np.linalg.solve(bend, slope)
         weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    raw = np.sort(features @ weights)
-    below = min(len(bad), len(raw) - 1)
-    return PreferenceModel(weights, float((raw[below - 1] + raw[below]) / 2))
+    return weights
+
+
+def value_at(values: DataFrame, rank: int) -> float:
+    """The value with so many others before it in ascending order; ``values`` has one column, raw.
+
+    Counts by a thousand ranges find the one that holds it, which is then
+    split in turn until a single value is left.
+    """
+    low, high = values.agg(F.min("raw"), F.max("raw")).first()
+    while low < high:
+        part = F.least(F.lit(999), F.floor((F.col("raw") - low) / (high - low) * 1000))
+        counts = (values.where(F.col("raw").between(low, high)).groupBy(part.alias("part"))
+                  .agg(F.count("*").alias("n"), F.min("raw").alias("low"), F.max("raw").alias("high")).orderBy("part").collect())
+        for r in counts:
+            low, high = r.low, r.high
+            if rank < r.n:
+                break
+            rank -= r.n
+    return low
+
+
+def fit_preferences(rows: DataFrame) -> PreferenceModel:
+    """Fits the model to all labelled texts: id, good and features.
+
+    The cut is a quantile of the scores: the share of texts that are not
+    preferred lies below it.  With texts of one kind alone there are no
+    pairs, and all texts score alike.
+    """
+    preferred, total = rows.agg(F.count_if("good"), F.count("*")).first()
+    others = total - preferred
+    if not preferred or not others:
+        return PreferenceModel(np.zeros(len(FEATURES)), 0.0 if preferred else 1.0)
+    weights = fit_weights(cut_lineage(preference_pairs(rows, preferred, others)))
+
+    def raw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_matrix(batch["features"]) @ weights)], names=["raw"])
+
+    values = cut_lineage(rows.select("features").mapInArrow(raw, "raw double"))
+    return PreferenceModel(weights, (value_at(values, others - 1) + value_at(values, others)) / 2)
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, len(FEATURES))
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), len(FEATURES)).cast(pa.list_(pa.float64()))
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = np.concatenate([np.zeros((0, len(FEATURES))), *text_features(batch["text"])])
-        lists = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), len(FEATURES)).cast(pa.list_(pa.float64()))
-        yield pa.RecordBatch.from_arrays([batch["id"], lists], names=["id", "features"])
+        yield pa.RecordBatch.from_arrays([batch["id"], _lists(rows)], names=["id", "features"])
 
 
 def rank_by_preference(documents: DataFrame, labels: DataFrame, use_label: Column | None = None, accept: float = 0.7,
@@ -119,7 +197,7 @@ def rank_by_preference(documents: DataFrame, labels: DataFrame, use_label: Colum
 
     ``labels`` has ids with 1 for good and 0 for bad texts; ``use_label`` is a
     condition on the id that says which of them to learn from.  The model is
-    fitted on at most LABELLED_ROWS of them.  Scores depend on the text alone
+    fitted on all of them.  Scores depend on the text alone
     and lie between 0 and 1; predicted is 1 from ``accept`` on.
 
     Null and empty texts are scored like any other, by features that are all
@@ -132,17 +210,13 @@ def rank_by_preference(documents: DataFrame, labels: DataFrame, use_label: Colum
     known = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).alias("label")).where("label is not null")
     if use_label is not None:
         known = known.where(use_label)
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(LABELLED_ROWS)
-    rows = (texts.join(F.broadcast(chosen), "id", "left_semi").mapInArrow(_features, "id long, features array<double>")
-            .join(chosen, "id").select("id", "label", "features").toArrow().sort_by("id"))
-    features = np.array(rows["features"].combine_chunks().flatten()).reshape(-1, len(FEATURES))
-    model = fit_preferences(features, rows["label"].to_numpy() == 1)
+    stored = cut_lineage(texts.mapInArrow(_features, "id long, features array<double>"))
+    model = fit_preferences(cut_lineage(stored.join(known, "id").select("id", (F.col("label") == 1).alias("good"), "features")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.scores(part, accept) for part in text_features(batch["text"])]
-            scores = np.concatenate([np.zeros(0), *found])
+            scores = model.scores(_matrix(batch["features"]), accept)
             yield pa.RecordBatch.from_arrays([batch["id"], scores, (scores >= accept).astype(np.int32)],
                                              names=["id", "score", "predicted"])
 
-    return texts.mapInArrow(score, "id long, score double, predicted int").withColumnRenamed("id", id_column)
+    return stored.mapInArrow(score, "id long, score double, predicted int").withColumnRenamed("id", id_column)

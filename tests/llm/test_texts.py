@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm import jobs
 from orderflow.llm.mixing import mix_sources, repetition_rates
-from orderflow.llm.preferences import rank_by_preference
+from orderflow.llm.preferences import FEATURES, preference_pairs, rank_by_preference, value_at
 from orderflow.llm.repeated_spans import remove_repeated_spans
 from orderflow.llm.text_outliers import text_outliers
 
@@ -157,3 +157,19 @@ def test_one_repeated_sentence_with_capitals_stays(spark, work):
     rows = [(1, f"A first text. {notice} It ends here."), (2, f"Another one begins. {notice} Then it goes on.")]
     found = remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"), work).collect()
     assert {(r.doc_id, r.text) for r in found} == set(rows)
+
+
+def test_preferences_are_learned_from_every_labelled_text(spark):
+    n = 12_000
+    # the first two features are the ids of the bad and of the good texts
+    features = f"transform(sequence(1, {len(FEATURES)}), i -> double(if(i = 1 and id % 1000 != 0 or i = 2 and id % 1000 = 0, id, 0)))"
+    rows = spark.range(n).selectExpr("id", "id % 1000 = 0 as good", f"{features} as features")
+    gaps = [r.gaps for r in preference_pairs(rows, 12, n - 12).collect()]
+    assert len(gaps) >= 5 * (n - 12)
+    assert {-g[0] for g in gaps} | {g[1] for g in gaps} == set(range(n))
+
+
+def test_value_at_a_rank(spark):
+    values = [0.5, -3.0, 0.5, 1e9, 0.25, 0.5000001, 7.0]
+    table = spark.createDataFrame([(v,) for v in values], "raw double")
+    assert [value_at(table, k) for k in range(len(values))] == sorted(values)
