@@ -14,7 +14,7 @@ import base64
 import heapq
 import unicodedata
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.hashing import text_pieces
 
-CACHED_PIECES = 300_000
+CACHED_PIECES = 100_000
 """Merged pieces that one Python worker remembers before it starts afresh."""
 
-BATCH_ROWS = 500
+BATCH_ROWS = 250
 """Rows that are encoded or decoded at a time, which bounds what a worker holds besides one long text."""
 
 NO_MERGE = 1 << 30
@@ -141,7 +141,11 @@ def _merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Vocabulary:
-    """Token bytes by id, and cached merging by rank."""
+    """Token bytes by id, and cached merging by rank.
+
+    The tables for merging are made when a text is first encoded, so a worker
+    that only decodes does without them.
+    """
 
     def __init__(self, rank_file: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
@@ -153,16 +157,24 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.ranks = ranks
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        pairs = [(ranks[token[:cut]] * len(tokens) + ranks[token[cut:]], rank) for token, rank in ranks.items()
-                 for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
-        self.pairs, self.merged = np.array(sorted(pairs), np.int64).T.copy()
         self.cached: dict[bytes, bytes] = {}
 
+    @cached_property
+    def merges(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of ids that merge, as one number each and in order, and what they merge into."""
+        ranks, size = self.ranks, len(self.sizes)
+        found = ((ranks[token[:cut]] * size + ranks[token[cut:]], rank) for token, rank in ranks.items()
+                 for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks)
+        pairs, merged = np.fromiter(found, np.dtype((np.int64, 2))).T
+        order = np.argsort(pairs)
+        return pairs[order], merged[order]
+
     def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ids that pairs of ids merge into, or NO_MERGE."""
+        pairs, merged = self.merges
         keys = left * len(self.sizes) + right
-        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == keys, self.merged[at], NO_MERGE)
+        at = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
+        return np.where(pairs[at] == keys, merged[at], NO_MERGE)
 
     def _merge_all(self, pieces: list[bytes]) -> list[bytes]:
         """Merges pairs in many short pieces at once, one merge in every piece a round."""

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -43,6 +44,15 @@ def test_random_texts_encode_as_the_library_does(ranks, library):
         assert words.decode(ids, words.offsets(ids)) == (text or "").encode()
 
 
+def test_decoding_needs_little_memory(ranks):
+    data = open(ranks, "rb").read()
+    tracemalloc.start()
+    assert Vocabulary(data).decode(b"", b"") == b""
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 16e6
+
+
 def test_columns_pass_through_and_clashing_ones_are_replaced(spark, ranks):
     rows = [(i, text, "old", None) for i, text in enumerate(ODD)]
     encoded = encode_texts(spark.createDataFrame(rows, "doc_id long, text string, ids string, note string"), ranks)
