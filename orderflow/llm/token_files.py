@@ -7,10 +7,10 @@ or only the counts, without touching the rest.
 
 from __future__ import annotations
 
-import re
-import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,18 @@ LAYOUT = {
 SCHEMA = "doc_id long, n_tokens long, part int, before long, ids array<int>"
 
 
-_FINAL_MARK = re.compile(rb"(?<=[A-Za-z])[.,](?=[\x20\x09-\x0D]|$)")
-_PLAIN = re.compile(rb"[a-z]+")
+_LETTERS, _WHITE = (np.isin(np.arange(256), list(chars)) for chars in (ascii_letters.encode(), b" \t\n\v\f\r"))
+
+
+def marks_apart(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Puts a space before each full stop or comma that ends a word, so that the word is known without it.
+
+    Takes and returns the bytes of several texts and their starts with the final end.
+    """
+    at = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    at = at[_LETTERS[data[at - 1]] & ~np.isin(at, starts)]
+    at = at[_WHITE[np.append(data, 32)[at + 1]] | np.isin(at + 1, starts)]
+    return np.insert(data, at, 32), starts + np.searchsorted(at, starts)
 
 
 class WordTokenizer:
@@ -57,7 +67,7 @@ class WordTokenizer:
         """The ids of every word; words of a-z alone need no normalisation or splitting."""
         other = []
         for word in words:
-            if _PLAIN.fullmatch(word):
+            if word.isalpha() and word.islower():
                 yield word, [token.id for token in self.tokenizer.model.tokenize(word.decode())]
             else:
                 other.append(word)
@@ -67,13 +77,14 @@ class WordTokenizer:
     def encode(self, column: pa.Array) -> Iterator[bytes]:
         """The ids of each text, packed as little-endian 32-bit integers."""
         for _, _, data, starts in text_pieces(column):
+            data, starts = marks_apart(data, starts)
             joined, starts = data.tobytes(), starts.tolist()
             texts = [joined[a:b] for a, b in zip(starts, starts[1:])]
-            texts = [_FINAL_MARK.sub(rb" \g<0>", t.lower() if t.isascii() else t).split() for t in texts]
+            texts = [(t.lower() if t.isascii() else t).split() for t in texts]
             if len(self.cached) > CACHED_WORDS:
                 self.cached.clear()
             new = list(set().union(*texts).difference(self.cached))
-            self.cached.update((word, struct.pack(f"<{len(ids)}i", *ids)) for word, ids in self._ids(new))
+            self.cached.update((word, array("i", ids).tobytes()) for word, ids in self._ids(new))
             for words in texts:
                 yield b"".join(map(self.cached.__getitem__, words))
 

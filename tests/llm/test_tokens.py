@@ -12,7 +12,7 @@ import pytest
 
 from orderflow.llm import jobs
 from orderflow.llm.byte_pairs import Vocabulary, decode_tokens, encode_texts
-from orderflow.llm.token_files import read_token_files, write_token_files
+from orderflow.llm.token_files import WordTokenizer, read_token_files, write_token_files
 
 # the cutting rules that the rank files were made with
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,6 +85,18 @@ def test_token_files_hold_all_ids_in_order(spark, odd):
         start += len(ids)
 
 
+def test_marks_between_texts_and_words(tokenizers_dir):
+    from tokenizers import Tokenizer
+
+    definition = open(f"{tokenizers_dir}/word_bpe_49k.json", encoding="utf-8").read()
+    draw = random.Random(5)
+    texts = ["word", ". next", ",", None, "A.", "", ".", "one, two.\n", "3.5, é. É,"]
+    texts += ["".join(draw.choices("abZ.,. \n1é", k=draw.randrange(8))) for _ in range(3000)]
+    library = Tokenizer.from_str(definition)
+    for text, ids in zip(texts, WordTokenizer(definition).encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<i4").tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
 def test_token_files_of_odd_rows(spark, scratch, tokenizers_dir):
     rows = [(None, "x"), (2, "same id"), (2, "same"), (1, None), (3, "w" * 5000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
