@@ -6,6 +6,7 @@ import shutil
 import time
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -112,10 +113,22 @@ MONITORS = [(log_monitors.stream_security_log_counts, "streaming/hourly_log_coun
             (log_monitors.stream_failed_login_bursts, "streaming/failed_login_bursts.sql")]
 
 
+def _with_bursts(src: str, dst: str) -> str:
+    """The security log with every tenth failed login tried five times more; these records are made up for the test."""
+    log = pq.read_table(f"{src}/audit_events.parquet")
+    failed = log.filter(pc.equal(log["action_id"], "LGIF"))
+    again = failed.take(list(range(0, len(failed), 10)))
+    at = log.schema.get_field_index("event_id")
+    parts = [t.set_column(at, log.schema.field(at), pc.add(pc.multiply(t["event_id"], 8), k)) for k, t in enumerate([log, *[again] * 5])]
+    os.makedirs(dst)
+    pq.write_table(pa.concat_tables(parts), f"{dst}/audit_events.parquet")
+    return dst
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("monitor, sql", MONITORS)
 def test_monitors_count_records_that_come_after_a_finished_run(spark, request, which, monitor, sql, scratch):
-    src = request.getfixturevalue(which)
+    src = _with_bursts(request.getfixturevalue(which), f"{scratch}/shop")
     tables = f"{scratch}/tables"
     parts = _stage(src, tables, "audit_events", "event_id")
     _arrive(parts[:3], tables, "audit_events")
