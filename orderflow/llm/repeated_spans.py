@@ -8,7 +8,6 @@ texts finds out which runs can repeat at all, and only these become rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,12 +19,7 @@ from pyspark.sql import functions as F
 from orderflow.llm.hashing import mix, powers, text_pieces, word_hashes
 from orderflow.work import WorkTables, broadcast_if_small
 
-SENTENCE_END = re.compile(rb"[.!?]+[\"')\]]*(?=[\x20\x09-\x0D])|\xe3\x80\x82|\xef\xbc[\x81\x9f]|\n")
-"""End marks before white space, those of Chinese and Japanese, or a line's end."""
-
-CAPITAL = re.compile(rb"(?<=[\x20\x09-\x0D])(?=[A-Z]|\xc3[\x80-\x9e])")
-"""Where a run may also begin or end, as pasted passages often follow half a
-sentence.  It does not count as the end of a sentence."""
+_WHITE, _ENDS, _CLOSES = (np.isin(np.arange(256), list(chars)) for chars in (b" \t\n\v\f\r", b".!?", b"\"')]"))
 
 FILTER_BITS = 28
 """Size of the table of hashes that repeat, as a power of two.  It is the same for any
@@ -66,25 +60,53 @@ class Words:
         return self.run(a, a + n), self.text[a] == self.text[a + n - 1]
 
 
+def sentence_ends(data: np.ndarray) -> np.ndarray:
+    """Where sentences end: after end marks (and closing quotes or brackets) before white space, after those of Chinese and Japanese, and after a line's end."""
+    white = np.append(_WHITE[data], False)
+    marks = np.flatnonzero(_ENDS[data]) + 1
+    closing = np.flatnonzero(_CLOSES[data])
+    new = np.diff(closing, prepend=-2) != 1
+    first, after = closing[new], closing[np.append(new[1:], True)[:len(new)]] + 1
+    closed = after[(first > 0) & _ENDS[data[first - 1]]]
+    wide = np.flatnonzero((data[:-2] == 0xE3) | (data[:-2] == 0xEF))
+    one, two, three = (data[wide + k] for k in range(3))
+    wide = wide[(one == 0xE3) & (two == 0x80) & (three == 0x82) | (one == 0xEF) & (two == 0xBC) & ((three == 0x81) | (three == 0x9F))]
+    return np.concatenate([marks[white[marks]], closed[white[closed]], wide + 3, np.flatnonzero(data == 10) + 1])
+
+
+def capitals(data: np.ndarray) -> np.ndarray:
+    """Capital letters after white space, where a run may also begin or end, as pasted passages often follow half a sentence.
+
+    They do not count as ends of sentences.
+    """
+    at = np.flatnonzero(_WHITE[data[:-1]]) + 1
+    letter, second = data[at], np.append(data, np.uint8(0))[at + 1]
+    return at[(letter >= 65) & (letter <= 90) | (letter == 0xC3) & (second >= 0x80) & (second <= 0x9E)]
+
+
 def sentence_runs(words: Words, sentences: int, least_words: int) -> Runs:
     """The shortest runs that start, or end, at each sentence or capital letter and have ``sentences`` ends of sentences and ``least_words`` words.
 
     Case and white space make no difference, and sentences without words don't count.
     """
     starts = words.starts
-    data = words.data.tobytes()
-    ends = np.concatenate([starts, [m.end() for m in SENTENCE_END.finditer(data)]]).astype(np.int64)
-    cuts = np.unique(np.concatenate([ends, [m.end() for m in CAPITAL.finditer(data)]]).astype(np.int64))
+    ends = np.zeros(len(words.data) + 1, bool)
+    ends[starts] = ends[sentence_ends(words.data)] = True
+    cut = ends.copy()
+    cut[capitals(words.data)] = True
+    cuts = np.flatnonzero(cut)
     counts = np.searchsorted(words.at, cuts)  # words before each cut
     full = np.flatnonzero(counts[1:] > counts[:-1])
     low, high = counts[full], counts[full + 1]
     text = np.searchsorted(starts, cuts[full], side="right") - 1
     each = np.arange(len(full))
-    ended = np.cumsum(np.append(0, np.isin(cuts[full + 1], ends)))  # sentences that end before each part
+    ended = np.cumsum(np.append(0, ends[cuts[full + 1]]))  # sentences that end before each part
     ahead = np.maximum(np.searchsorted(high, low + least_words), np.searchsorted(ended, ended[:-1] + sentences) - 1)
     back = np.minimum(np.searchsorted(low, high - least_words, side="right"), np.searchsorted(ended, ended[1:] - sentences, side="right")) - 1
-    runs = np.concatenate([np.stack([each, ahead], 1)[ahead < len(full)], np.stack([back, each], 1)[back >= 0]])
-    first, last = np.unique(runs[text[runs[:, 0]] == text[runs[:, 1]]], axis=0).T
+    first = np.concatenate([each[ahead < len(full)], back[back >= 0]])
+    last = np.concatenate([ahead[ahead < len(full)], each[back >= 0]])
+    inside = text[first] == text[last]
+    first, last = np.divmod(np.unique(first[inside] * len(full) + last[inside]), max(1, len(full)))
     of = text[first]
     return Runs(words.run(low[first], high[last]), of, cuts[full[first]] - starts[of], cuts[full[last] + 1] - starts[of])
 

@@ -4,13 +4,14 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from orderflow.llm import jobs
 from orderflow.llm.mixing import mix_sources, repetition_rates
 from orderflow.llm.preferences import FEATURES, preference_pairs, rank_by_preference, value_at
-from orderflow.llm.repeated_spans import remove_repeated_spans
+from orderflow.llm.repeated_spans import capitals, remove_repeated_spans, sentence_ends
 from orderflow.llm.text_outliers import text_outliers
 
 
@@ -69,6 +70,17 @@ def test_scores_without_usable_labels(spark):
 PASSAGE = "Rain fell on the old harbour all night. Nobody saw the boats leave before dawn. Two of them came back empty. The third was found in May."
 
 
+def test_sentence_ends_and_capitals_are_found_for_a_whole_batch():
+    end = re.compile(rb"[.!?]+[\"')\]]*(?=[\x20\x09-\x0D])|\xe3\x80\x82|\xef\xbc[\x81\x9f]|\n")
+    capital = re.compile(rb"(?<=[\x20\x09-\x0D])(?=[A-Z]|\xc3[\x80-\x9e])")
+    draw = random.Random(3)
+    for size in [0, 1, 2, 3, *range(4, 400)]:
+        text = "".join(draw.choices(".!?\"')] \n\tAbÄé。！？一", k=size)).encode()  # garbled on purpose, made up for the test
+        data = np.frombuffer(text, np.uint8)
+        assert sorted({*sentence_ends(data).tolist()}) == sorted({m.end() for m in end.finditer(text)})
+        assert capitals(data).tolist() == [m.end() for m in capital.finditer(text)]
+
+
 def test_repeated_passages_stay_only_where_they_are_first(spark, work):
     texts = {1: f"My notes begin here. {PASSAGE} And they end.", 2: f"half a sentence {PASSAGE} More é text.", 3: PASSAGE, 4: None, 5: "",
              6: "Short one. Short two. Short three.", 7: "Short one. Short two. Short three."}
