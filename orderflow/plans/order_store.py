@@ -78,7 +78,7 @@ def rows_of_orders(spark: SparkSession, store_dir: str, name: str, orders: DataF
     asked = orders.select("order_id").distinct()
     near = [r.bucket for r in asked.select(order_bucket(count_buckets(spark, store_dir))).distinct().collect()]
     rows = read_store(spark, store_dir, name, near)
-    return rows.join(asked, id_key(rows["order_id"]) == asked["order_id"], "left_semi").drop("bucket")
+    return rows.join(asked.hint("merge"), id_key(rows["order_id"]) == asked["order_id"], "left_semi").drop("bucket")
 
 
 def _stage(spark: SparkSession, store_dir: str, batch_dir: str, requests: DataFrame, cards: DataFrame) -> None:
@@ -89,12 +89,12 @@ def _stage(spark: SparkSession, store_dir: str, batch_dir: str, requests: DataFr
     near = [r.bucket for r in named.select("bucket").distinct().collect()]
     products = read_store(spark, store_dir, "products")
     stored = {name: read_store(spark, store_dir, name, near).withColumn("_order", id_key("order_id")) for name in PARTITIONED}
-    asked = {name: rows.join(named.select(F.col("order_id").alias("_order")), "_order", "left_semi").drop("_order", "bucket")
+    asked = {name: rows.join(named.select(F.col("order_id").alias("_order")).hint("merge"), "_order", "left_semi").drop("_order", "bucket")
              for name, rows in stored.items()}
     res = apply_order_batch(requests, asked["shop_orders"], pricing.clean_lines(asked["order_items"]), products, cards)
 
     outcome = cut_lineage(res["outcome"])
-    changed = cut_lineage(requests.join(outcome.where("applied"), "request_id", "left_semi")
+    changed = cut_lineage(requests.join(outcome.where("applied").hint("merge"), "request_id", "left_semi")
                           .select(id_key("order_id").alias("_order"), order_bucket(buckets)).distinct())
     far = [r.bucket for r in changed.select("bucket").distinct().collect()]
     if far:
@@ -102,8 +102,8 @@ def _stage(spark: SparkSession, store_dir: str, batch_dir: str, requests: DataFr
         disputed = pricing.disputed_lines(asked["order_items"], lines.select("order_id", "product_id")).select(*lines.columns)
         after = {"order_items": lines.unionByName(disputed), "shop_orders": res["shop_orders"]}
         for name in PARTITIONED:
-            rest = stored[name].where(F.col("bucket").isin(far)).join(changed.select("_order"), "_order", "left_anti").drop("_order", "bucket")
-            new = after[name].join(changed.select(F.col("_order").alias("order_id")), "order_id", "left_semi")
+            rest = stored[name].where(F.col("bucket").isin(far)).join(changed.select("_order").hint("merge"), "_order", "left_anti").drop("_order", "bucket")
+            new = after[name].join(changed.select(F.col("_order").alias("order_id")).hint("merge"), "order_id", "left_semi")
             _write_buckets(rest.unionByName(new).select("*", order_bucket(buckets)), f"{batch_dir}/{name}.parquet", "overwrite")
         res["products"].select(*products.columns).write.mode("overwrite").parquet(f"{batch_dir}/products.parquet")
     for name in RESULTS:
