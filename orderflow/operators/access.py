@@ -73,14 +73,14 @@ def authorize(requests: DataFrame, members: DataFrame, rules: DataFrame) -> Data
     req = requests.select("source_table", "request_id", "principal", "object_name", "needed_action")
     rr = r.select(F.col("role"), F.col("object_name").alias("_rule_object"), F.col("action").alias("_rule_action"),
                   "effect")
-    rights = (req.join(m, "principal")
+    rights = (req.join(m.hint("merge"), "principal")
                  .join(F.broadcast(rr), "role")
                  .filter((F.col("object_name") == F.col("_rule_object"))
                          & (F.col("needed_action") == F.col("_rule_action")))
                  .groupBy("source_table", "request_id")
                  .agg((F.bool_or(F.col("effect") == "GRANT") & ~F.bool_or(F.col("effect") == "DENY"))
                       .alias("granted")))
-    j = req.join(rights, ["source_table", "request_id"], "left")
+    j = req.join(rights.hint("merge"), ["source_table", "request_id"], "left")
     return j.select("source_table", "request_id", "principal", "object_name",
                     F.col("needed_action").alias("action"),
                     (F.coalesce("granted", F.lit(False)) | (F.col("principal") == SUPERUSER)).alias("allowed"))

@@ -42,9 +42,9 @@ def screen_requests(spark: SparkSession, tables_dir: str, requests: DataFrame, t
     needed = access.needed_rights(requests, table).where("object_name is not null")
     refused = (access.authorize(needed, read_table(spark, tables_dir, "role_members"), read_table(spark, tables_dir, "access_rules"))
                .where("not allowed").select("request_id").distinct())
-    outcome = (requests.dropDuplicates(["request_id"]).join(refused, "request_id", "left_semi")
+    outcome = (requests.dropDuplicates(["request_id"]).join(refused.hint("merge"), "request_id", "left_semi")
                .select("request_id", "action", F.lit(False).alias("applied"), F.lit("not_allowed").alias("reason")))
-    return requests.join(refused, "request_id", "left_anti"), outcome
+    return requests.join(refused.hint("merge"), "request_id", "left_anti"), outcome
 
 
 def read_as(spark: SparkSession, tables_dir: str) -> DataFrame:
