@@ -4,8 +4,10 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pytest
+
 from orderflow.operators import views
-from orderflow.plans import security
+from orderflow.plans import order_changes, security
 from orderflow.plans import views as view_jobs
 from orderflow.sources.tables import read_table
 
@@ -40,3 +42,9 @@ def test_log_filters_reach_the_scan(spark, sf001):
     pushed = " ".join(re.findall(r"PushedFilters: \[([^\]]*)\]", plan))
     assert "EqualTo(action_id,LGIF)" in pushed and "EqualTo(server_principal_name,sa)" in pushed
     assert "statement" not in " ".join(_read_schemas(plan))
+
+
+@pytest.mark.parametrize("job", ["order_status_history", "set_order_status", "stock_ledger"])
+def test_tables_that_grow_with_the_shop_are_not_broadcast(spark, sf001, job):
+    plan = _plan(getattr(order_changes, job)(spark, sf001))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
