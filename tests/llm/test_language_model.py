@@ -7,10 +7,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from orderflow.llm import jobs
-from orderflow.llm.language_model import asked_words, fit, language_model_scores, seat
+from orderflow.llm.language_model import STRENGTH, ChunkPairs, Grid, answered, ask, by_receiver, fit, language_model_scores, seat
 
 
 def tokens(text):
@@ -52,13 +53,25 @@ def test_order_of_words_counts_and_chances_add_up(spark, work):
 def test_chances_of_all_words_add_up(spark, work):
     draw = random.Random(2)
     rows = [(0, " ".join(draw.choices([f"w{i}" for i in range(3000)], [1 / (i + 1) for i in range(3000)], k=2000)), True) for _ in range(40)]
-    model, totals = fit(asked_words(spark.createDataFrame(rows, "chunk long, text string, learns boolean")), work)
-    words = model.collect()
-    parent = sum(r.parent for r in words) + totals.unknown()
-    assert abs(parent - 1) < 0.02
-    back = totals.new_table() / (1 + totals.customers)
-    for place in range(0, 256, 10):
-        assert abs(sum(dict(zip(r.places, r.shares)).get(place, 0) for r in words) + back[place] * parent - 1) < 0.1
+    grid = Grid(3)
+    weights, known, totals = fit(ask(spark.createDataFrame(rows, "chunk long, text string, learns boolean").coalesce(1), grid), grid, work)
+    own = ChunkPairs([pa.array([text for _, text, _ in rows])])
+    order = by_receiver(grid.desks(own.words))[0]
+    counts, dishes, tables, above = (answered(known.toArrow(), x, order) for x in ("counts", "dishes", "tables", "above"))
+    parent = totals.parent_share(dishes, above).sum() + totals.parent_share(0, 0)
+    assert abs(parent - 1) < 0.0001
+    weight = answered(weights.toArrow(), "tables", by_receiver(grid.cells(own.words[own.word], own.words[own.before]))[0])
+    chances = (np.bincount(own.before, weight, len(own.words)) + (STRENGTH + totals.discount * tables) * parent) / (STRENGTH + counts)
+    assert len(chances) > 2000 and abs(chances - 1).max() < 0.0001
+
+
+def test_every_word_has_a_restaurant_of_its_own(spark, work):
+    n = 700
+    rows = [(i, f"first{i} second{i}", learns) for i in range(n) for learns in [True] * 5 + [False]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, learns boolean")
+    found = [r.score for r in language_model_scores(table, F.col("learns"), work).collect()]
+    # the first word is one of n, and what follows is certain but for the share of words never seen there
+    assert len(found) == 6 * n and min(found) > math.log10(0.5 / n)
 
 
 def test_odd_rows(spark, work):
